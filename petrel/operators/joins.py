@@ -1,0 +1,26 @@
+"""Join helpers that broadcast only sides of a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count of a side that is shipped whole to every task.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (counts at most max_rows + 1)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def join_lookup(big: DataFrame, small: DataFrame, on, how: str = "left",
+                max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join ``big`` to a lookup table, broadcasting it only if it is small.
+
+    Beyond the limit the join stays a shuffle join, where adaptive query
+    execution can still split skewed keys.
+    """
+    if is_small(small, max_rows):
+        small = F.broadcast(small)
+    return big.join(small, on, how)
