@@ -171,96 +171,129 @@ def scope_table(entries: DataFrame, last_only: bool = False) -> DataFrame:
     return exploded.withColumn("scope_pos", F.col("scope_pos").cast("int"))
 
 
-def _seq(element_pos: Column) -> Column:
-    """Order of an edge occurrence: load batch, document, entry, element."""
-    return F.struct(F.col("batch").cast("int").alias("batch"), F.col("doc_id").cast("bigint").alias("doc_id"),
-                    F.col("entry_pos").cast("int").alias("entry_pos"),
-                    element_pos.cast("int").alias("element_pos"))
+EDGE_FIELDS = ("src_id", "src_label", "src_props", "rel_type", "dst_id", "dst_label", "dst_props",
+               "props")
+
+
+def _node(label: str, props: dict[str, Column]) -> tuple[Column, Column, Column, Column]:
+    """(id, label, props, present) of one node built from element values."""
+    from petrel.operators.property_graph import identity_present, node_id, property_map
+
+    lab = F.lit(label)
+    pmap = property_map(props)
+    return node_id(lab, pmap), lab, pmap, identity_present(props)
+
+
+def _edge(src, rel_type: str, dst, pos: Column, props: dict[str, Column] | None = None,
+          extra_ok: Column | None = None) -> Column:
+    """One edge occurrence as a struct; ``ok`` is false when an end lacks its identity."""
+    from petrel.operators.property_graph import property_map
+
+    pmap = (F.map_filter(property_map(props), lambda k, v: v.isNotNull()) if props
+            else F.create_map().cast("map<string,string>"))
+    ok = src[3] & dst[3]
+    if extra_ok is not None:
+        ok = ok & extra_ok
+    return F.struct(src[0].alias("src_id"), src[1].alias("src_label"), src[2].alias("src_props"),
+                    F.lit(rel_type).alias("rel_type"), dst[0].alias("dst_id"),
+                    dst[1].alias("dst_label"), dst[2].alias("dst_props"), pmap.alias("props"),
+                    pos.cast("int").alias("pos"), F.coalesce(ok, F.lit(False)).alias("ok"))
+
+
+def _organism_node(o: Column):
+    scientific = F.filter(o["name"], lambda n: n["_type"] == "scientific")
+    return _node("Organism", {"name": F.get(scientific, 0)["_VALUE"],
+                              "taxonomy_id": F.get(o["dbReference"], 0)["_id"]})
+
+
+def _reference_node(r: Column):
+    return _node("Reference", {"name": r["citation"]["title"],
+                               "citation_year": citation_year(r["citation"]["_date"])})
+
+
+def entry_edges(e: Column, protein, legacy: bool = False) -> Column:
+    """Every edge occurrence of one entry, as an array of structs, in one expression.
+
+    Building the whole entry's edges in a single projection lets one scan
+    and one explode produce the graph, however many element kinds there are.
+    """
+    genes = F.transform(gene_names(e, first_gene_only=legacy), lambda g, i: _edge(
+        protein, "FROM_GENE", _node("Gene", {"name": g["_VALUE"]}), i, {"status": g["_type"]}))
+    features = F.transform(
+        F.coalesce(e["feature"], F.array().cast(f"array<{_feature_type()}>")),
+        lambda f, i: _edge(protein, "HAS_FEATURE",
+                           _node("Feature", {"name": f["_description"], "type": f["_type"]}), i,
+                           {"position": f["location"]["position"]["_position"]},
+                           extra_ok=(f["_type"] == MODIFIED_RESIDUE)))
+    name = full_name(e)
+    names = F.array(_edge(protein, "HAS_FULL_NAME", _node("FullName", {"name": name}), F.lit(0),
+                          extra_ok=(name != "")))
+    organisms = F.transform(e["organism"], lambda o, i: _edge(
+        protein, "IN_ORGANISM", _organism_node(o), i))
+    taxa = F.flatten(F.array_compact(F.transform(e["organism"], lambda o, i: F.transform(
+        F.flatten(F.array_compact(F.transform(o["lineage"], lambda l: l["taxon"]))),
+        lambda t, j: _edge(_organism_node(o), "FROM_TAXON", _node("Taxon", {"name": t}), j)))))
+    references = F.transform(e["reference"], lambda r, i: _edge(
+        protein, "HAS_REFERENCE", _reference_node(r), i))
+
+    def persons(r):
+        p = r["citation"]["authorList"]["person"]
+        return F.slice(p, -1, 1) if legacy else p
+
+    def scopes(r):
+        return F.slice(r["scope"], -1, 1) if legacy else r["scope"]
+
+    # flatten gives NULL if any inner array is NULL (a reference without
+    # persons), so inner NULLs are dropped first.
+    authors = F.flatten(F.array_compact(F.transform(e["reference"], lambda r, i: F.transform(
+        persons(r), lambda p, j: _edge(_reference_node(r), "HAS_AUTHOR",
+                                       _node("Author", {"name": p["_name"]}), i * 100000 + j)))))
+    scoped = F.flatten(F.array_compact(F.transform(e["reference"], lambda r, i: F.transform(
+        scopes(r), lambda s, j: _edge(_reference_node(r), "HAS_SCOPE",
+                                      _node("Scope", {"name": s}), i * 100000 + j)))))
+    parts = [genes, features, names, organisms, taxa, references, authors, scoped]
+    return F.concat(*[F.coalesce(p, F.array().cast(names_type())) for p in parts])
+
+
+def _feature_type() -> str:
+    return ("struct<_type:string,_description:string,"
+            "location:struct<position:struct<_position:string>>>")
+
+
+def names_type() -> str:
+    return ("array<struct<src_id:string,src_label:string,src_props:map<string,string>,"
+            "rel_type:string,dst_id:string,dst_label:string,dst_props:map<string,string>,"
+            "props:map<string,string>,pos:int,ok:boolean>>")
 
 
 def graph_elements(entries: DataFrame, legacy: bool = False) -> tuple[DataFrame, DataFrame]:
     """Node and edge occurrences of the protein graph from exploded entries.
 
-    A node whose identity has a NULL property is skipped together with its
-    edges and everything reached only through it; an empty full name is
-    skipped too.  ``legacy`` reproduces the older single-record load: the
-    first gene element only, and only the last person and last scope of
-    each reference (callers also pass only first entries).
+    One projection builds each entry's edges and one explode emits them.
+    Nodes are the proteins plus the targets of the emitted edges: every
+    other node is reached by an edge.  A node whose identity has a NULL
+    property is skipped with its edges and everything reached only through
+    it; an empty full name is skipped too.  ``legacy`` reproduces the older
+    single-record load: the first gene element only, and only the last
+    person and last scope of each reference (callers pass first entries).
     """
-    from petrel.operators.property_graph import edges_from, identity_present, node_columns, nodes_from
-
-    p_props = {"id": protein_id(), "name": F.col("e.name")}
-    proteins = (entries.where(identity_present(p_props))
-                .select("doc_id", "batch", "entry_pos", "e", *node_columns("p", "Protein", p_props)))
-    nodes = [nodes_from(proteins, "p")]
-    edges = []
-
-    genes = gene_table(proteins, first_gene_only=legacy).where(F.col("name").isNotNull())
-    genes = genes.select("*", *node_columns("g", "Gene", {"name": F.col("name")}))
-    nodes.append(nodes_from(genes, "g"))
-    edges.append(edges_from(genes, "p", "FROM_GENE", "g", {"status": F.col("status")},
-                            _seq(F.col("gene_pos"))))
-
-    features = modified_residue_table(proteins)
-    f_props = {"name": F.col("name"), "type": F.col("type")}
-    features = features.where(identity_present(f_props)).select(
-        "*", *node_columns("f", "Feature", f_props))
-    nodes.append(nodes_from(features, "f"))
-    edges.append(edges_from(features, "p", "HAS_FEATURE", "f", {"position": F.col("position")},
-                            _seq(F.col("feature_pos"))))
-
-    names = full_name_table(proteins).where(F.col("name").isNotNull() & (F.col("name") != ""))
-    names = names.select("*", *node_columns("n", "FullName", {"name": F.col("name")}))
-    nodes.append(nodes_from(names, "n"))
-    edges.append(edges_from(names, "p", "HAS_FULL_NAME", "n", None, _seq(F.lit(0))))
-
-    o_props = {"name": F.col("name"), "taxonomy_id": F.col("taxonomy_id")}
-    organisms = organism_table(proteins).where(identity_present(o_props)).select(
-        "*", *node_columns("o", "Organism", o_props))
-    nodes.append(nodes_from(organisms, "o"))
-    edges.append(edges_from(organisms, "p", "IN_ORGANISM", "o", None, _seq(F.col("organism_pos"))))
-
-    taxa = _taxa_of(organisms)
-    taxa = taxa.where(F.col("taxon").isNotNull()).select(
-        "*", *node_columns("t", "Taxon", {"name": F.col("taxon")}))
-    nodes.append(nodes_from(taxa, "t"))
-    edges.append(edges_from(taxa, "o", "FROM_TAXON", "t", None, _seq(F.col("taxon_pos"))))
-
-    r_props = {"name": F.col("title"), "citation_year": F.col("citation_year")}
-    refs = reference_table(proteins).where(identity_present(r_props)).select(
-        "*", *node_columns("r", "Reference", r_props))
-    nodes.append(nodes_from(refs, "r"))
-    edges.append(edges_from(refs, "p", "HAS_REFERENCE", "r", None, _seq(F.col("reference_pos"))))
-
-    persons = F.col("r.citation.authorList.person")
-    scopes = F.col("r.scope")
-    if legacy:
-        persons, scopes = F.slice(persons, -1, 1), F.slice(scopes, -1, 1)
-    authors = (refs.select("*", F.posexplode(persons).alias("person_pos", "person"))
-               .where(F.col("person._name").isNotNull())
-               .select("*", *node_columns("a", "Author", {"name": F.col("person._name")})))
-    nodes.append(nodes_from(authors, "a"))
-    edges.append(edges_from(authors, "r", "HAS_AUTHOR", "a", None,
-                            _seq(F.col("reference_pos") * 100000 + F.col("person_pos"))))
-
-    scoped = (refs.select("*", F.posexplode(scopes).alias("scope_pos", "scope_text"))
-              .where(F.col("scope_text").isNotNull())
-              .select("*", *node_columns("s", "Scope", {"name": F.col("scope_text")})))
-    nodes.append(nodes_from(scoped, "s"))
-    edges.append(edges_from(scoped, "r", "HAS_SCOPE", "s", None,
-                            _seq(F.col("reference_pos") * 100000 + F.col("scope_pos"))))
-
-    all_nodes = nodes[0]
-    for more in nodes[1:]:
-        all_nodes = all_nodes.unionByName(more)
-    all_edges = edges[0]
-    for more in edges[1:]:
-        all_edges = all_edges.unionByName(more)
-    return all_nodes, all_edges
-
-
-def _taxa_of(organisms: DataFrame) -> DataFrame:
-    """Lineage taxa of organism rows that carry ``o_*`` node columns."""
-    taxa = F.flatten(F.array_compact(F.transform(F.col("o.lineage"), lambda l: l["taxon"])))
-    return organisms.select("doc_id", "batch", "entry_pos", "o_id", "o_label", "o_props",
-                            F.posexplode(taxa).alias("taxon_pos", "taxon"))
+    from petrel.operators.property_graph import NODE_COLUMNS
+
+    protein = _node("Protein", {"id": protein_id(), "name": F.col("e.name")})
+    rows = (entries.where(protein[3])
+            .select("doc_id", "batch", "entry_pos", protein[0].alias("p_id"),
+                    protein[1].alias("p_label"), protein[2].alias("p_props"),
+                    entry_edges(F.col("e"), (F.col("p_id"), F.col("p_label"), F.col("p_props"),
+                                             F.lit(True)), legacy).alias("edges")))
+    proteins = rows.select(F.col("p_id").alias("node_id"), F.col("p_label").alias("label"),
+                           F.col("p_props").alias("props"))
+    edges = (rows.select("doc_id", "batch", "entry_pos", F.explode("edges").alias("x"))
+             .where(F.col("x.ok"))
+             .select(*[F.col(f"x.{c}").alias(c) for c in EDGE_FIELDS],
+                     F.struct(F.col("batch").cast("int").alias("batch"),
+                              F.col("doc_id").cast("bigint").alias("doc_id"),
+                              F.col("entry_pos").cast("int").alias("entry_pos"),
+                              F.col("x.pos").alias("element_pos")).alias("seq")))
+    targets = edges.select(F.col("dst_id").alias("node_id"), F.col("dst_label").alias("label"),
+                           F.col("dst_props").alias("props"))
+    return proteins.unionByName(targets).select(*NODE_COLUMNS), edges
