@@ -123,7 +123,7 @@ def merge_edges(stored: DataFrame | None, occurrences: DataFrame) -> DataFrame:
     and keys nobody supplies again survive.  Edges without properties keep
     an empty map.  Both aggregations combine partially on each task, so an
     edge repeated across a large share of the input costs one partial row
-    per task.
+    per task; the list gathered per edge holds one entry per property key.
     """
     occ = occurrences.select(*EDGE_COLUMNS, "seq")
     if stored is not None:
@@ -133,16 +133,16 @@ def merge_edges(stored: DataFrame | None, occurrences: DataFrame) -> DataFrame:
         old = _stored_as_occurrences(stored).withColumn(
             "seq", F.struct(F.lit(0).alias("rank"), F.lit(None).cast(seq_type).alias("s")))
         occ = old.unionByName(occ)
-    exploded = occ.select(*EDGE_KEY, "seq", F.explode_outer("props").alias("k", "v"))
+    ends = ["src_label", "src_props", "dst_label", "dst_props"]
+    exploded = occ.select(*EDGE_KEY, *ends, "seq", F.explode_outer("props").alias("k", "v"))
     latest = (exploded.groupBy(*EDGE_KEY, "k")
-              .agg(F.max_by("v", "seq").alias("v")))
-    props = (latest.groupBy(*EDGE_KEY)
-             .agg(F.map_from_entries(F.filter(
-                 F.collect_list(F.when(F.col("k").isNotNull(), F.struct("k", "v"))),
-                 lambda e: e["v"].isNotNull())).alias("props")))
-    ends = occ.select("src_id", "src_label", "src_props", "rel_type",
-                      "dst_id", "dst_label", "dst_props").dropDuplicates(EDGE_KEY)
-    return ends.join(props, EDGE_KEY, "inner").select(*EDGE_COLUMNS)
+              .agg(F.max_by("v", "seq").alias("v"), *[F.any_value(c).alias(c) for c in ends]))
+    merged = (latest.groupBy(*EDGE_KEY)
+              .agg(F.map_from_entries(F.filter(
+                  F.collect_list(F.when(F.col("k").isNotNull(), F.struct("k", "v"))),
+                  lambda e: e["v"].isNotNull())).alias("props"),
+                  *[F.any_value(c).alias(c) for c in ends]))
+    return merged.select(*EDGE_COLUMNS)
 
 
 def merge_graph(stored: Graph | None, node_occurrences: DataFrame,
@@ -235,10 +235,12 @@ class GraphStore:
         log = self.log()
         return [] if log is None else log.orderBy("version").collect()
 
+    def read_version_edges(self, path: str) -> DataFrame:
+        return self.spark.read.schema(EDGE_SCHEMA).parquet(f"{path}/edges").select(*EDGE_COLUMNS)
+
     def read_version(self, path: str) -> Graph:
         nodes = self.spark.read.schema(NODE_SCHEMA).parquet(f"{path}/nodes").select(*NODE_COLUMNS)
-        edges = self.spark.read.schema(EDGE_SCHEMA).parquet(f"{path}/edges").select(*EDGE_COLUMNS)
-        return Graph(nodes, edges)
+        return Graph(nodes, self.read_version_edges(path))
 
     def read(self) -> Graph | None:
         row = self.latest()

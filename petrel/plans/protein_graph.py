@@ -46,7 +46,8 @@ def parse_protein_docs(spark: SparkSession, docs: DataFrame, schemas: DataFrame,
     a lost executor does not force a re-parse.
     """
     xsd_path = stage_xsd(spark, schemas, schema_name)
-    parsed = parse_documents(docs.select(*DOC_COLUMNS), pr.DOCUMENT_SCHEMA, xsd_path)
+    parsed = parse_documents(spread_documents(docs.select(*DOC_COLUMNS)), pr.DOCUMENT_SCHEMA,
+                             xsd_path)
     parsed = parsed.select("doc_id", "file_name", "batch", "valid", "doc",
                            F.when(~F.col("valid"), F.col("xml")).alias("xml"))
     if reuse:
@@ -55,6 +56,19 @@ def parse_protein_docs(spark: SparkSession, docs: DataFrame, schemas: DataFrame,
     return parsed
 
 
+def spread_documents(docs: DataFrame) -> DataFrame:
+    """Spread documents over the cluster when they arrive in fewer partitions than cores.
+
+    Parsing is the costly step and a small table of large documents may sit
+    in a single file; input that is already split finely is left as it is,
+    so large inputs are never reshuffled.
+    """
+    parallelism = docs.sparkSession.sparkContext.defaultParallelism
+    if docs.rdd.getNumPartitions() >= parallelism:
+        return docs
+    return docs.repartition(parallelism, "doc_id")
+
+
 def quarantined(parsed: DataFrame, schema_name: str = STRICT_SCHEMA) -> DataFrame:
     """Rejected documents with doc_id, file_name, batch and the reason."""
     return (parsed.where(~F.col("valid"))
@@ -164,8 +178,22 @@ def load_documents(spark: SparkSession, docs: DataFrame, schemas: DataFrame, sto
     rejects = quarantined(parsed, schema_name)
     rejects.write.mode("append").parquet(f"{store.root}/_quarantine")
     node_occ, edge_occ = graph_occurrences(parsed, legacy)
-    merged = merge_graph(store.read(), node_occ, edge_occ)
-    version = store.commit(merged, note)
+    stored = store.read()
+    latest = store.latest()
+    version = 1 if latest is None else latest["version"] + 1
+    path = store.new_version_path(version)
+    # Edges first: every node but a protein is the target of an edge, so the
+    # node table is the proteins plus the targets of the written edges, and
+    # the entries are exploded only once.
+    store.write_edges(merge_edges(None if stored is None else stored.edges, edge_occ), path)
+    written = store.read_version_edges(path)
+    proteins = node_occ.where(F.col("label") == "Protein")
+    targets = written.select(F.col("dst_id").alias("node_id"), F.col("dst_label").alias("label"),
+                             F.col("dst_props").alias("props"))
+    new_nodes = proteins.unionByName(targets)
+    nodes = distinct_nodes(new_nodes) if stored is None else merge_nodes(stored.nodes, new_nodes)[0]
+    store.write_nodes(nodes, path)
+    store.publish(version, path, note)
     return LoadResult(store.read(), rejects, version)
 
 
