@@ -34,6 +34,11 @@ feature: ARRAY<STRUCT<_type: STRING, _description: STRING,
 
 DOCUMENT_SCHEMA = f"entry ARRAY<STRUCT<{ENTRY_SCHEMA}>>"
 
+
+def entry_struct(spark):
+    """The entry read schema as a StructType, for readers that take one row per entry."""
+    return spark.createDataFrame([], f"e STRUCT<{ENTRY_SCHEMA}>").schema["e"].dataType
+
 MODIFIED_RESIDUE = "modified residue"
 
 KEYS = ["doc_id", "entry_pos"]

@@ -25,6 +25,7 @@ from petrel.operators.billing import (
     valid_events,
 )
 from petrel.operators.joins import join_lookup
+from petrel.sources.sinks import write_gzip_parquet
 from petrel.sources.tables import read_table
 from petrel.workspace import scratch_path
 
@@ -249,7 +250,7 @@ def top_payers(rated: DataFrame, k: int = 100) -> DataFrame:
 
 def write_top_payers(top: DataFrame, target: str) -> DataFrame:
     """Overwrite ``target`` with the report as gzip Parquet and read it back in order."""
-    top.coalesce(1).write.mode("overwrite").parquet(target, compression="gzip")
+    write_gzip_parquet(top.coalesce(1), target)
     spark = top.sparkSession
     return (spark.read.parquet(target)
             .orderBy(F.col("total_amount").desc_nulls_last(), F.col("id_source").asc()))
