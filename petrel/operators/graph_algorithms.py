@@ -51,14 +51,17 @@ def min_label_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
-             tolerance: float = 1e-12, max_rounds: int = 500, check_every: int = 5) -> DataFrame:
+             tolerance: float = 1e-12, max_rounds: int = 500) -> DataFrame:
     """PageRank fixed point with dangling mass spread over all vertices.
 
     ``vertices(id)`` lists every vertex, ``edges(src, dst)`` distinct
     directed edges.  rank(v) = (1-d)/N + d * (sum of rank(u)/outdeg(u) over
-    in-neighbours u + dangling mass / N).  Rounds run until the L1 change
-    of one round is below ``tolerance``; the change is measured every
-    ``check_every`` rounds, which is also when state is checkpointed.
+    in-neighbours u + dangling mass / N).  Each round is one shuffle join
+    of the edges with the current ranks and a partial-aggregated sum per
+    target; adaptive execution splits a source with a huge out-degree
+    across tasks.  Ranks are checkpointed every round, and one small
+    aggregate gives both the round's L1 change and the next dangling mass.
+    Rounds stop when the change is below ``tolerance``.
     """
     spark = vertices.sparkSession
     shared_dir(spark)
@@ -66,27 +69,26 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
     if n == 0:
         return vertices.select("id", F.lit(None).cast("double").alias("rank"))
     out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
-    links = edges.join(out, "src").select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("w"))
-    links = links.checkpoint()
-    dangling_ids = vertices.join(out, vertices["id"] == out["src"], "left_anti").select("id")
-    dangling_ids = dangling_ids.checkpoint()
-    ranks = vertices.select("id", F.lit(1.0 / n).alias("rank")).checkpoint()
+    links = (edges.join(out, "src")
+             .select("src", "dst", (F.lit(1.0) / F.col("outdeg")).alias("w")).checkpoint())
+    ranks = (vertices.join(out, vertices["id"] == out["src"], "left")
+             .select("id", F.col("outdeg").isNull().alias("dangling"),
+                     F.lit(1.0 / n).alias("rank")).checkpoint())
+    dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
     base = (1.0 - damping) / n
-    for i in range(1, max_rounds + 1):
-        contrib = (links.join(ranks, links["src"] == ranks["id"])
-                   .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("w")).alias("c")))
-        dangling = dangling_ids.join(ranks, "id").agg(F.sum("rank")).scalar()
+    for _ in range(max_rounds):
+        contrib = (links.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
+                   .groupBy(F.col("dst").alias("id"))
+                   .agg(F.sum(F.col("rank") * F.col("w")).alias("c")))
         new = (ranks.join(contrib, "id", "left")
-               .select("id", F.col("rank").alias("old"),
+               .select("id", "dangling", F.col("rank").alias("old"),
                        (F.lit(base) + F.lit(damping) * (F.coalesce("c", F.lit(0.0))
-                                                        + F.coalesce(dangling, F.lit(0.0)) / n))
-                       .alias("rank")))
-        if i % check_every == 0:
-            new = new.checkpoint()
-            change = new.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
-            ranks = new.select("id", "rank")
-            if change is not None and change < tolerance:
-                break
-        else:
-            ranks = new.select("id", "rank")
-    return ranks
+                                                        + F.lit(dangling_mass / n))).alias("rank"))
+               .checkpoint())
+        change, dangling_mass = new.agg(
+            F.sum(F.abs(F.col("rank") - F.col("old"))),
+            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0))).first()
+        ranks = new.drop("old")
+        if change < tolerance:
+            break
+    return ranks.select("id", "rank")
