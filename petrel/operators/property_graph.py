@@ -161,6 +161,11 @@ def match_nodes(nodes: DataFrame, label: str, props: dict[str, Column]) -> Colum
     return cond
 
 
+def find_nodes(nodes: DataFrame, label: str, **props: str) -> DataFrame:
+    """Nodes of ``label`` whose given properties equal the values; zero, one or several."""
+    return nodes.where(match_nodes(nodes, label, {k: F.lit(v) for k, v in props.items()}))
+
+
 def resolve_endpoints(nodes: DataFrame, requests: DataFrame,
                       src_label: str, src_match: dict[str, str],
                       dst_label: str, dst_match: dict[str, str]) -> DataFrame:

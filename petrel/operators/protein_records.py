@@ -117,8 +117,14 @@ def full_name_table(entries: DataFrame) -> DataFrame:
                           full_name().alias("name"))
 
 
+def with_attribute(elements: Column, attribute: str, value: str, first: bool = False) -> Column:
+    """Child elements whose attribute equals ``value`` (or the first such element)."""
+    kept = F.filter(elements, lambda x: x[f"_{attribute}"] == value)
+    return F.get(kept, 0) if first else kept
+
+
 def _organism_columns(o: Column) -> list[Column]:
-    scientific = F.filter(o["name"], lambda n: n["_type"] == "scientific")
+    scientific = with_attribute(o["name"], "type", "scientific")
     return [F.get(scientific, 0)["_VALUE"].alias("name"),
             F.get(o["dbReference"], 0)["_id"].alias("taxonomy_id")]
 
@@ -206,8 +212,8 @@ def _edge(src, rel_type: str, dst, pos: Column, props: dict[str, Column] | None
 
 
 def _organism_node(o: Column):
-    scientific = F.filter(o["name"], lambda n: n["_type"] == "scientific")
-    return _node("Organism", {"name": F.get(scientific, 0)["_VALUE"],
+    scientific = with_attribute(o["name"], "type", "scientific", first=True)
+    return _node("Organism", {"name": scientific["_VALUE"],
                               "taxonomy_id": F.get(o["dbReference"], 0)["_id"]})
 
 

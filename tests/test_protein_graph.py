@@ -180,6 +180,9 @@ def test_sample_record_counts(spark, tmp_dir):
     assert pos == {"position": "10"}
     org = nodes.where(F.col("label") == "Organism").first()["props"]
     assert org["taxonomy_id"] == "00042"
+    from petrel.operators.property_graph import find_nodes
+    assert [r.props["name"] for r in find_nodes(nodes, "Protein", id="X00001").collect()] == ["DEMO1_TEST"]
+    assert find_nodes(nodes, "Protein", id="X00009").count() == 0
     want_nodes, want_edges = ref.graph([(1, 1, SAMPLE)], ns="{%s}" % SAMPLE_NS)
     assert ref.spark_nodes(nodes) == want_nodes
     assert ref.spark_edges(result.graph.edges) == want_edges
