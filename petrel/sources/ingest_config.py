@@ -23,6 +23,24 @@ SAVE_MODES = ("overwrite", "append", "ignore", "error", "errorifexists")
 
 REQUIRED_KEYS = ("source", "target", "metadata", "parquet")
 
+# Common spellings of character sets and the names Spark's readers accept.
+ENCODING_ALIASES = {
+    "latin1": "iso-8859-1",
+    "latin-1": "iso-8859-1",
+    "iso8859-1": "iso-8859-1",
+    "iso_8859_1": "iso-8859-1",
+    "utf8": "utf-8",
+    "ascii": "us-ascii",
+    "utf16": "utf-16",
+    "utf32": "utf-32",
+}
+
+
+def canonical_encoding(name: str | None) -> str:
+    """The charset name Spark accepts for a configured encoding (utf-8 when unset)."""
+    key = (name or "utf-8").strip().lower()
+    return ENCODING_ALIASES.get(key, key)
+
 
 @dataclass(frozen=True)
 class ColumnSpec:
@@ -132,7 +150,8 @@ def parse_config(text: str) -> IngestConfig:
     return IngestConfig(
         source=cfg["source"], target=cfg["target"], extension=meta["extension"], columns=columns,
         sep=meta.get("sep", ","), header=bool(meta.get("header", False)),
-        infer_schema=bool(meta.get("inferSchema", False)), encoding=meta.get("encoding", "utf-8"),
+        infer_schema=bool(meta.get("inferSchema", False)),
+        encoding=canonical_encoding(meta.get("encoding")),
         partition_by=tuple(partition), number_of_files=parquet.get("number_of_files"),
         compression=parquet.get("compression"), savemode=parquet.get("savemode", "errorifexists"),
         add_columns=tuple((cfg.get("add_columns") or {}).items()))

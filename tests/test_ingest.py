@@ -150,3 +150,25 @@ def test_config_check_table(spark, sf001):
     rows = {r.config_id: (r.valid, r.error) for r in ingest.ingest_config_check(spark, sf001).collect()}
     assert [k for k, (v, _) in sorted(rows.items()) if v] == [1, 2, 3, 4, 10]
     assert all(e for v, e in rows.values() if not v)
+
+
+def test_text_with_header_and_latin1(spark, tmp_dir):
+    os.makedirs(f"{tmp_dir}/in")
+    body = "HEADER LINE\n" + QUOTES_FIXED.replace("AAA   ", "ÅÄÖ   ")
+    with open(f"{tmp_dir}/in/quotes.txt", "w", encoding="latin-1") as f:
+        f.write(body)
+    cfg = json.loads(fixed_config())
+    cfg["metadata"]["header"] = True
+    cfg["metadata"]["encoding"] = "latin1"
+    rows = ingest.prepare(spark, parse_config(json.dumps(cfg)), tmp_dir).collect()
+    assert sorted(r.stock for r in rows) == ["BB", "CCC", "ÅÄÖ"]
+
+
+def test_empty_overwrite_deletes_nothing(spark, tmp_dir):
+    _write(tmp_dir, "quotes.csv", QUOTES_CSV)
+    target = ingest.job_ingest(spark, csv_config(partition_by="stock"), tmp_dir)
+    before = spark.read.parquet(target).count()
+    os.remove(f"{tmp_dir}/in/quotes.csv")
+    _write(tmp_dir, "quotes.csv", QUOTES_CSV.splitlines()[0] + "\n")
+    ingest.job_ingest(spark, csv_config(partition_by="stock"), tmp_dir)
+    assert spark.read.parquet(target).count() == before
