@@ -63,8 +63,13 @@ def spread_documents(docs: DataFrame) -> DataFrame:
     in a single file; input that is already split finely is left as it is,
     so large inputs are never reshuffled.
     """
-    parallelism = docs.sparkSession.sparkContext.defaultParallelism
-    if docs.rdd.getNumPartitions() >= parallelism:
+    try:
+        parallelism = docs.sparkSession.sparkContext.defaultParallelism
+        partitions = docs.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the context: let the planner decide.
+        return docs.repartition("doc_id")
+    if partitions >= parallelism:
         return docs
     return docs.repartition(parallelism, "doc_id")
 
