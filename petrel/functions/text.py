@@ -56,7 +56,9 @@ def parse_date(text: Column, pattern: str) -> Column:
     return F.try_to_date(text, pattern)
 
 
-def trim_strings(df: DataFrame) -> DataFrame:
-    """Strip spaces (not tabs) from every string column; blanks become ''."""
-    return df.select(*[F.trim(F.col(f.name)).alias(f.name) if isinstance(f.dataType, StringType)
+def trim_strings(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Strip spaces (not tabs) from every string column, or from ``columns``; blanks become ''."""
+    chosen = set(df.columns if columns is None else columns)
+    return df.select(*[F.trim(F.col(f.name)).alias(f.name)
+                       if isinstance(f.dataType, StringType) and f.name in chosen
                        else F.col(f.name) for f in df.schema.fields])

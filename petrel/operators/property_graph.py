@@ -51,36 +51,6 @@ def identity_present(props: dict[str, Column]) -> Column:
     return present
 
 
-def node_columns(prefix: str, label: str, props: dict[str, Column]) -> list[Column]:
-    """``<prefix>_id``, ``<prefix>_label`` and ``<prefix>_props`` for one node per row."""
-    lab = F.lit(label)
-    pmap = property_map(props)
-    return [node_id(lab, pmap).alias(f"{prefix}_id"), lab.alias(f"{prefix}_label"),
-            pmap.alias(f"{prefix}_props")]
-
-
-def nodes_from(df: DataFrame, prefix: str) -> DataFrame:
-    """Node rows named by ``<prefix>_id/_label/_props`` columns of ``df``."""
-    return df.select(F.col(f"{prefix}_id").alias("node_id"), F.col(f"{prefix}_label").alias("label"),
-                     F.col(f"{prefix}_props").alias("props"))
-
-
-def edges_from(df: DataFrame, src: str, rel_type: str, dst: str,
-               props: dict[str, Column] | None = None, seq: Column | None = None) -> DataFrame:
-    """Edge occurrences from ``src`` node columns to ``dst`` node columns of ``df``.
-
-    NULL property values are left out: an occurrence without a value
-    supplies nothing for that key.
-    """
-    pmap = (F.map_filter(property_map(props), lambda k, v: v.isNotNull()) if props
-            else F.create_map().cast("map<string,string>"))
-    return df.select(F.col(f"{src}_id").alias("src_id"), F.col(f"{src}_label").alias("src_label"),
-                     F.col(f"{src}_props").alias("src_props"), F.lit(rel_type).alias("rel_type"),
-                     F.col(f"{dst}_id").alias("dst_id"), F.col(f"{dst}_label").alias("dst_label"),
-                     F.col(f"{dst}_props").alias("dst_props"), pmap.alias("props"),
-                     (seq if seq is not None else F.struct(F.lit(0).alias("tier"))).alias("seq"))
-
-
 @dataclass(frozen=True)
 class Graph:
     """An immutable pair of node and edge tables."""

@@ -263,7 +263,7 @@ def entry_edges(e: Column, protein, legacy: bool = False) -> Column:
         scopes(r), lambda s, j: _edge(_reference_node(r), "HAS_SCOPE",
                                       _node("Scope", {"name": s}), i * 100000 + j)))))
     parts = [genes, features, names, organisms, taxa, references, authors, scoped]
-    return F.concat(*[F.coalesce(p, F.array().cast(names_type())) for p in parts])
+    return F.concat(*[F.coalesce(p, F.array().cast(edge_array_type())) for p in parts])
 
 
 def _feature_type() -> str:
@@ -271,7 +271,7 @@ def _feature_type() -> str:
             "location:struct<position:struct<_position:string>>>")
 
 
-def names_type() -> str:
+def edge_array_type() -> str:
     return ("array<struct<src_id:string,src_label:string,src_props:map<string,string>,"
             "rel_type:string,dst_id:string,dst_label:string,dst_props:map<string,string>,"
             "props:map<string,string>,pos:int,ok:boolean>>")

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from petrel.functions.billing import STANDARD_TARIFF, THREE_BAND_TARIFF, Tariff, md5_id
 from petrel.operators.billing import (
-    billing_totals,
     flag_free,
     free_ids,
     rate_events,

@@ -23,7 +23,6 @@ from petrel.operators.property_graph import (
     distinct_nodes,
     lookup_by_property,
     merge_edges,
-    merge_graph,
     merge_nodes,
     query_graph,
     resolve_endpoints,

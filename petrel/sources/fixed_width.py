@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petrel.functions.text import fixed_slice, lenient_cast, parse_day_first_timestamp
+from petrel.functions.text import fixed_slice, lenient_cast, parse_day_first_timestamp, trim_strings
 from petrel.sources.ingest_config import ColumnSpec
 
 
@@ -22,7 +22,7 @@ def _field(line: Column, spec: ColumnSpec, start: int) -> Column:
     piece = fixed_slice(line, start, int(spec.width))
     t = spec.type.strip().lower()
     if t == "string":
-        return F.trim(piece)
+        return piece
     if t == "timestamp":
         return parse_day_first_timestamp(piece)
     if t == "date":
@@ -43,7 +43,7 @@ def split_fixed_width(lines: DataFrame, columns: tuple[ColumnSpec, ...],
     """
     line = F.col(line_col)
     fields = [_field(line, c, s).alias(c.name) for c, s in zip(columns, field_starts(columns))]
-    return lines.select(*keep, *fields)
+    return trim_strings(lines.select(*keep, *fields), [c.name for c in columns])
 
 
 def read_lines(spark: SparkSession, path: str, header: bool = False,

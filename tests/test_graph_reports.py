@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from petrel.operators.graph_algorithms import min_label_components, pagerank
 from petrel.operators.property_graph import Graph
