@@ -99,3 +99,34 @@ WITH t AS (
   FROM telecom_events
 )
 SELECT * FROM t WHERE len(reasons) > 0"""
+
+
+def conflicting_event_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(id_source, id_destination, date, hour) keys delivered with differing values.
+
+    Exact repeats are not conflicts; a key is reported when its rows differ
+    in any other column (such as a re-sent hour with another sms count).
+    n_rows counts its rows, n_versions its distinct rows, and the sms range
+    shows how far the versions disagree.  The distinct rows are counted by
+    a two-level aggregation, so a key with many copies is combined on each
+    task first.
+    """
+    events = read_table(spark, tables_dir, "telecom_events").select(*EVENT_COLUMNS)
+    key = ["id_source", "id_destination", "date", "hour"]
+    versions = events.groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    per_key = versions.groupBy(*key).agg(
+        F.sum("copies").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"),
+        F.min("sms").alias("min_sms"), F.max("sms").alias("max_sms"))
+    return (per_key.where(F.col("n_versions") > 1)
+            .withColumn("n_rows", F.col("n_rows").cast("bigint")))
+
+
+CONFLICTING_EVENT_KEYS_SQL = """
+WITH v AS (
+  SELECT id_source, id_destination, region, date, hour, calls, seconds, sms, file_name,
+         COUNT(*) AS copies
+  FROM telecom_events GROUP BY ALL
+)
+SELECT id_source, id_destination, date, hour, CAST(SUM(copies) AS BIGINT) AS n_rows,
+       COUNT(*) AS n_versions, MIN(sms) AS min_sms, MAX(sms) AS max_sms
+FROM v GROUP BY id_source, id_destination, date, hour HAVING COUNT(*) > 1"""

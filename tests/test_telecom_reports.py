@@ -36,6 +36,7 @@ CASES = [
     (eq.event_dedup, eq.EVENT_DEDUP_SQL, False),
     (eq.event_quarantine, eq.EVENT_QUARANTINE_SQL, False),
     (eq.late_event_rows, eq.LATE_EVENT_ROWS_SQL, False),
+    (eq.conflicting_event_keys, eq.CONFLICTING_EVENT_KEYS_SQL, False),
 ]
 
 
