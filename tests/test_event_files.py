@@ -17,6 +17,7 @@ def _write(folder, name, rows):
 
 
 def test_inferred_read_keeps_ids_as_text(spark, tmp_dir):
+    # Event rows made up for this test.
     _write(f"{tmp_dir}/in", "events_20260301.csv.gz",
            ["007,0100,1,20260301,9,1,30,2\n", " 12 ,5,2,20260301,10,0,0,1\n"])
     df = read_csv_inferred(spark, f"{tmp_dir}/in", ("id_source", "id_destination"))
@@ -26,6 +27,7 @@ def test_inferred_read_keeps_ids_as_text(spark, tmp_dir):
 
 
 def test_loader_loads_each_file_once(spark, tmp_dir):
+    # Event rows made up for this test, one with an empty id.
     src = f"{tmp_dir}/incoming"
     _write(src, "events_20260301.csv.gz", ["a,b,1,20260301,9,1,30,2\n", ",b,1,20260228,23,1,5,1\n"])
     _write(src, "events_20260302.csv.gz", ["a,c,2,20260302,8,0,0,4\n"])

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from petrel.plans import ingest
 from petrel.sources.ingest_config import config_problem, parse_config
 
+# Quote files made up for these tests, with a quoted comma, a blank line and a short line.
 QUOTES_CSV = (
     "stock,transaction_date,open_price,close_price,max_price,min_price,variation\n"
     "AAA,03-Jan-2012,10.25,10.75,11.00,10.00,0.50\n"
@@ -21,6 +22,7 @@ QUOTES_CSV = (
     "CCC,not-a-date,5.00\n"
 )
 
+# Fixed-width lines made up for these tests: padding, a shifted line, touching fields, a bad date.
 QUOTES_FIXED = (
     "AAA   03/01/2012 09:30:00       10.25  10.75  11.00  10.00   0.50\n"
     "  BB  04/01/2012 16:00:00.123 1020.251019.751021.001019.00  -0.50\n"

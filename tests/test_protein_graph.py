@@ -96,10 +96,10 @@ def test_detach_delete(spark, sf001, docs):
     assert ref.spark_edges(pg.detach_delete_proteins(spark, sf001)) == want
 
 
-# A small hand-made record in another namespace, with its own schema.
-SAMPLE_NS = "http://uniprot.org/uniprot"
+# A small record made up for these tests, in another namespace, with its own schema.
+SAMPLE_NS = "http://example.org/sample-records"
 SAMPLE = """<?xml version="1.0" encoding="UTF-8"?>
-<uniprot xmlns="http://uniprot.org/uniprot">
+<uniprot xmlns="http://example.org/sample-records">
   <entry>
     <accession>X00001</accession><accession>X00009</accession>
     <name>DEMO1_TEST</name>
@@ -142,7 +142,7 @@ SAMPLE = """<?xml version="1.0" encoding="UTF-8"?>
 </uniprot>"""
 
 SAMPLE_XSD = """<xs:schema xmlns:xs="http://www.w3.org/2001/XMLSchema"
-           targetNamespace="http://uniprot.org/uniprot" elementFormDefault="qualified">
+           targetNamespace="http://example.org/sample-records" elementFormDefault="qualified">
   <xs:element name="uniprot"><xs:complexType><xs:sequence>
     <xs:element name="entry" maxOccurs="unbounded"><xs:complexType><xs:sequence>
       <xs:element name="accession" type="xs:string" maxOccurs="unbounded"/>
@@ -162,6 +162,7 @@ def _sample_frames(spark, extra=()):
 
 
 def test_sample_record_counts(spark, tmp_dir):
+    # Deliberately broken copies, made up for this test: cut short, and missing an accession.
     truncated = SAMPLE[:400]
     no_accession = SAMPLE.replace("<accession>X00002</accession>", "")
     docs, schemas = _sample_frames(spark, [(2, "cut.xml", 1, truncated), (3, "bad.xml", 1, no_accession),

@@ -54,7 +54,7 @@ def test_revenue_adds_up_to_total(spark, sf001):
 
 
 def test_worked_example(spark, tmp_dir):
-    """Nine hand-made events: null ids, a NULL region, region 10, NULL sms, a repeated free id."""
+    """Nine events made up for this test: null ids, a NULL region, region 10, NULL sms, a repeated free id."""
     events = [
         ("A", "B", 1, 20210120, 16, 2, 20, 0), ("B", "A", 5, 20210120, 16, 0, 0, 3),
         ("A", "F", 7, 20210120, 17, 1, 30, 10), ("C", "B", 6, 20210120, 9, 4, 100, 2),
