@@ -320,3 +320,52 @@ def graph_query_sql(spark: SparkSession, tables_dir: str, sql: str = GRAPH_SUMMA
                     args: dict | None = None) -> DataFrame:
     """Run a caller's SQL over the stored graph's ``nodes`` and ``edges`` views."""
     return query_graph(spark, build_graph(spark, tables_dir), sql, args)
+
+
+def skipped_elements(entries: DataFrame) -> DataFrame:
+    """Elements of valid entries left out of the graph because an identity property is missing.
+
+    One row per skipped element: doc_id, entry_pos, label, element_pos and
+    the missing properties.  Built from the same element expressions as the
+    graph, so the two never disagree.
+    """
+    def report(df, label, pos, checks):
+        missing = F.array_compact(F.array(*[F.when(test, F.lit(name)) for name, test in checks]))
+        return (df.select("doc_id", "entry_pos", F.lit(label).alias("label"),
+                          pos.cast("int").alias("element_pos"), missing.alias("missing"))
+                .where(F.size("missing") > 0))
+
+    genes = pr.gene_table(entries)
+    feats = pr.modified_residue_table(entries)
+    names = pr.full_name_table(entries)
+    orgs = pr.organism_table(entries)
+    taxa = pr.taxon_table(entries)
+    refs = pr.reference_table(entries)
+    authors = pr.author_table(entries)
+    scopes = pr.scope_table(entries)
+    parts = [
+        report(genes, "Gene", F.col("gene_pos"), [("name", F.col("name").isNull())]),
+        report(feats, "Feature", F.col("feature_pos"), [("name", F.col("name").isNull())]),
+        report(names.where(F.col("name").isNotNull()), "FullName", F.lit(0), [("name", F.col("name") == "")]),
+        report(orgs, "Organism", F.col("organism_pos"),
+               [("name", F.col("name").isNull()), ("taxonomy_id", F.col("taxonomy_id").isNull())]),
+        report(taxa.where(F.col("organism_name").isNotNull() & F.col("taxonomy_id").isNotNull()),
+               "Taxon", F.col("taxon_pos"), [("name", F.col("name").isNull())]),
+        report(refs, "Reference", F.col("reference_pos"),
+               [("name", F.col("title").isNull()), ("citation_year", F.col("citation_year").isNull())]),
+        report(authors.where(F.col("title").isNotNull() & F.col("citation_year").isNotNull()),
+               "Author", F.col("reference_pos") * 100000 + F.col("person_pos"),
+               [("name", F.col("author").isNull())]),
+        report(scopes.where(F.col("title").isNotNull() & F.col("citation_year").isNotNull()),
+               "Scope", F.col("reference_pos") * 100000 + F.col("scope_pos"),
+               [("name", F.col("scope").isNull())]),
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def graph_skipped_elements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Elements of valid documents that the graph load skips, and which identity they lack."""
+    return skipped_elements(load_entries(spark, tables_dir))

@@ -198,3 +198,26 @@ def test_untrimmed_text_and_entities(spark, tmp_dir):
     from petrel.operators import protein_records as pr
     names = [r.name for r in pr.full_name_table(pr.explode_entries(parsed)).collect()]
     assert names == ["  Demo & factor 1 ", None]
+
+
+def test_skipped_elements(spark, sf001, docs):
+    want = set()
+    for d, _, p, e in ref.entries([(d, b, x) for d, b, x in docs]):
+        for i, o in enumerate(ref._kids(e, "organism")):
+            name, tax = ref.organism(o)
+            missing = tuple(k for k, v in (("name", name), ("taxonomy_id", tax)) if v is None)
+            if missing:
+                want.add((d, p, "Organism", i, missing))
+        for i, r in enumerate(ref._kids(e, "reference")):
+            c = ref._first(r, "citation")
+            title = ref._text(ref._first(c, "title"))
+            year = ref.year(c.get("date") if c is not None else None)
+            missing = tuple(k for k, v in (("name", title), ("citation_year", year)) if v is None)
+            if missing:
+                want.add((d, p, "Reference", i, missing))
+        if ref.full_name(e) == "":
+            want.add((d, p, "FullName", 0, ("name",)))
+    got = {(r.doc_id, r.entry_pos, r.label, r.element_pos, tuple(r.missing))
+           for r in pg.graph_skipped_elements(spark, sf001).collect()}
+    assert {g for g in got if g[2] in ("Organism", "Reference", "FullName")} == want
+    assert want, "the tables hold entries with missing identities"
