@@ -100,15 +100,26 @@ def dropped_late_rows(spark: SparkSession, sink_dir: str) -> DataFrame:
 
 
 def start_dedup_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str,
-                       sink_dir: str, null_value: str | None = None, **trigger) -> StreamingQuery:
+                       sink_dir: str, null_value: str | None = None,
+                       within: str | None = None, **trigger) -> StreamingQuery:
     """Drop rows equal in all nine columns to an earlier row; append the rest as Parquet.
 
     The file sink commits each batch once through the checkpoint, so a
-    restart neither repeats nor loses rows.  The state holds one key per
-    distinct row seen.
+    restart neither repeats nor loses rows.  By default the de-duplication
+    is exact and its state holds one key per distinct row ever seen.  With
+    ``within`` (for example ``"2 days"``) a row is only compared with rows
+    of files that arrived less than that long before it (by file
+    modification time), and older keys leave the state, which bounds it.
     """
-    events = read_event_stream(spark, source_dir, null_value=null_value).select(*EVENT_COLUMNS)
-    writer = (events.dropDuplicates(EVENT_COLUMNS).writeStream.outputMode("append")
+    events = read_event_stream(spark, source_dir, null_value=null_value)
+    if within is None:
+        deduped = events.select(*EVENT_COLUMNS).dropDuplicates(EVENT_COLUMNS)
+    else:
+        deduped = (events.withColumn("arrived", F.col("_metadata.file_modification_time"))
+                   .withWatermark("arrived", within)
+                   .dropDuplicatesWithinWatermark(EVENT_COLUMNS)
+                   .select(*EVENT_COLUMNS))
+    writer = (deduped.writeStream.outputMode("append")
               .format("parquet").option("path", sink_dir)
               .option("checkpointLocation", checkpoint_dir))
     if trigger:
