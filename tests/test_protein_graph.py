@@ -221,3 +221,13 @@ def test_skipped_elements(spark, sf001, docs):
            for r in pg.graph_skipped_elements(spark, sf001).collect()}
     assert {g for g in got if g[2] in ("Organism", "Reference", "FullName")} == want
     assert want, "the tables hold entries with missing identities"
+
+
+def test_graph_on_odd_tables(spark, odd_dir):
+    """Null and repeated documents and repeated keys: the graph still matches the rules."""
+    rows = [(r.doc_id, r.batch, r.xml) for r in spark.read.parquet(f"{odd_dir}/protein_docs.parquet").collect()]
+    nodes, edges = ref.graph(rows)
+    assert ref.spark_nodes(pg.protein_graph_load(spark, odd_dir)) == nodes
+    assert ref.spark_edges(pg.protein_graph_edges(spark, odd_dir)) == edges
+    want = {d for d, _, x in rows if not ref.is_valid(x)}
+    assert {r.doc_id for r in pg.xml_doc_quarantine(spark, odd_dir).collect()} == want

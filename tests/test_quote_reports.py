@@ -12,36 +12,41 @@ from tests import quote_reference as ref
 from tests.oracle import assert_same_rows
 
 
+@pytest.fixture(scope="module", params=["sf001", "odd_dir"])
+def tables(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="module")
-def lines(spark, sf001):
-    return [r.asDict() for r in spark.read.parquet(f"{sf001}/quote_lines.parquet").collect()]
+def lines(spark, tables):
+    return [r.asDict() for r in spark.read.parquet(f"{tables}/quote_lines.parquet").collect()]
 
 
 @pytest.fixture(scope="module")
-def fixed(spark, sf001):
-    return [r.asDict() for r in spark.read.parquet(f"{sf001}/quote_fixed_lines.parquet").collect()]
+def fixed(spark, tables):
+    return [r.asDict() for r in spark.read.parquet(f"{tables}/quote_fixed_lines.parquet").collect()]
 
 
-def test_bad_lines(spark, sf001, lines):
+def test_bad_lines(spark, tables, lines):
     want = sorted((r["line_id"], ref.reasons(r["line"])) for r in ref.data_lines(lines)
                   if ref.reasons(r["line"]))
-    got = sorted((r.line_id, r.reasons) for r in q.quote_bad_lines(spark, sf001).collect())
+    got = sorted((r.line_id, r.reasons) for r in q.quote_bad_lines(spark, tables).collect())
     assert got == want
 
 
-def test_upsert_keeps_last_line(spark, sf001, lines):
+def test_upsert_keeps_last_line(spark, tables, lines):
     last = {}
     for row in sorted(ref.clean_rows(lines), key=lambda r: (r[8], r[9])):
         last[(row[0], row[1])] = row[:8]
-    got = {(r.stock, r.transaction_date): tuple(r) for r in q.quote_upsert(spark, sf001).collect()}
+    got = {(r.stock, r.transaction_date): tuple(r) for r in q.quote_upsert(spark, tables).collect()}
     assert got == last
 
 
-def test_median_close_within_rank_bound(spark, sf001, lines):
+def test_median_close_within_rank_bound(spark, tables, lines):
     closes = defaultdict(list)
     for row in ref.clean_rows(lines):
         closes[row[0]].append(row[3])
-    got = {r.stock: (r.n_rows, r.median_close) for r in q.quote_median_close_approx(spark, sf001).collect()}
+    got = {r.stock: (r.n_rows, r.median_close) for r in q.quote_median_close_approx(spark, tables).collect()}
     assert set(got) == set(closes)
     for stock, values in closes.items():
         values.sort()
@@ -67,10 +72,10 @@ def _bars(fixed):
     return bars
 
 
-def test_daily_bars_latest_and_average(spark, sf001, fixed):
+def test_daily_bars_latest_and_average(spark, tables, fixed):
     bars = _bars(fixed)
     got = {(r.stock, r.day): (r.open, r.high, r.low, r.close, r.n_quotes)
-           for r in q.quote_daily_bars(spark, sf001).collect()}
+           for r in q.quote_daily_bars(spark, tables).collect()}
     assert got == bars
     latest = {}
     for r in sorted(fixed, key=lambda r: (r["file_name"], r["line_no"])):
@@ -78,7 +83,7 @@ def test_daily_bars_latest_and_average(spark, sf001, fixed):
         if row[0] != "" and row[1] is not None:
             if row[0] not in latest or row[1] >= latest[row[0]][1]:
                 latest[row[0]] = row
-    assert {r.stock: tuple(r) for r in q.quote_latest_per_stock(spark, sf001).collect()} == latest
+    assert {r.stock: tuple(r) for r in q.quote_latest_per_stock(spark, tables).collect()} == latest
     per_stock = defaultdict(list)
     for (stock, day), bar in sorted(bars.items()):
         per_stock[stock].append((day, bar[3]))
@@ -87,12 +92,12 @@ def test_daily_bars_latest_and_average(spark, sf001, fixed):
         for i, (day, close) in enumerate(items):
             window = [c for _, c in items[max(0, i - 4):i + 1] if c is not None]
             want[(stock, day)] = (close, sum(window) / len(window) if window else None)
-    got = {(r.stock, r.day): (r.close, r.ma5) for r in q.quote_moving_average(spark, sf001).collect()}
+    got = {(r.stock, r.day): (r.close, r.ma5) for r in q.quote_moving_average(spark, tables).collect()}
     assert got.keys() == want.keys()
     for k, (c, m) in want.items():
         assert got[k][0] == c and (m is None) == (got[k][1] is None)
         assert m is None or abs(got[k][1] - m) < 1e-6
 
 
-def test_duplicate_lines(spark, sf001):
-    assert_same_rows(q.quote_duplicate_lines(spark, sf001), sf001, q.QUOTE_DUPLICATE_LINES_SQL)
+def test_duplicate_lines(spark, tables):
+    assert_same_rows(q.quote_duplicate_lines(spark, tables), tables, q.QUOTE_DUPLICATE_LINES_SQL)
