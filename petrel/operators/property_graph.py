@@ -187,6 +187,10 @@ class GraphStore:
     row appended to the version log, and readers pick the newest logged
     version, so a load that stops half-way is never visible, and a rerun
     simply writes a further version.
+
+    One loader writes to a store at a time.  Every version is a complete
+    copy of the graph, so old version folders can be removed once no reader
+    uses them.
     """
 
     def __init__(self, spark: SparkSession, root: str):
