@@ -207,3 +207,50 @@ def test_pagerank_sums_to_one_with_dangling(spark):
     edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a"), ("a", "d")], "src string, dst string")
     got = {r.id: r.rank for r in pagerank(verts, edges).collect()}
     assert abs(sum(got.values()) - 1) < 1e-9 and got["d"] > 0
+
+
+def test_batch_changes(spark, sf0001, docs):
+    want = {}
+    prev_nodes, prev_edges = set(), {}
+    for b in sorted({d[1] for d in docs}):
+        nodes, edges = ref.graph([d for d in docs if d[1] <= b])
+        for n in nodes - prev_nodes:
+            key = (b, "node", n[0])
+            want[key] = (want.get(key, (0, 0))[0] + 1, 0)
+        for k, props in edges.items():
+            if k not in prev_edges:
+                key = (b, "edge", k[1])
+                n_new, n_changed = want.get(key, (0, 0))
+                want[key] = (n_new + 1, n_changed)
+            elif prev_edges[k] != props:
+                key = (b, "edge", k[1])
+                n_new, n_changed = want.get(key, (0, 0))
+                want[key] = (n_new, n_changed + 1)
+        prev_nodes, prev_edges = nodes, edges
+    got = {(r.batch, r.kind, r.label): (r.n_new, r.n_changed)
+           for r in gr.graph_batch_changes(spark, sf0001).collect()}
+    assert got == want
+
+
+def test_lookup_and_resolve(spark, sf0001, docs, expected):
+    nodes, _ = expected
+    ents = ref.entries(docs)
+    ids = {ref._text(a) for _, _, _, e in ents for a in ref._kids(e, "accession")}
+    want = {(i, _props(n)["name"]) for i in ids for n in nodes if n[0] == "Protein" and _props(n)["id"] == i}
+    assert {tuple(r) for r in pg.protein_lookup(spark, sf0001).collect()} == want
+    requests = set()
+    for _, _, _, e in ents:
+        for r in ref._kids(e, "reference"):
+            c = ref._first(r, "citation")
+            title = ref._text(ref._first(c, "title"))
+            for p in ref._kids(ref._first(c, "authorList"), "person"):
+                if title is not None and p.get("name") is not None:
+                    requests.add((title, p.get("name")))
+    refs = [n for n in nodes if n[0] == "Reference"]
+    authors = {_props(n)["name"] for n in nodes if n[0] == "Author"}
+    want = {(_props(r)["name"], _props(r)["citation_year"], a) for (t, a) in requests for r in refs
+            if _props(r)["name"] == t and a in authors}
+    assert {tuple(r) for r in pg.graph_edge_resolve(spark, sf0001).collect()} == want
+    entries = sorted((d, p, [ref._text(a) for a in ref._kids(e, "accession")], ref._text(ref._first(e, "name")))
+                     for d, _, p, e in ents)
+    assert sorted(tuple(r) for r in pg.protein_entries(spark, sf0001).collect()) == [tuple(x) for x in entries]

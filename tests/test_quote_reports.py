@@ -101,3 +101,9 @@ def test_daily_bars_latest_and_average(spark, tables, fixed):
 
 def test_duplicate_lines(spark, tables):
     assert_same_rows(q.quote_duplicate_lines(spark, tables), tables, q.QUOTE_DUPLICATE_LINES_SQL)
+
+
+def test_upsert_is_idempotent(spark, tables):
+    once = q.upsert_quotes(None, q.clean_quotes(spark, tables))
+    twice = q.upsert_quotes(once, q.clean_quotes(spark, tables))
+    assert sorted(map(tuple, once.collect()), key=repr) == sorted(map(tuple, twice.collect()), key=repr)
