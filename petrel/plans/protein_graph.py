@@ -216,14 +216,14 @@ def load_in_batches(spark: SparkSession, docs: DataFrame, schemas: DataFrame, st
     return result
 
 
-def _tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+def protein_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, tables_dir, "protein_docs"), read_table(spark, tables_dir, "xml_schemas")
 
 
 def build_graph(spark: SparkSession, tables_dir: str, store_root: str | None = None,
                 legacy: bool = False) -> Graph:
     """Load every document of ``protein_docs`` at once into a new store."""
-    docs, schemas = _tables(spark, tables_dir)
+    docs, schemas = protein_tables(spark, tables_dir)
     store = GraphStore(spark, store_root or scratch_path(spark, "protein-graph"))
     return load_documents(spark, docs, schemas, store, legacy=legacy, note="all").graph
 
@@ -240,7 +240,7 @@ def protein_graph_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def protein_graph_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final node table after loading the batches one by one into a stored graph."""
-    docs, schemas = _tables(spark, tables_dir)
+    docs, schemas = protein_tables(spark, tables_dir)
     store = GraphStore(spark, scratch_path(spark, "protein-graph-incremental"))
     return load_in_batches(spark, docs, schemas, store).graph.node_view()
 
@@ -251,7 +251,7 @@ def protein_graph_legacy_load(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def _graph_of_batches(spark: SparkSession, tables_dir: str, batches: list[int]) -> Graph:
-    docs, schemas = _tables(spark, tables_dir)
+    docs, schemas = protein_tables(spark, tables_dir)
     store = GraphStore(spark, scratch_path(spark, "protein-graph-part"))
     subset = docs.where(F.col("batch").isin(batches))
     return load_documents(spark, subset, schemas, store, note=str(batches)).graph
@@ -259,7 +259,7 @@ def _graph_of_batches(spark: SparkSession, tables_dir: str, batches: list[int])
 
 def graph_node_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nodes of batches 3-4 inserted into the node table stored from batches 1-2."""
-    docs, schemas = _tables(spark, tables_dir)
+    docs, schemas = protein_tables(spark, tables_dir)
     stored = _graph_of_batches(spark, tables_dir, [1, 2])
     parsed = parse_protein_docs(spark, docs.where(F.col("batch").isin(3, 4)), schemas)
     node_occ, _ = graph_occurrences(parsed)
@@ -269,7 +269,7 @@ def graph_node_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def graph_edge_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Edges of batches 3-4 upserted into the edge table stored from batches 1-2."""
-    docs, schemas = _tables(spark, tables_dir)
+    docs, schemas = protein_tables(spark, tables_dir)
     stored = _graph_of_batches(spark, tables_dir, [1, 2])
     parsed = parse_protein_docs(spark, docs.where(F.col("batch").isin(3, 4)), schemas)
     _, edge_occ = graph_occurrences(parsed)
@@ -301,7 +301,7 @@ def protein_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def detach_delete_proteins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Edges left after deleting every Protein node and its edges; stored as a new version."""
-    docs, schemas = _tables(spark, tables_dir)
+    docs, schemas = protein_tables(spark, tables_dir)
     store = GraphStore(spark, scratch_path(spark, "protein-graph-delete"))
     graph = load_documents(spark, docs, schemas, store).graph
     store.commit(detach_delete(graph, "Protein"), note="detach delete Protein")

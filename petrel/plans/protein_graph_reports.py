@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from petrel.operators.graph_algorithms import min_label_components
 from petrel.operators.property_graph import Graph, GraphStore
-from petrel.plans.protein_graph import _tables, build_graph, load_documents
+from petrel.plans.protein_graph import build_graph, load_documents, protein_tables
 from petrel.workspace import scratch_path
 
 
@@ -308,7 +308,7 @@ def batch_changes(before: Graph | None, after: Graph, batch: int) -> DataFrame:
 
 def graph_batch_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each load batch added to or changed in the stored graph."""
-    docs, schemas = _tables(spark, tables_dir)
+    docs, schemas = protein_tables(spark, tables_dir)
     store = GraphStore(spark, scratch_path(spark, "protein-graph-batches"))
     from petrel.plans.protein_graph import batches_of
 
