@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from petrel.workspace import shared_dir
+from petrel.workspace import shared_dir, staged
 
 
 def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -20,34 +20,52 @@ def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFram
     return both.where(F.col("src") != F.col("dst")).distinct()
 
 
-def min_label_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Connected components: each vertex gets the smallest seed label of its component.
+def _toward_smallest(edges: DataFrame, upward: bool) -> DataFrame:
+    """Link neighbours of each vertex to the smallest vertex around it.
+
+    ``upward`` moves the larger neighbours of every vertex, otherwise the vertex
+    itself and its smaller ones.  Groups stay connected either way.
+    """
+    around = undirected(edges) if upward else edges.select(F.greatest("src", "dst").alias("src"),
+                                                           F.least("src", "dst").alias("dst"))
+    least = around.groupBy("src").agg(F.min("dst").alias("least"))
+    joined = around.join(least, "src")
+    if upward:
+        moved = joined.where("dst > src").select(F.col("dst").alias("src"), F.least("src", "least").alias("dst"))
+    else:
+        moved = joined.select("dst", "least").union(least).toDF("src", "dst")
+    return moved.where("src != dst").distinct()
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``id`` and ``component``, the smallest id connected to it, of every vertex with an edge to another.
+
+    Rounds alternate between linking larger and smaller neighbours to the
+    smallest one around, which halves long paths again and again, until every
+    vertex hangs on its component's smallest.  Each round is written to the
+    shared folder, so a lost executor costs no more than a round.
+    """
+    now = staged(edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).where("src != dst").distinct(), "edges")
+    mark = None
+    while True:
+        now = staged(_toward_smallest(staged(_toward_smallest(now, True), "edges"), False), "edges")
+        after = now.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+        if after == mark:
+            return now.select(F.col("src").alias("id"), F.col("dst").alias("component")).union(
+                now.select("dst", "dst").distinct())
+        mark = after
+
+
+def min_label_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each vertex with the smallest seed label of its connected component.
 
     ``vertices(id, label)`` gives every vertex and its seed label (NULL for
     vertices that seed nothing); ``edges(src, dst)`` are taken as undirected.
-    Each round, only vertices whose label dropped in the previous round send
-    it to their neighbours, which keep the smallest label they hear of.
-    Rounds grow with the component diameter, not with the data size.
     """
-    spark = vertices.sparkSession
-    shared_dir(spark)
-    adj = undirected(edges).checkpoint()
-    labels = vertices.select("id", "label").checkpoint()
-    frontier = labels.where(F.col("label").isNotNull())
-    for _ in range(max_rounds):
-        offers = (adj.join(frontier, adj["src"] == frontier["id"])
-                  .groupBy(adj["dst"].alias("id")).agg(F.min("label").alias("offer")))
-        updated = (labels.join(offers, "id", "left")
-                   .select("id", "label", "offer",
-                           F.least("label", "offer").alias("new_label")))
-        updated = updated.checkpoint()
-        frontier = (updated.where(F.col("new_label").isNotNull()
-                                  & (F.col("label").isNull() | (F.col("new_label") < F.col("label"))))
-                    .select("id", F.col("new_label").alias("label")))
-        labels = updated.select("id", F.col("new_label").alias("label"))
-        if frontier.isEmpty():
-            break
-    return labels
+    groups = connected_components(edges)
+    placed = vertices.join(groups, "id", "left").select("id", "label", F.coalesce("component", "id").alias("component"))
+    least = placed.groupBy("component").agg(F.min("label").alias("label"))
+    return placed.select("id", "component").join(least, "component").select("id", "label")
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,

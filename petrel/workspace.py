@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _configured_dir(spark: SparkSession) -> str | None:
@@ -44,3 +44,14 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared folder for one run."""
     return f"{shared_dir(spark)}/petrel/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def staged(table: DataFrame, name: str) -> DataFrame:
+    """The table, written once under the shared folder and read back.
+
+    What follows starts from the files, so a lost executor costs no more than
+    its own tasks, and nothing before is computed twice.
+    """
+    path = scratch_path(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
