@@ -7,9 +7,10 @@ Texts that agree on all samples of a band are compared, and groups are what
 links of at least the wanted similarity connect.
 
 Equal word sequences are one text from the start.  Texts that meet in a band are
-not compared pair by pair but with the text that meets most others, then those
-unlike it among themselves in the same way, until all are settled; so a band
-shared by a large part of all texts stays a linear number of comparisons.
+not compared pair by pair but with the text that meets most others.  Those unlike
+it are then compared with texts that share one of their rarest shingles, as every
+similar text must: with one, four, sixteen and more of them, until all are
+settled.  So even a large group of copies costs about a comparison for each copy.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from petrel.llm.text_arrays import WORD_BYTES, blocks, byte_classes, chained, mixed, runs, span_hashes
@@ -32,6 +33,7 @@ SHINGLE_WORDS = 5
 BANDS = 20
 BAND_SAMPLES = 5
 WEIGHT_BITS = 15
+RARITY_POWER = 0.1  # damps the rarity, so that a text copied into a third of the corpus stays close to its copies
 _SAMPLES = BANDS * BAND_SAMPLES
 _WORDS = byte_classes(WORD_BYTES)
 
@@ -56,7 +58,7 @@ def shingles(words: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def shingle_weights(texts: DataFrame) -> np.ndarray:
-    """Inverse document frequency of hashed shingles, counted over all texts of a one-column table."""
+    """Damped inverse document frequency of hashed shingles, counted over all texts of a one-column table."""
     size = 1 << WEIGHT_BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,7 +74,7 @@ def shingle_weights(texts: DataFrame) -> np.ndarray:
     found = np.zeros(size + 1)
     for bucket, n in texts.mapInArrow(count, "bucket bigint, texts bigint").groupBy("bucket").agg(F.sum("texts")).collect():
         found[bucket] = n
-    return np.log1p((1 + found[-1]) / (1 + found[:-1]))
+    return np.log1p((1 + found[-1]) / (1 + found[:-1])) ** RARITY_POWER
 
 
 def _weigh(grams: np.ndarray, counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -149,6 +151,28 @@ def fingerprint(text: Column, weights: np.ndarray) -> Column:
     return find(text)
 
 
+def rarest_shingles(text: Column, weights: np.ndarray, threshold: float) -> Column:
+    """As many of a text's rarest shingles as any text of at least that similarity must share one of.
+
+    All shared shingles weigh at least ``threshold`` times the text, so the first of
+    them, by rarity, comes before what is left weighs less.
+    """
+    @F.arrow_udf("array<bigint>")
+    def pick(texts: pa.Array) -> pa.Array:
+        out = []
+        for words, rows in word_hashes(texts):
+            grams, counts, starts = shingles(words, rows)
+            rarity = weights[(grams >> np.uint64(64 - WEIGHT_BITS)).astype(np.int64)]
+            weight = (1 + np.log(counts)) * rarity
+            for a, b in zip(starts[:-1], starts[1:]):
+                order = np.lexsort((grams[a:b], -rarity[a:b])) + a
+                after = np.cumsum(weight[order][::-1])[::-1]
+                out.append(grams[order[after >= (threshold - 1e-9) * weight[a:b].sum()]].view(np.int64))
+        return pa.array(out, pa.list_(pa.int64()))
+
+    return pick(text)
+
+
 def similarity(left: Column, right: Column, weights: np.ndarray) -> Column:
     """Weighted Jaccard similarity of two texts' shingles; 0 if a text has no words."""
     def weighed(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -181,10 +205,14 @@ def _links(found: DataFrame, texts: DataFrame, weights: np.ndarray, threshold: f
     wanted = partners.join(found.select("content", "key"), "content")
     texts = staged(texts.join(wanted, texts["key"].eqNullSafe(wanted["key"])).select("content", "text")
                    .dropDuplicates(["content"]), "compared-texts")
-    links = []
+    links, count = [], 1
     while True:
-        leaders = open_members.groupBy("band").agg(F.max_by("content", F.struct("partners", "content")).alias("leader"))
-        pairs = staged(open_members.join(leaders, "band").where("content != leader"), "pairs")
+        place = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("partners"), "content"))
+        leaders = open_members.withColumn("place", place).where(F.col("place") <= count).select(
+            "band", F.col("content").alias("leader"), F.col("partners").alias("leads"))
+        # A leader meets those before it, everyone else all leaders.
+        before = F.struct(-F.col("leads"), "leader") < F.struct(-F.col("partners"), "content")
+        pairs = staged(open_members.join(leaders, "band").where(before), "pairs")
         if pairs.isEmpty():
             break
         alike = staged(pairs.select("content", "leader").distinct().join(texts, "content")
@@ -192,11 +220,26 @@ def _links(found: DataFrame, texts: DataFrame, weights: np.ndarray, threshold: f
                        .where(similarity(F.col("text"), F.col("other"), weights) >= threshold)
                        .select("content", "leader"), "links")
         links.append(alike)
-        open_members = pairs.join(alike, ["content", "leader"], "left_anti").select("band", "content", "partners")
+        settled = pairs.join(alike, ["content", "leader"]).select("band", "content").union(pairs.select("band", "leader"))
+        open_members = pairs.select("band", "content", "partners").distinct().join(
+            settled.distinct(), ["band", "content"], "left_anti")
+        if count == 1:
+            open_members = _members_by_shingle(texts, partners, open_members, weights, threshold)
+        count *= 4
     empty = found.select("content", F.col("content").alias("leader")).limit(0)
     return reduce(DataFrame.unionByName, links, empty)
 
 
+def _members_by_shingle(texts: DataFrame, partners: DataFrame, unlike: DataFrame, weights: np.ndarray,
+                        threshold: float) -> DataFrame:
+    """Texts by the rare shingles they share with one that was unlike its band's first."""
+    members = staged(texts.select("content", F.explode(rarest_shingles(F.col("text"), weights, threshold)).alias("band"))
+                     .join(partners, "content")
+                     .join(unlike.select("content", F.lit(1).alias("unlike")).distinct(), "content", "left"), "rare-shingles")
+    shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.max("unlike").alias("any")).where("n > 1 AND any = 1")
+    return members.join(shared.select("band"), "band").select("band", "content", "partners")
+
+
 def group_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", threshold: float = 0.8) -> DataFrame:
     """The group of every document: ``key``, ``content``, ``first_key``, ``first_content`` and ``group_texts``.
 
