@@ -29,12 +29,12 @@ def lenient_cast(text: Column, type_name: str) -> Column:
     """Cast text to ``type_name``; malformed input becomes NULL instead of failing.
 
     Numbers must be plain decimals after trimming spaces; integer types drop
-    a fraction (``'12.7'`` gives 12) as a non-strict cast would.
+    a fraction (``'12.7'`` gives 12 and ``'.5'`` gives 0) as a non-strict cast would.
     """
     t = type_name.strip().lower()
     trimmed = F.trim(text)
     if t in INTEGER_TYPES:
-        whole = F.regexp_replace(trimmed, r"[.][0-9]*$", "")
+        whole = F.regexp_replace(F.regexp_replace(trimmed, r"[.][0-9]*$", ""), r"^([+-]?)$", "$10")
         return F.when(is_decimal_number(trimmed), whole.try_cast(t))
     if t in FRACTIONAL_TYPES or t.startswith("decimal"):
         return F.when(is_decimal_number(trimmed), trimmed.try_cast(t))

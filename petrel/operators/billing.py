@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from petrel.functions.billing import STANDARD_TARIFF, Tariff, sms_amount, sms_rate
-from petrel.operators.joins import join_lookup
 
 EVENT_COLUMNS = ["id_source", "id_destination", "region", "date", "hour",
                  "calls", "seconds", "sms", "file_name"]
@@ -35,7 +34,7 @@ def free_ids(free_list: DataFrame, column: str = "id") -> DataFrame:
 
 def flag_free(events: DataFrame, free_list: DataFrame) -> DataFrame:
     """Add ``is_free``: the destination equals a free id exactly."""
-    flagged = join_lookup(events, free_ids(free_list).withColumn("_hit", F.lit(True)),
+    flagged = events.join(free_ids(free_list).withColumn("_hit", F.lit(True)),
                           F.col("id_destination") == F.col("_free_id"), "left")
     return (flagged.withColumn("is_free", F.coalesce(F.col("_hit"), F.lit(False)))
             .drop("_free_id", "_hit"))

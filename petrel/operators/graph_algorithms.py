@@ -69,7 +69,7 @@ def min_label_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
-             tolerance: float = 1e-12, max_rounds: int = 500) -> DataFrame:
+             tolerance: float = 1e-12) -> DataFrame:
     """PageRank fixed point with dangling mass spread over all vertices.
 
     ``vertices(id)`` lists every vertex, ``edges(src, dst)`` distinct
@@ -79,7 +79,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
     target; adaptive execution splits a source with a huge out-degree
     across tasks.  Ranks are checkpointed every round, and one small
     aggregate gives both the round's L1 change and the next dangling mass.
-    Rounds stop when the change is below ``tolerance``.
+    Rounds go on until the change is below ``tolerance``, or too small to fall further.
     """
     spark = vertices.sparkSession
     shared_dir(spark)
@@ -94,7 +94,8 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
                      F.lit(1.0 / n).alias("rank")).checkpoint())
     dangling_mass = ranks.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
     base = (1.0 - damping) / n
-    for _ in range(max_rounds):
+    last = float("inf")
+    while True:
         contrib = (links.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
                    .groupBy(F.col("dst").alias("id"))
                    .agg(F.sum(F.col("rank") * F.col("w")).alias("c")))
@@ -107,6 +108,7 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
             F.sum(F.abs(F.col("rank") - F.col("old"))),
             F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0))).first()
         ranks = new.drop("old")
-        if change < tolerance:
+        if change < tolerance or last <= change < 1e-9:
             break
+        last = change
     return ranks.select("id", "rank")

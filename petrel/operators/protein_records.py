@@ -208,7 +208,7 @@ def _edge(src, rel_type: str, dst, pos: Column, props: dict[str, Column] | None
     return F.struct(src[0].alias("src_id"), src[1].alias("src_label"), src[2].alias("src_props"),
                     F.lit(rel_type).alias("rel_type"), dst[0].alias("dst_id"),
                     dst[1].alias("dst_label"), dst[2].alias("dst_props"), pmap.alias("props"),
-                    pos.cast("int").alias("pos"), F.coalesce(ok, F.lit(False)).alias("ok"))
+                    pos.cast("bigint").alias("pos"), F.coalesce(ok, F.lit(False)).alias("ok"))
 
 
 def _organism_node(o: Column):
@@ -258,14 +258,19 @@ def entry_edges(e: Column, protein, legacy: bool = False) -> Column:
     # persons), so inner NULLs are dropped first.
     authors = F.flatten(F.array_compact(F.transform(e["reference"], lambda r, i: F.transform(
         persons(r), lambda p, j: _edge(_reference_node(r), "HAS_AUTHOR",
-                                       _node("Author", {"name": p["_name"]}), i * 100000 + j)))))
+                                       _node("Author", {"name": p["_name"]}), _inner_position(i, j))))))
     scoped = F.flatten(F.array_compact(F.transform(e["reference"], lambda r, i: F.transform(
         scopes(r), lambda s, j: _edge(_reference_node(r), "HAS_SCOPE",
-                                      _node("Scope", {"name": s}), i * 100000 + j)))))
+                                      _node("Scope", {"name": s}), _inner_position(i, j))))))
     parts = [genes, features, names, organisms, taxa, references, authors, scoped]
     return F.concat(*[F.coalesce(p, F.array().cast(edge_array_type())) for p in parts])
 
 
+def _inner_position(outer: Column, inner: Column) -> Column:
+    """One number that orders elements by their parent's place, then by their own."""
+    return F.shiftleft(outer.cast("bigint"), 32) + inner
+
+
 def _feature_type() -> str:
     return ("struct<_type:string,_description:string,"
             "location:struct<position:struct<_position:string>>>")
@@ -274,7 +279,14 @@ def _feature_type() -> str:
 def edge_array_type() -> str:
     return ("array<struct<src_id:string,src_label:string,src_props:map<string,string>,"
             "rel_type:string,dst_id:string,dst_label:string,dst_props:map<string,string>,"
-            "props:map<string,string>,pos:int,ok:boolean>>")
+            "props:map<string,string>,pos:bigint,ok:boolean>>")
+
+
+def protein_nodes(entries: DataFrame) -> DataFrame:
+    """Node occurrences of the proteins themselves."""
+    protein = _node("Protein", {"id": protein_id(), "name": F.col("e.name")})
+    return entries.where(protein[3]).select(protein[0].alias("node_id"), protein[1].alias("label"),
+                                            protein[2].alias("props"))
 
 
 def graph_elements(entries: DataFrame, legacy: bool = False) -> tuple[DataFrame, DataFrame]:

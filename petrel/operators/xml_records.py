@@ -28,13 +28,12 @@ def stage_xsd(spark: SparkSession, schemas: DataFrame, name: str) -> str:
     The file lives under the session's shared folder, so every executor
     opens the same XSD.
     """
-    path = scratch_path(spark, f"xsd-{name}")
-    (schemas.where(F.col("name") == name).select(F.col("xsd").alias("value"))
-     .coalesce(1).write.text(path))
-    files = spark.read.text(path).inputFiles()
-    if not files:
+    found = schemas.where(F.col("name") == name).select(F.col("xsd").alias("value"))
+    if found.isEmpty():
         raise ValueError(f"no XML schema named {name!r}")
-    return files[0]
+    path = scratch_path(spark, f"xsd-{name}")
+    found.coalesce(1).write.text(path)
+    return spark.read.text(path).inputFiles()[0]
 
 
 def parse_documents(docs: DataFrame, schema: str, xsd_path: str | None,

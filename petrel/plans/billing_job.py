@@ -1,7 +1,7 @@
 """The whole SMS billing job, from delivered gzip CSV files to its three results.
 
-It rates the events, reports the total billed, writes the 100 highest
-bills as gzip Parquet and produces the hourly call table.  Per-sender
+It rates the events and writes the total billed, the 100 highest bills (as
+gzip Parquet) and the hourly call table.  Per-sender
 totals are computed once and checkpointed; the total and the top list are
 both derived from them, so the events are rated in a single pass.  The
 hourly table is read from the valid events before any join, so repeated
@@ -31,6 +31,7 @@ class BillingResult:
 
 def job_billing(spark: SparkSession, events_path: str, free_path: str, top_target: str,
                 tariff: Tariff = STANDARD_TARIFF, k: int = 100) -> BillingResult:
+    """Write the top payers to ``top_target``, the other results beside it, and return all as read back."""
     events = read_event_files(spark, events_path, with_file_name=False)
     free = read_free_list(spark, free_path)
     shared_dir(spark)
@@ -42,4 +43,8 @@ def job_billing(spark: SparkSession, events_path: str, free_path: str, top_targe
     written = write_top_payers(top, top_target)
     hourly = (valid_events(events).groupBy("hour").agg(F.sum("calls").cast("bigint").alias("total_calls"))
               .orderBy(F.col("hour").asc_nulls_first()))
-    return BillingResult(total, written, hourly)
+    beside = top_target.rstrip("/")
+    total.write.mode("overwrite").parquet(f"{beside}_total")
+    hourly.coalesce(1).write.mode("overwrite").parquet(f"{beside}_calls_per_hour")
+    return BillingResult(spark.read.parquet(f"{beside}_total"), written,
+                         spark.read.parquet(f"{beside}_calls_per_hour").orderBy(F.col("hour").asc_nulls_first()))

@@ -23,7 +23,6 @@ from petrel.operators.billing import (
     total_billed,
     valid_events,
 )
-from petrel.operators.joins import join_lookup
 from petrel.sources.sinks import write_gzip_parquet
 from petrel.sources.tables import read_table
 from petrel.workspace import scratch_path
@@ -198,7 +197,7 @@ def free_sms_by_destination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SMS volume sent to each free destination, which is not billed."""
     events = valid_events(read_table(spark, tables_dir, "telecom_events"))
     free = free_ids(read_table(spark, tables_dir, "free_destinations"))
-    hits = join_lookup(events, free, F.col("id_destination") == F.col("_free_id"), "inner")
+    hits = events.join(free, F.col("id_destination") == F.col("_free_id"), "inner")
     return (hits.groupBy("id_destination")
             .agg(F.sum("sms").cast("bigint").alias("total_sms"),
                  F.count(F.lit(1)).alias("n_events"),

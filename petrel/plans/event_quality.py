@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from petrel.functions.calendar import file_day, is_calendar_day, yyyymmdd_to_date
 from petrel.operators.billing import EVENT_COLUMNS
 from petrel.sources.tables import read_table
+from petrel.workspace import scratch_path
 
 
 def dedup_rows(df: DataFrame) -> DataFrame:
@@ -58,9 +59,14 @@ def write_quarantine(events: DataFrame, clean_target: str, quarantine_target: st
 
 
 def event_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Telecom rows breaking at least one field rule, each with every broken rule."""
-    _, bad = split_quarantine(read_table(spark, tables_dir, "telecom_events").select(*EVENT_COLUMNS))
-    return bad
+    """Telecom rows breaking at least one field rule, each with every broken rule.
+
+    Clean and quarantined rows are written apart; the result is read back.
+    """
+    target = scratch_path(spark, "event-quarantine")
+    write_quarantine(read_table(spark, tables_dir, "telecom_events").select(*EVENT_COLUMNS),
+                     f"{target}/clean", f"{target}/quarantined")
+    return spark.read.parquet(f"{target}/quarantined")
 
 
 def late_event_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

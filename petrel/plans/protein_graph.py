@@ -45,7 +45,7 @@ def parse_protein_docs(spark: SparkSession, docs: DataFrame, schemas: DataFrame,
     a lost executor does not force a re-parse.
     """
     xsd_path = stage_xsd(spark, schemas, schema_name)
-    parsed = parse_documents(spread_documents(docs.select(*DOC_COLUMNS)), pr.DOCUMENT_SCHEMA,
+    parsed = parse_documents(docs.select(*DOC_COLUMNS).repartition("doc_id"), pr.DOCUMENT_SCHEMA,
                              xsd_path)
     parsed = parsed.select("doc_id", "file_name", "batch", "valid", "doc",
                            F.when(~F.col("valid"), F.col("xml")).alias("xml"))
@@ -55,24 +55,6 @@ def parse_protein_docs(spark: SparkSession, docs: DataFrame, schemas: DataFrame,
     return parsed
 
 
-def spread_documents(docs: DataFrame) -> DataFrame:
-    """Spread documents over the cluster when they arrive in fewer partitions than cores.
-
-    Parsing is the costly step and a small table of large documents may sit
-    in a single file; input that is already split finely is left as it is,
-    so large inputs are never reshuffled.
-    """
-    try:
-        parallelism = docs.sparkSession.sparkContext.defaultParallelism
-        partitions = docs.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without direct access to the context: let the planner decide.
-        return docs.repartition("doc_id")
-    if partitions >= parallelism:
-        return docs
-    return docs.repartition(parallelism, "doc_id")
-
-
 def quarantined(parsed: DataFrame, schema_name: str = STRICT_SCHEMA) -> DataFrame:
     """Rejected documents with doc_id, file_name, batch and the reason."""
     return (parsed.where(~F.col("valid"))
@@ -174,24 +156,24 @@ def load_documents(spark: SparkSession, docs: DataFrame, schemas: DataFrame, sto
                    note: str = "") -> LoadResult:
     """Validate, extract and merge documents into ``store``; publish a new version.
 
-    Invalid documents are written to the store's quarantine folder and go
+    Invalid documents are written to the version's quarantine folder and go
     no further.  Stored nodes are never changed; stored edges take the
     properties supplied by the new documents.
     """
     parsed = parse_protein_docs(spark, docs, schemas, schema_name)
     rejects = quarantined(parsed, schema_name)
-    rejects.write.mode("append").parquet(f"{store.root}/_quarantine")
-    node_occ, edge_occ = graph_occurrences(parsed, legacy)
+    _, edge_occ = graph_occurrences(parsed, legacy)
     stored = store.read()
     latest = store.latest()
     version = 1 if latest is None else latest["version"] + 1
     path = store.new_version_path(version)
+    rejects.write.parquet(f"{path}/quarantine")
     # Edges first: every node but a protein is the target of an edge, so the
     # node table is the proteins plus the targets of the written edges, and
     # the entries are exploded only once.
     store.write_edges(merge_edges(None if stored is None else stored.edges, edge_occ), path)
     written = store.read_version_edges(path)
-    proteins = node_occ.where(F.col("label") == "Protein")
+    proteins = pr.protein_nodes(pr.explode_entries(parsed, first_only=legacy))
     targets = written.select(F.col("dst_id").alias("node_id"), F.col("dst_label").alias("label"),
                              F.col("dst_props").alias("props"))
     new_nodes = proteins.unionByName(targets)
@@ -325,14 +307,15 @@ def graph_query_sql(spark: SparkSession, tables_dir: str, sql: str = GRAPH_SUMMA
 def skipped_elements(entries: DataFrame) -> DataFrame:
     """Elements of valid entries left out of the graph because an identity property is missing.
 
-    One row per skipped element: doc_id, entry_pos, label, element_pos and
+    One row per skipped element: doc_id, entry_pos, label, element_pos,
+    inner_pos (the place of an author or scope within its reference, else 0) and
     the missing properties.  Built from the same element expressions as the
     graph, so the two never disagree.
     """
-    def report(df, label, pos, checks):
+    def report(df, label, pos, checks, inner=F.lit(0)):
         missing = F.array_compact(F.array(*[F.when(test, F.lit(name)) for name, test in checks]))
         return (df.select("doc_id", "entry_pos", F.lit(label).alias("label"),
-                          pos.cast("int").alias("element_pos"), missing.alias("missing"))
+                          pos.cast("int").alias("element_pos"), inner.cast("int").alias("inner_pos"), missing.alias("missing"))
                 .where(F.size("missing") > 0))
 
     genes = pr.gene_table(entries)
@@ -354,11 +337,11 @@ def skipped_elements(entries: DataFrame) -> DataFrame:
         report(refs, "Reference", F.col("reference_pos"),
                [("name", F.col("title").isNull()), ("citation_year", F.col("citation_year").isNull())]),
         report(authors.where(F.col("title").isNotNull() & F.col("citation_year").isNotNull()),
-               "Author", F.col("reference_pos") * 100000 + F.col("person_pos"),
-               [("name", F.col("author").isNull())]),
+               "Author", F.col("reference_pos"),
+               [("name", F.col("author").isNull())], F.col("person_pos")),
         report(scopes.where(F.col("title").isNotNull() & F.col("citation_year").isNotNull()),
-               "Scope", F.col("reference_pos") * 100000 + F.col("scope_pos"),
-               [("name", F.col("scope").isNull())]),
+               "Scope", F.col("reference_pos"),
+               [("name", F.col("scope").isNull())], F.col("scope_pos")),
     ]
     out = parts[0]
     for part in parts[1:]:

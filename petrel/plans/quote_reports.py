@@ -50,10 +50,10 @@ def split_csv_line(line: Column, n_fields: int = len(QUOTE_FIELDS)) -> tuple[Col
     ignored.  Fields are parsed by Spark's CSV parser.
     """
     body = F.regexp_replace(line, "\r$", "")
-    unquoted = F.regexp_replace(body, r'"([^"]|"")*"', "q")
+    unquoted = F.regexp_replace(body, r'"[^"]*"', "q")
     count = F.size(F.split(unquoted, ",", -1))
     schema = ", ".join(f"{name} STRING" for name in QUOTE_FIELDS[:n_fields])
-    fields = F.from_csv(body, schema, {"sep": ",", "mode": "PERMISSIVE"})
+    fields = F.from_csv(body, schema, {"sep": ",", "escape": '"', "mode": "PERMISSIVE"})
     return count, fields
 
 

@@ -96,13 +96,13 @@ def scan_delimited(spark: SparkSession, path: str, columns: tuple[ColumnSpec, ..
                    parse_dates: bool = False, positions: bool = False) -> DataFrame:
     """Read delimited files with a declared schema bound by position.
 
-    Fields split on ``sep`` with double-quote quoting; the header line of
+    Fields split on ``sep`` with double-quote quoting, a doubled quote standing for one; the header line of
     each file is skipped when ``header``; blank lines give no row; missing
     and empty fields are NULL; fields past the declared ones are dropped.
     Values are not trimmed.  No schema inference pass is made.
     """
     raw = (spark.read.schema(text_schema(columns))
-           .option("sep", sep).option("header", header).option("encoding", encoding)
+           .option("sep", sep).option("escape", '"').option("header", header).option("encoding", encoding)
            .option("mode", "PERMISSIVE").option("recursiveFileLookup", "true")
            .csv(path))
     if positions:
@@ -114,8 +114,22 @@ def scan_by_format(spark: SparkSession, path: str, fmt: str, columns: tuple[Colu
                    parse_dates: bool = False) -> DataFrame:
     """Read any Spark file format (json, parquet, orc, ...) by the declared columns.
 
-    Keys or fields not declared are ignored; absent ones are NULL.
+    Keys or fields not declared are ignored; absent ones are NULL.  Parquet and
+    ORC files bring their own types: text in them is read as in other formats,
+    and other values are cast to the declared type, or kept if that is text.
     """
-    raw = (spark.read.format(fmt).schema(text_schema(columns))
-           .option("recursiveFileLookup", "true").load(path))
-    return apply_declared_types(raw, columns, parse_dates)
+    reader = spark.read.format(fmt).option("recursiveFileLookup", "true")
+    if fmt.lower() not in ("parquet", "orc"):
+        return apply_declared_types(reader.schema(text_schema(columns)).load(path), columns, parse_dates)
+    raw = reader.load(path)
+    types = {field.name: field.dataType for field in raw.schema.fields}
+
+    def typed(spec: ColumnSpec) -> Column:
+        if spec.name not in types:
+            return F.lit(None).cast(declared_type(spec.type))
+        if isinstance(types[spec.name], StringType):
+            return _typed(F.col(spec.name), spec, parse_dates)
+        target = declared_type(spec.type)
+        return F.col(spec.name) if isinstance(target, StringType) else F.col(spec.name).try_cast(target)
+
+    return raw.select(*[typed(spec).alias(spec.name) for spec in columns])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import codecs
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,22 +48,33 @@ def split_fixed_width(lines: DataFrame, columns: tuple[ColumnSpec, ...],
     return trim_strings(lines.select(*keep, *fields), [c.name for c in columns])
 
 
+def _spark_charset(encoding: str) -> str:
+    """Spark's name of an encoding whose line ends are single bytes."""
+    names = {"utf-8": "UTF-8", "iso8859-1": "ISO-8859-1", "ascii": "US-ASCII"}
+    name = codecs.lookup(encoding).name
+    if name not in names:
+        raise ValueError(f"fixed-width text can't be read as {encoding}; supported are {', '.join(names)}")
+    return names[name]
+
+
 def read_lines(spark: SparkSession, path: str, header: bool = False,
                encoding: str = "utf-8") -> DataFrame:
-    """One row per line in column ``value``.
+    """One row per line in column ``value``, blank lines included.
 
-    Plain UTF-8 without a header uses the text reader; otherwise the lines
-    go through the CSV reader as a single unquoted column, which honours
-    the header flag and the encoding.
+    With ``header`` the first line of each file is left out; finding it takes
+    another pass over the files.
     """
-    if not header and encoding.lower().replace("_", "-") in ("utf-8", "utf8"):
-        return spark.read.option("recursiveFileLookup", "true").text(path)
-    return (spark.read.schema("value STRING")
-            .option("sep", "\u0001").option("quote", "\u0000").option("escape", "\u0000")
-            .option("header", header).option("encoding", encoding)
-            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-            .option("nullValue", "\u0002").option("recursiveFileLookup", "true")
-            .csv(path).fillna("", ["value"]))
+    charset = _spark_charset(encoding)
+    lines = spark.read.option("recursiveFileLookup", "true").text(path)
+    if charset != "UTF-8":
+        lines = lines.withColumn("value", F.decode(F.col("value").cast("binary"), charset))
+    if not header:
+        return lines
+    placed = lines.select("value", F.col("_metadata.file_path").alias("_file"),
+                          F.col("_metadata.file_block_start").alias("_start"),
+                          F.monotonically_increasing_id().alias("_row"))
+    first = placed.groupBy("_file").agg(F.min(F.when(F.col("_start") == 0, F.col("_row"))).alias("_first"))
+    return placed.join(first, "_file").where("_row != _first").select("value")
 
 
 def scan_fixed_width(spark: SparkSession, path: str, columns: tuple[ColumnSpec, ...],

@@ -18,7 +18,10 @@ from petrel.sources.event_files import EVENT_COLUMNS, EVENT_FILE_SCHEMA, file_ba
 from petrel.streaming.changelog import current_rows, publisher
 
 
-def read_event_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1,
+FILES_PER_BATCH = 100  # one gzip file is one task
+
+
+def read_event_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = FILES_PER_BATCH,
                       null_value: str | None = None) -> DataFrame:
     """Event files as a stream, oldest first, with the file name of each row.
 
@@ -39,13 +42,13 @@ BILL_SCHEMA = "id_source STRING, total_amount DOUBLE, total_sms BIGINT, n_events
 def start_billing_stream(spark: SparkSession, source_dir: str, free_list: DataFrame,
                          checkpoint_dir: str, sink_dir: str,
                          tariff: Tariff = STANDARD_TARIFF, null_value: str | None = None,
-                         **trigger) -> StreamingQuery:
+                         files_per_batch: int = FILES_PER_BATCH, **trigger) -> StreamingQuery:
     """Keep per-sender SMS bills current as files arrive.
 
     The running sums live in the stream's state store; after each batch the
     senders whose bill changed are published to ``sink_dir``.
     """
-    rated = rate_events(read_event_stream(spark, source_dir, null_value=null_value), free_list, tariff)
+    rated = rate_events(read_event_stream(spark, source_dir, files_per_batch, null_value), free_list, tariff)
     totals = rated.groupBy("id_source").agg(*billing_totals())
     writer = (totals.writeStream.outputMode("update").foreachBatch(publisher(sink_dir))
               .option("checkpointLocation", checkpoint_dir))
@@ -63,7 +66,7 @@ HOURLY_SCHEMA = "date INT, hour INT, total_calls BIGINT, n_events BIGINT, n_drop
 
 def start_hourly_calls_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str,
                               sink_dir: str, max_days_late: int = 2, null_value: str | None = None,
-                              **trigger) -> StreamingQuery:
+                              files_per_batch: int = FILES_PER_BATCH, **trigger) -> StreamingQuery:
     """Hourly call totals by event hour, dropping rows delivered too late.
 
     A row is kept when it is a valid event with a real calendar day and an
@@ -71,7 +74,7 @@ def start_hourly_calls_stream(spark: SparkSession, source_dir: str, checkpoint_d
     event day (a file name without a day keeps the row).  Dropped rows are
     counted per hour.  The state holds one row per event day and hour.
     """
-    events = read_event_stream(spark, source_dir, null_value=null_value)
+    events = read_event_stream(spark, source_dir, files_per_batch, null_value)
     usable = (F.col("id_source").isNotNull() & F.col("id_destination").isNotNull()
               & is_calendar_day(F.col("date")) & F.col("hour").between(0, 23))
     lateness = F.datediff(file_day(F.col("file_name")), yyyymmdd_to_date(F.col("date")))
@@ -101,26 +104,16 @@ def dropped_late_rows(spark: SparkSession, sink_dir: str) -> DataFrame:
 
 def start_dedup_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str,
                        sink_dir: str, null_value: str | None = None,
-                       within: str | None = None, **trigger) -> StreamingQuery:
+                       files_per_batch: int = FILES_PER_BATCH, **trigger) -> StreamingQuery:
     """Drop rows equal in all nine columns to an earlier row; append the rest as Parquet.
 
-    The file sink commits each batch once through the checkpoint, so a
-    restart neither repeats nor loses rows.  By default the de-duplication
-    is exact and its state holds one key per distinct row ever seen.  With
-    ``within`` (for example ``"2 days"``) a row is only compared with rows
-    of files that arrived less than that long before it (by file
-    modification time), and older keys leave the state, which bounds it.
+    The file name is one of the compared columns and a file arrives whole in
+    one batch, so rows can only repeat within a batch.  No state outlives it,
+    and a batch that is replayed after a restart replaces its own folder.
     """
-    events = read_event_stream(spark, source_dir, null_value=null_value)
-    if within is None:
-        deduped = events.select(*EVENT_COLUMNS).dropDuplicates(EVENT_COLUMNS)
-    else:
-        deduped = (events.withColumn("arrived", F.col("_metadata.file_modification_time"))
-                   .withWatermark("arrived", within)
-                   .dropDuplicatesWithinWatermark(EVENT_COLUMNS)
-                   .select(*EVENT_COLUMNS))
-    writer = (deduped.writeStream.outputMode("append")
-              .format("parquet").option("path", sink_dir)
+    events = read_event_stream(spark, source_dir, files_per_batch, null_value).select(*EVENT_COLUMNS)
+    publish = publisher(sink_dir)
+    writer = (events.writeStream.foreachBatch(lambda batch, number: publish(batch.dropDuplicates(EVENT_COLUMNS), number))
               .option("checkpointLocation", checkpoint_dir))
     if trigger:
         writer = writer.trigger(**trigger)
