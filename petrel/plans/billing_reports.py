@@ -9,7 +9,7 @@ reference answers in the tests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petrel.functions.billing import STANDARD_TARIFF, THREE_BAND_TARIFF, Tariff, md5_id
@@ -283,3 +283,45 @@ def bill_percentiles_approx(spark: SparkSession, tables_dir: str,
     values = totals.agg(F.percentile_approx("total_amount", qs, accuracy).alias("v"))
     return (values.select(F.posexplode("v").alias("i", "value"))
             .select(qs[F.col("i")].alias("q"), F.col("value").cast("double")))
+
+
+def sms_bill_adjustments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credit or charge due to each sender after corrected event files were delivered.
+
+    A file that was delivered again counts with its new rows only.  Both bills
+    come from one pass over all deliveries.
+    """
+    again = read_table(spark, tables_dir, "telecom_redeliveries")
+    replaced = again.select(F.col("file_name").alias("_file")).distinct()
+    first = read_table(spark, tables_dir, "telecom_events").join(replaced, F.col("file_name") == F.col("_file"), "left")
+    columns = ["id_source", "id_destination", "region", "sms"]
+    deliveries = first.select(*columns, F.lit(True).alias("was"), F.col("_file").isNull().alias("now")).unionByName(
+        again.select(*columns, F.lit(False).alias("was"), F.lit(True).alias("now")))
+
+    def bill(flag: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col(flag), F.col("amount"))), F.lit(0.0))
+
+    bills = (rate_events(deliveries, read_table(spark, tables_dir, "free_destinations")).groupBy("id_source")
+             .agg(bill("was").alias("old_amount"), bill("now").alias("new_amount")))
+    return bills.withColumn("adjustment", F.col("new_amount") - F.col("old_amount")).where("adjustment != 0")
+
+
+# Bills over the first deliveries and over the corrected ones, where they differ.
+SMS_BILL_ADJUSTMENTS_SQL = """
+WITH free AS (SELECT DISTINCT id FROM free_destinations WHERE id IS NOT NULL),
+deliveries AS (
+  SELECT id_source, id_destination, region, sms, TRUE AS was,
+         file_name NOT IN (SELECT file_name FROM telecom_redeliveries) AS now FROM telecom_events
+  UNION ALL
+  SELECT id_source, id_destination, region, sms, FALSE, TRUE FROM telecom_redeliveries
+), rated AS (
+  SELECT d.*, CASE WHEN f.id IS NOT NULL THEN 0.0 WHEN region BETWEEN 1 AND 5 THEN 1.5 ELSE 2.0 END * sms AS amount
+  FROM deliveries d LEFT JOIN free f ON d.id_destination = f.id
+  WHERE id_source IS NOT NULL AND id_destination IS NOT NULL
+), bills AS (
+  SELECT id_source, COALESCE(SUM(amount) FILTER (was), 0) AS old_amount, COALESCE(SUM(amount) FILTER (now), 0) AS new_amount
+  FROM rated GROUP BY id_source
+)
+SELECT id_source, CAST(old_amount AS DOUBLE) AS old_amount, CAST(new_amount AS DOUBLE) AS new_amount,
+       CAST(new_amount - old_amount AS DOUBLE) AS adjustment
+FROM bills WHERE old_amount <> new_amount"""
