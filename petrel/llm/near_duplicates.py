@@ -175,13 +175,12 @@ def rarest_shingles(text: Column, weights: np.ndarray, threshold: float) -> Colu
 
 def similarity(left: Column, right: Column, weights: np.ndarray) -> Column:
     """Weighted Jaccard similarity of two texts' shingles; 0 if a text has no words."""
-    def weighed(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
-        out = []
+    def weighed(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for words, rows in word_hashes(texts):
             grams, counts, starts = shingles(words, rows)
             values = _weigh(grams, counts, weights)
-            out += [(grams[a:b], values[a:b]) for a, b in zip(starts[:-1], starts[1:])]
-        return out
+            for a, b in zip(starts[:-1], starts[1:]):
+                yield grams[a:b], values[a:b]
 
     @F.arrow_udf("double")
     def compare(one: pa.Array, other: pa.Array) -> pa.Array:
