@@ -13,7 +13,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +21,7 @@ from petrel.llm.text_arrays import SYMBOL_BYTES, blocks
 
 BUCKETS = 4096
 UNDETERMINED = "und"
-_ROWS = 256  # vectors held at a time
+_ROWS = 64  # vectors held at a time
 _SPACED = np.array([32 if b <= 32 or b in SYMBOL_BYTES or 48 <= b < 58 else b for b in range(256)], np.uint32)
 
 
@@ -31,7 +30,7 @@ def trigram_counts(texts: pa.Array) -> Iterator[np.ndarray]:
 
     Digits and symbols count as spaces, and three spaces in a row are no trigram.
     """
-    for first, end, data, bounds in blocks(pc.utf8_lower(texts), rows=_ROWS):
+    for first, end, data, bounds in blocks(texts, rows=_ROWS):
         n = end - first
         slots = np.full(len(data), n * BUCKETS, np.int64)
         if len(data) > 2:

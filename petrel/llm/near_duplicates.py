@@ -21,7 +21,6 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,7 +39,7 @@ _WORDS = byte_classes(WORD_BYTES)
 
 def word_hashes(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Hashes of all lower-case words, and where each text's begin."""
-    for _, _, data, bounds in blocks(pc.utf8_lower(texts)):
+    for _, _, data, bounds in blocks(texts):
         starts, ends, rows = runs(data, bounds, _WORDS)
         yield span_hashes(data, starts, ends), rows
 

@@ -11,7 +11,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +29,7 @@ def ngram_buckets(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     A token equal to the one before it counts as the same token, "again", in
     every text, so that a model can learn repetition.
     """
-    for _, _, data, bounds in blocks(pc.utf8_lower(texts)):
+    for _, _, data, bounds in blocks(texts):
         starts, ends, rows = runs(data, bounds, _TOKENS)
         tokens = span_hashes(data, starts, ends)
         repeated = np.zeros(len(tokens), bool)

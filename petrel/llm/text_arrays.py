@@ -12,8 +12,9 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 
@@ -31,22 +32,28 @@ WORD_BYTES = bytes(b for b in range(256) if b >= 128 or chr(b).isalnum())
 SYMBOL_BYTES = bytes(b for b in range(33, 127) if b not in WORD_BYTES)
 
 
-def blocks(column: pa.Array, limit: int = BLOCK_BYTES, rows: int = 1 << 16) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """(first row, end row, bytes, row bounds within the bytes) for consecutive rows; null texts are empty.
+def _buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes of a column without nulls, and the bounds of its rows in them."""
+    _, offsets, data = column.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(column) + 1, column.offset * 8)
+    return np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8), bounds
+
 
-    A block has at most ``limit`` bytes, or one row, and at most ``rows`` rows.
+def blocks(column: pa.Array, rows: int = 1 << 16) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """(first row, end row, lower-case bytes, row bounds within them) for consecutive rows; null texts are empty.
+
+    A block has at most ``BLOCK_BYTES`` bytes, or one row, and at most ``rows`` rows.
     """
     column = column.cast(pa.large_string()).fill_null("")
-    n = len(column)
-    if not n:
+    if not len(column):
         return
-    _, offsets, data = column.buffers()
-    bounds = np.frombuffer(offsets, np.int64, n + 1, column.offset * 8)
-    raw = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
+    _, ends = _buffers(column)
     row = 0
-    while row < n:
-        end = min(row + rows, max(row + 1, int(np.searchsorted(bounds, bounds[row] + limit, side="right")) - 1))
-        yield row, end, raw[bounds[row]:bounds[end]], bounds[row:end + 1] - bounds[row]
+    while row < len(column):
+        end = min(row + rows, max(row + 1, int(np.searchsorted(ends, ends[row] + BLOCK_BYTES, side="right")) - 1))
+        part = column.slice(row, end - row)
+        data, bounds = _buffers(pc.utf8_lower(part))
+        yield row, end, data[bounds[0]:bounds[-1]], bounds - bounds[0]
         row = end
 
 
