@@ -173,10 +173,23 @@ def detach_delete(graph: Graph, label: str) -> Graph:
 
 
 def query_graph(spark: SparkSession, graph: Graph, sql: str, args: dict | None = None) -> DataFrame:
-    """Run a caller's Spark SQL over the views ``nodes`` and ``edges``."""
-    graph.nodes.createOrReplaceTempView("nodes")
-    graph.edges.createOrReplaceTempView("edges")
-    return spark.sql(sql, args=args) if args else spark.sql(sql)
+    """Run a caller's Spark SQL over the views ``nodes`` and ``edges``.
+
+    The views exist only while the statement is resolved; views of these names
+    that the session already had are put back.
+    """
+    views = {"nodes": graph.nodes, "edges": graph.edges}
+    before = {name: spark.table(name) for name in views
+              if spark.catalog.tableExists(name) and spark.catalog.getTable(name).isTemporary}
+    try:
+        for name, table in views.items():
+            table.createOrReplaceTempView(name)
+        return spark.sql(sql, args=args) if args else spark.sql(sql)
+    finally:
+        for name in views:
+            spark.catalog.dropTempView(name)
+        for name, table in before.items():
+            table.createOrReplaceTempView(name)
 
 
 class GraphStore:

@@ -50,14 +50,31 @@ def _carry(df: DataFrame, *drop: str) -> list[str]:
 
 
 def explode_entries(parsed: DataFrame, first_only: bool = False) -> DataFrame:
-    """One row per entry element of valid documents: doc_id, batch, entry_pos, e."""
-    rows = (parsed.where(F.col("valid"))
-            .select("doc_id", "batch", F.posexplode("doc.entry").alias("entry_pos", "e")))
+    """One row per entry element of valid documents: doc_id, batch, entry_pos, e.
+
+    Rejected documents have no entries.  The outer form with a later test
+    keeps Spark from parsing each document once more just to filter it.
+    """
+    rows = (parsed.select("doc_id", "batch", F.posexplode_outer("doc.entry").alias("entry_pos", "e"))
+            .where(F.col("entry_pos").isNotNull()))
     if first_only:
         rows = rows.where(F.col("entry_pos") == 0)
     return rows
 
 
+def latest_entries(entries: DataFrame) -> DataFrame:
+    """The last entry of each first accession, by batch, document and place; earlier ones are left out whole.
+
+    The newest place is found from keys alone, combined on each task, so entries
+    are not gathered per accession.  Where documents share a batch and id, the
+    entry's content decides.
+    """
+    placed = entries.withColumn("accession", protein_id()).withColumn(
+        "place", F.struct("batch", "doc_id", "entry_pos", F.xxhash64("e")))
+    newest = placed.groupBy("accession").agg(F.max("place").alias("place"))
+    return placed.join(newest, ["accession", "place"], "left_semi").select(*entries.columns)
+
+
 def protein_id(e: Column | None = None) -> Column:
     """The entry's first accession."""
     e = F.col("e") if e is None else e

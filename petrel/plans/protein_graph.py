@@ -144,6 +144,7 @@ class LoadResult:
     graph: Graph
     rejects: DataFrame
     version: int
+    parsed: DataFrame
 
 
 def graph_occurrences(parsed: DataFrame, legacy: bool = False) -> tuple[DataFrame, DataFrame]:
@@ -153,16 +154,20 @@ def graph_occurrences(parsed: DataFrame, legacy: bool = False) -> tuple[DataFram
 
 def load_documents(spark: SparkSession, docs: DataFrame, schemas: DataFrame, store: GraphStore,
                    schema_name: str = STRICT_SCHEMA, legacy: bool = False,
-                   note: str = "") -> LoadResult:
+                   note: str = "", latest_only: bool = False) -> LoadResult:
     """Validate, extract and merge documents into ``store``; publish a new version.
 
     Invalid documents are written to the version's quarantine folder and go
     no further.  Stored nodes are never changed; stored edges take the
-    properties supplied by the new documents.
+    properties supplied by the new documents.  ``latest_only`` takes just the
+    last of the documents' entries for each first accession.
     """
     parsed = parse_protein_docs(spark, docs, schemas, schema_name)
     rejects = quarantined(parsed, schema_name)
-    _, edge_occ = graph_occurrences(parsed, legacy)
+    entries = pr.explode_entries(parsed, first_only=legacy)
+    if latest_only:
+        entries = pr.latest_entries(entries)
+    _, edge_occ = pr.graph_elements(entries, legacy=legacy)
     stored = store.read()
     latest = store.latest()
     version = 1 if latest is None else latest["version"] + 1
@@ -173,14 +178,14 @@ def load_documents(spark: SparkSession, docs: DataFrame, schemas: DataFrame, sto
     # the entries are exploded only once.
     store.write_edges(merge_edges(None if stored is None else stored.edges, edge_occ), path)
     written = store.read_version_edges(path)
-    proteins = pr.protein_nodes(pr.explode_entries(parsed, first_only=legacy))
+    proteins = pr.protein_nodes(entries)
     targets = written.select(F.col("dst_id").alias("node_id"), F.col("dst_label").alias("label"),
                              F.col("dst_props").alias("props"))
     new_nodes = proteins.unionByName(targets)
     nodes = distinct_nodes(new_nodes) if stored is None else merge_nodes(stored.nodes, new_nodes)[0]
     store.write_nodes(nodes, path)
     store.publish(version, path, note)
-    return LoadResult(store.read(), rejects, version)
+    return LoadResult(store.read(), rejects, version, parsed)
 
 
 def batches_of(docs: DataFrame) -> list[int]:
@@ -202,12 +207,17 @@ def protein_tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Dat
     return read_table(spark, tables_dir, "protein_docs"), read_table(spark, tables_dir, "xml_schemas")
 
 
-def build_graph(spark: SparkSession, tables_dir: str, store_root: str | None = None,
-                legacy: bool = False) -> Graph:
+def load_all(spark: SparkSession, tables_dir: str, store_root: str | None = None,
+             legacy: bool = False, latest_only: bool = False) -> LoadResult:
     """Load every document of ``protein_docs`` at once into a new store."""
     docs, schemas = protein_tables(spark, tables_dir)
     store = GraphStore(spark, store_root or scratch_path(spark, "protein-graph"))
-    return load_documents(spark, docs, schemas, store, legacy=legacy, note="all").graph
+    return load_documents(spark, docs, schemas, store, legacy=legacy, note="all", latest_only=latest_only)
+
+
+def build_graph(spark: SparkSession, tables_dir: str, store_root: str | None = None,
+                legacy: bool = False) -> Graph:
+    return load_all(spark, tables_dir, store_root, legacy).graph
 
 
 def protein_graph_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -220,6 +230,11 @@ def protein_graph_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_graph(spark, tables_dir).edge_view()
 
 
+def protein_graph_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edge table of the graph made from the newest entry of each accession, free of withdrawn names and facts."""
+    return load_all(spark, tables_dir, latest_only=True).graph.edge_view()
+
+
 def protein_graph_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final node table after loading the batches one by one into a stored graph."""
     docs, schemas = protein_tables(spark, tables_dir)
@@ -261,11 +276,11 @@ def graph_edge_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def graph_edge_resolve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """HAS_AUTHOR requests (title, author) resolved against Reference and Author nodes."""
-    graph = build_graph(spark, tables_dir)
-    requests = (pr.author_table(load_entries(spark, tables_dir))
+    loaded = load_all(spark, tables_dir)
+    requests = (pr.author_table(pr.explode_entries(loaded.parsed))
                 .where(F.col("title").isNotNull() & F.col("author").isNotNull())
                 .select("title", "author").distinct())
-    pairs = resolve_endpoints(graph.nodes, requests, "Reference", {"name": "title"},
+    pairs = resolve_endpoints(loaded.graph.nodes, requests, "Reference", {"name": "title"},
                               "Author", {"name": "author"})
     return pairs.select(F.col("src_props")["name"].alias("reference_name"),
                         F.col("src_props")["citation_year"].alias("reference_citation_year"),
@@ -274,10 +289,10 @@ def graph_edge_resolve(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def protein_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Protein names found for every accession text in the valid documents."""
-    graph = build_graph(spark, tables_dir)
-    ids = (load_entries(spark, tables_dir).select(F.explode("e.accession").alias("lookup_id"))
+    loaded = load_all(spark, tables_dir)
+    ids = (pr.explode_entries(loaded.parsed).select(F.explode("e.accession").alias("lookup_id"))
            .where(F.col("lookup_id").isNotNull()).distinct())
-    found = lookup_by_property(graph.nodes, ids, "Protein", "id", "lookup_id")
+    found = lookup_by_property(loaded.graph.nodes, ids, "Protein", "id", "lookup_id")
     return found.select("lookup_id", F.col("props")["name"].alias("name"))
 
 
@@ -351,4 +366,4 @@ def skipped_elements(entries: DataFrame) -> DataFrame:
 
 def graph_skipped_elements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Elements of valid documents that the graph load skips, and which identity they lack."""
-    return skipped_elements(load_entries(spark, tables_dir))
+    return skipped_elements(pr.explode_entries(_parsed_from_tables(spark, tables_dir, reuse=True)))

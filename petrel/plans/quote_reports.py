@@ -151,6 +151,24 @@ def quote_daily_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.count(F.lit(1)).alias("n_quotes")))
 
 
+def quote_feed_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Closes of the delimited and the fixed-width feed side by side, per stock and trading day.
+
+    ``status`` names the feed that alone has the day, or says whether both closes agree.
+    """
+    delimited = quote_upsert(spark, tables_dir).select(
+        "stock", F.col("transaction_date").alias("day"),
+        F.col("close_price").cast("float").alias("delimited_close"), F.lit(True).alias("in_delimited"))
+    fixed = quote_daily_bars(spark, tables_dir).select(
+        "stock", "day", F.col("close").alias("fixed_close"), F.lit(True).alias("in_fixed"))
+    status = (F.when(F.col("in_fixed").isNull(), "only_delimited")
+              .when(F.col("in_delimited").isNull(), "only_fixed")
+              .when(F.col("delimited_close").eqNullSafe(F.col("fixed_close")), "same")
+              .otherwise("different"))
+    return (delimited.join(fixed, ["stock", "day"], "full")
+            .select("stock", "day", "delimited_close", "fixed_close", status.alias("status")))
+
+
 def quote_latest_per_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most recent quote of every stock (ties go to the later line)."""
     q = dated_fixed_quotes(spark, tables_dir)

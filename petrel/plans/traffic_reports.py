@@ -157,24 +157,22 @@ def _active(calls, sms):
 def reciprocal_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of users who contacted each other in both directions.
 
-    Traffic is first reduced to one row per directed pair; the pair table
-    is then joined with itself on the reversed key, which pairs each row
-    with at most one partner.
+    Both directions of a pair meet in one group, keyed by the smaller and the
+    larger id, and are summed apart there.
     """
-    pairs = (load_valid(spark, tables_dir)
-             .groupBy("id_source", "id_destination")
-             .agg(_sum("sms", "sms"), _sum("calls", "calls"),
-                  F.max(_active(F.col("calls"), F.col("sms"))
-                        & (F.col("id_source") != F.col("id_destination"))).alias("active"))
-             .where(F.col("active")))
-    ab = pairs.where(F.col("id_source") < F.col("id_destination")).select(
-        F.col("id_source").alias("user_a"), F.col("id_destination").alias("user_b"),
-        F.col("sms").alias("sms_ab"), F.col("calls").alias("calls_ab"))
-    ba = pairs.where(F.col("id_source") > F.col("id_destination")).select(
-        F.col("id_destination").alias("user_a"), F.col("id_source").alias("user_b"),
-        F.col("sms").alias("sms_ba"), F.col("calls").alias("calls_ba"))
-    return (ab.join(ba, ["user_a", "user_b"], "inner")
-            .select("user_a", "user_b", "sms_ab", "sms_ba", "calls_ab", "calls_ba"))
+    forth = F.col("id_source") < F.col("id_destination")
+    active = _active(F.col("calls"), F.col("sms"))
+
+    def total(col, way, alias):
+        return F.sum(F.when(way, F.col(col))).cast("bigint").alias(alias)
+
+    pairs = (load_valid(spark, tables_dir).where(F.col("id_source") != F.col("id_destination"))
+             .groupBy(F.least("id_source", "id_destination").alias("user_a"),
+                      F.greatest("id_source", "id_destination").alias("user_b"))
+             .agg(total("sms", forth, "sms_ab"), total("sms", ~forth, "sms_ba"),
+                  total("calls", forth, "calls_ab"), total("calls", ~forth, "calls_ba"),
+                  F.max(forth & active).alias("active_ab"), F.max(~forth & active).alias("active_ba")))
+    return pairs.where("active_ab AND active_ba").drop("active_ab", "active_ba")
 
 
 RECIPROCAL_CONTACTS_SQL = VALID_SQL + """
@@ -194,9 +192,9 @@ def pair_activity_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Maximal runs of consecutive active clock hours per directed pair.
 
     Hours are numbered on one clock (days since epoch times 24 plus hour);
-    within a pair, hour number minus row number is constant along a run
-    (gaps and islands).  Each pair's window holds at most one row per clock
-    hour of the observed span.
+    within a pair, hour number minus its place in order is constant along a
+    run (gaps and islands).  Each task reduces a pair to its set of hours, at
+    most one per clock hour of the observed span, before the only shuffle.
     """
     active = (load_valid(spark, tables_dir)
               .where(is_calendar_day(F.col("date")) & F.col("hour").between(0, 23)
@@ -204,9 +202,9 @@ def pair_activity_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
               .select("id_source", "id_destination",
                       (F.unix_date(yyyymmdd_to_date(F.col("date"))).cast("bigint") * 24
                        + F.col("hour")).alias("clock"))
-              .distinct())
-    w = Window.partitionBy("id_source", "id_destination").orderBy("clock")
-    runs = active.withColumn("run", F.col("clock") - F.row_number().over(w))
+              .groupBy("id_source", "id_destination").agg(F.sort_array(F.collect_set("clock")).alias("hours")))
+    runs = (active.select("id_source", "id_destination", F.posexplode("hours").alias("place", "clock"))
+            .withColumn("run", F.col("clock") - F.col("place")))
     streaks = (runs.groupBy("id_source", "id_destination", "run")
                .agg(F.min("clock").alias("start"), F.count(F.lit(1)).cast("int").alias("n_hours")))
     start_day = F.date_from_unix_date(F.floor(F.col("start") / 24).cast("int"))

@@ -25,6 +25,16 @@ def read_xml_documents(spark: SparkSession, path: str, batch: int = 1) -> DataFr
                        F.lit(batch).cast("int").alias("batch"), F.col("value").alias("xml"))
 
 
+def read_numbered_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Documents kept in a folder per batch, with batch and doc_id taken from the numbers in folder and file name.
+
+    Later numbers win when documents disagree, in whatever order the files are listed.
+    """
+    docs = read_xml_documents(spark, path)
+    return docs.select(F.regexp_extract("file_name", "([0-9]+)[^/0-9]*$", 1).cast("bigint").alias("doc_id"), "file_name",
+                       F.regexp_extract("file_name", "([0-9]+)[^/0-9]*/[^/]*$", 1).cast("int").alias("batch"), "xml")
+
+
 def read_xml_records(spark: SparkSession, path: str, row_tag: str, schema) -> DataFrame:
     """One row per ``row_tag`` element of large XML files, parsed with ``schema`` (a StructType)."""
     options = xml_options(None)

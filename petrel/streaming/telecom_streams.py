@@ -7,12 +7,12 @@ started again at any point: every input row is counted exactly once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from petrel.functions.billing import STANDARD_TARIFF, Tariff
-from petrel.functions.calendar import file_day, is_calendar_day, yyyymmdd_to_date
+from petrel.functions.calendar import date_to_yyyymmdd, file_day, is_calendar_day, yyyymmdd_to_date
 from petrel.operators.billing import billing_totals, rate_events
 from petrel.sources.event_files import EVENT_COLUMNS, EVENT_FILE_SCHEMA, file_basename
 from petrel.streaming.changelog import current_rows, publisher
@@ -61,6 +61,18 @@ def current_bills(spark: SparkSession, sink_dir: str) -> DataFrame:
     return current_rows(spark, sink_dir, ["id_source"], BILL_SCHEMA)
 
 
+def _usable() -> Column:
+    """A valid event with a real calendar day and an hour 0-23."""
+    return (F.col("id_source").isNotNull() & F.col("id_destination").isNotNull()
+            & is_calendar_day(F.col("date")) & F.col("hour").between(0, 23))
+
+
+def _too_late(max_days_late: int) -> Column:
+    """The file day is more than ``max_days_late`` days after the event day; never without a file day."""
+    lateness = F.datediff(file_day(F.col("file_name")), yyyymmdd_to_date(F.col("date")))
+    return F.coalesce(lateness > max_days_late, F.lit(False))
+
+
 HOURLY_SCHEMA = "date INT, hour INT, total_calls BIGINT, n_events BIGINT, n_dropped BIGINT"
 
 
@@ -75,10 +87,7 @@ def start_hourly_calls_stream(spark: SparkSession, source_dir: str, checkpoint_d
     counted per hour.  The state holds one row per event day and hour.
     """
     events = read_event_stream(spark, source_dir, files_per_batch, null_value)
-    usable = (F.col("id_source").isNotNull() & F.col("id_destination").isNotNull()
-              & is_calendar_day(F.col("date")) & F.col("hour").between(0, 23))
-    lateness = F.datediff(file_day(F.col("file_name")), yyyymmdd_to_date(F.col("date")))
-    too_late = F.coalesce(lateness > max_days_late, F.lit(False))
+    usable, too_late = _usable(), _too_late(max_days_late)
     kept = usable & ~too_late
     hourly = (events.where(usable).groupBy("date", "hour")
               .agg(F.sum(F.when(kept, F.col("calls"))).cast("bigint").alias("total_calls"),
@@ -102,6 +111,28 @@ def dropped_late_rows(spark: SparkSession, sink_dir: str) -> DataFrame:
     return rows.agg(F.coalesce(F.sum("n_dropped"), F.lit(0)).alias("n_dropped"))
 
 
+DROPPED_SCHEMA = "file_day INT, n_dropped BIGINT"
+
+
+def start_dropped_rows_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str,
+                              sink_dir: str, max_days_late: int = 2, null_value: str | None = None,
+                              files_per_batch: int = FILES_PER_BATCH, **trigger) -> StreamingQuery:
+    """Rows that the hourly call totals drop as too late, counted per day of the file that brought them."""
+    events = read_event_stream(spark, source_dir, files_per_batch, null_value)
+    dropped = (events.where(_usable() & _too_late(max_days_late))
+               .groupBy(date_to_yyyymmdd(file_day(F.col("file_name"))).alias("file_day"))
+               .agg(F.count(F.lit(1)).alias("n_dropped")))
+    writer = (dropped.writeStream.outputMode("update").foreachBatch(publisher(sink_dir))
+              .option("checkpointLocation", checkpoint_dir))
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
+
+
+def dropped_by_file_day(spark: SparkSession, sink_dir: str) -> DataFrame:
+    return current_rows(spark, sink_dir, ["file_day"], DROPPED_SCHEMA)
+
+
 def start_dedup_stream(spark: SparkSession, source_dir: str, checkpoint_dir: str,
                        sink_dir: str, null_value: str | None = None,
                        files_per_batch: int = FILES_PER_BATCH, **trigger) -> StreamingQuery:

@@ -84,7 +84,15 @@ def year(date):
     return None if date is None else date.split("-", 1)[0]
 
 
-def graph(docs, ns: str = NS, legacy: bool = False):
+def latest_only(found):
+    """Of (doc_id, batch, place, entry) rows, the last for each first accession."""
+    last = {}
+    for row in sorted(found, key=lambda r: (r[1], r[0], r[2])):
+        last[_text(_kids(row[3], "accession")[0])] = row
+    return list(last.values())
+
+
+def graph(docs, ns: str = NS, legacy: bool = False, latest: bool = False):
     """(nodes, edges): nodes as {(label, props)}, edges as {key: props} with last-write-wins."""
     nodes = set()
     occ = []  # (seq, key, props)
@@ -96,7 +104,10 @@ def graph(docs, ns: str = NS, legacy: bool = False):
         nodes.add(n)
         return n
 
-    for doc_id, batch, pos, e in sorted(entries(docs, ns, first_only=legacy), key=lambda r: (r[1], r[0], r[2])):
+    found = entries(docs, ns, first_only=legacy)
+    if latest:
+        found = latest_only(found)
+    for doc_id, batch, pos, e in sorted(found, key=lambda r: (r[1], r[0], r[2])):
         accs = _kids(e, "accession")
         p = node("Protein", id=_text(accs[0]) if accs else None, name=_text(_first(e, "name")))
         if p is None:

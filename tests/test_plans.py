@@ -15,6 +15,10 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _optimized(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
 @pytest.mark.parametrize("query", [
     br.sms_revenue_by_user, br.sms_revenue_by_file, br.top_payers_by_region, br.cumulative_daily_bill,
     br.free_sms_by_destination, tr.calls_per_hour, tr.peak_hour_per_day, tr.reciprocal_contacts,
@@ -26,6 +30,20 @@ def test_no_python_evaluation(spark, sf0001, query):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+@pytest.mark.parametrize("query", [
+    pg.protein_entries, pg.protein_flat, pg.gene_flat, pg.modified_residue_flat, pg.full_name_flat,
+    pg.organism_flat, pg.taxon_flat, pg.reference_flat, pg.author_flat, pg.scope_flat,
+], ids=lambda f: f.__name__)
+def test_documents_are_parsed_once(spark, sf0001, query):
+    assert _optimized(query(spark, sf0001)).count("from_xml(") == 1
+
+
+def test_one_shuffle_of_events(spark, sf0001):
+    for query in (tr.reciprocal_contacts, tr.pair_activity_streaks):
+        plan = _plan(query(spark, sf0001))
+        assert plan.count("FileScan parquet") == 1 and plan.count("Exchange hashpartitioning") == 1
+
+
 def test_group_limit_before_shuffle(spark, sf0001):
     plan = _plan(br.top_payers_by_region(spark, sf0001))
     assert "WindowGroupLimit" in plan and "Partial" in plan

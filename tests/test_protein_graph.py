@@ -231,3 +231,19 @@ def test_graph_on_odd_tables(spark, odd_dir):
     assert ref.spark_edges(pg.protein_graph_edges(spark, odd_dir)) == edges
     want = {d for d, _, x in rows if not ref.is_valid(x)}
     assert {r.doc_id for r in pg.xml_doc_quarantine(spark, odd_dir).collect()} == want
+
+
+def test_current_graph_ignores_earlier_entries(spark, sf001, docs):
+    _, edges = ref.graph(docs, latest=True)
+    assert ref.spark_edges(pg.protein_graph_current(spark, sf001)) == edges
+
+
+def test_query_keeps_the_callers_views(spark, tmp_dir):
+    from petrel.operators.property_graph import query_graph
+    docs, schemas = _sample_frames(spark)
+    graph = pg.load_documents(spark, docs, schemas, GraphStore(spark, f"{tmp_dir}/graph")).graph
+    spark.range(3).createOrReplaceTempView("nodes")
+    assert query_graph(spark, graph, "SELECT * FROM nodes").count() == 16
+    assert spark.table("nodes").count() == 3
+    spark.catalog.dropTempView("nodes")
+    assert not spark.catalog.tableExists("edges")

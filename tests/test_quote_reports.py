@@ -107,3 +107,19 @@ def test_upsert_is_idempotent(spark, tables):
     once = q.upsert_quotes(None, q.clean_quotes(spark, tables))
     twice = q.upsert_quotes(once, q.clean_quotes(spark, tables))
     assert sorted(map(tuple, once.collect()), key=repr) == sorted(map(tuple, twice.collect()), key=repr)
+
+
+def test_feeds_side_by_side(spark, sf0001):
+    import numpy as np
+    delimited = {(r.stock, r.transaction_date): float(np.float32(r.close_price))
+                 for r in q.quote_upsert(spark, sf0001).collect()}
+    fixed = {(r.stock, r.day): r.close for r in q.quote_daily_bars(spark, sf0001).collect()}
+    want = {}
+    for key in delimited.keys() | fixed.keys():
+        a, b = delimited.get(key), fixed.get(key)
+        status = ("only_delimited" if key not in fixed else "only_fixed" if key not in delimited
+                  else "same" if a == b else "different")
+        want[key] = (a, b, status)
+    rows = q.quote_feed_reconciliation(spark, sf0001).collect()
+    assert {(r.stock, r.day): (r.delimited_close, r.fixed_close, r.status) for r in rows} == want
+    assert len(rows) == len(want)
