@@ -29,6 +29,7 @@ from petrel.operators.property_graph import (
 )
 from petrel.operators.xml_records import parse_documents, rejection_reason, stage_xsd
 from petrel.sources.tables import read_table
+from petrel.sources.xml_documents import read_records_as_documents
 from petrel.workspace import scratch_path, shared_dir
 
 STRICT_SCHEMA = "records_strict"
@@ -137,6 +138,18 @@ def xml_doc_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quarantined(_parsed_from_tables(spark, tables_dir))
 
 
+def dump_entries(spark: SparkSession, path: str, schemas: DataFrame, rejects_to: str) -> DataFrame:
+    """file_name, accession and name of every valid entry in large XML dumps.
+
+    Entries are validated one by one; invalid ones are written to ``rejects_to``
+    with the reason, and the rest of their file stays.
+    """
+    parsed = parse_protein_docs(spark, read_records_as_documents(spark, path, "entry"), schemas)
+    quarantined(parsed).write.parquet(rejects_to)
+    entry = F.col("doc.entry")[0]
+    return parsed.where("valid").select("file_name", entry["accession"].alias("accession"), entry["name"].alias("name"))
+
+
 # Loading the graph -------------------------------------------------------------
 
 @dataclass(frozen=True)

@@ -1,14 +1,14 @@
 """Reading XML documents from files.
 
 Many small documents: one row per file, the whole text in ``xml``, with a
-stable ``doc_id`` hashed from the path.  One large dump: Spark's XML reader
-splits it into one row per record element, so parallelism comes from the
-file splits instead of from the number of files.
+stable ``doc_id`` hashed from the path.  Large dumps are read one row per record
+element, so parallelism comes from the file splits instead of from the number of
+files: as documents of one record each, or parsed by Spark's XML reader.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from petrel.operators.xml_records import xml_options
@@ -40,3 +40,43 @@ def read_xml_records(spark: SparkSession, path: str, row_tag: str, schema) -> Da
     options = xml_options(None)
     options["rowTag"] = row_tag
     return spark.read.options(**options).schema(schema).xml(path)
+
+
+def read_records_as_documents(spark: SparkSession, path: str, row_tag: str) -> DataFrame:
+    """(doc_id, file_name, batch, xml): one document for each ``row_tag`` element of large XML files.
+
+    Files are split after every end tag of the element, and each element is put
+    back under its file's root tag, so it can be validated alone.  ``batch``
+    numbers the files by path and ``doc_id`` rises with the place in the file.
+    Elements inside comments are left out.  What cannot be cut cleanly, such as an
+    element that holds a comment with another one, comes as a malformed document.
+    """
+    pieces = spark.read.text(path, lineSep=f"</{row_tag}>", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("at"), "value")
+    # Whether a comment is open after a piece; null if the piece neither opens nor closes one.
+    opened, closed = (F.length("value") - F.length(F.substring_index("value", mark, -1)) for mark in ("<!--", "-->"))
+    pieces = pieces.withColumn("open", F.when(F.col("value").contains("<!--") | F.col("value").contains("-->"), opened > closed))
+
+    blocks = pieces.groupBy("file_name", "block").agg(
+        F.max_by("open", F.when(F.col("open").isNotNull(), F.col("at"))).alias("last"))
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("file_name", "block", F.last("last", ignorenulls=True).over(earlier).alias("open_before"))
+    first_tag = F.regexp_extract(F.regexp_replace("value", "(?s)<!--.*?-->", ""), r"<[^\s?!][^>]*>", 0)
+    files = (pieces.where("block = 0").groupBy("file_name").agg(F.min_by(first_tag, "at").alias("root"))
+             .withColumn("batch", F.row_number().over(Window.orderBy("file_name")))
+             .withColumn("root_name", F.regexp_extract("root", r"<([^\s>]+)", 1)))
+
+    place = Window.partitionBy("file_name", "block").orderBy("at")
+    before = F.last("open", ignorenulls=True).over(place.rowsBetween(Window.unboundedPreceding, -1))
+    rows = pieces.join(blocks, ["file_name", "block"]).join(files, "file_name").select(
+        "*", F.row_number().over(place).alias("number"), F.coalesce(before, "open_before", F.lit(False)).alias("inside"))
+    # A comment that began earlier goes up to its end; one that ends later hides the element's end tag.
+    text = F.when(F.col("inside"), F.concat(F.lit("<!--"), "value")).otherwise(F.col("value"))
+    rows = rows.withColumn("value", F.regexp_replace(text, "(?s)<!--.*?-->", "")).where(~F.col("value").contains("<!--"))
+    element = F.regexp_extract("value", rf"(?s).*(<{row_tag}[\s>].*)", 1)
+    return (rows.withColumn("element", element)
+            .where((F.col("element") != "") | ~F.col("value").contains(F.concat(F.lit("</"), "root_name")))
+            .select((F.col("block") + F.col("number")).alias("doc_id"), "file_name", "batch",
+                    F.concat("root", F.when(F.col("element") != "", F.col("element")).otherwise(F.col("value")),
+                             F.lit(f"</{row_tag}></"), "root_name", F.lit(">")).alias("xml")))

@@ -37,6 +37,20 @@ def test_loader_loads_each_file_once(spark, tmp_dir):
     rows = sorted((tuple(r) for r in loader.read().collect()), key=repr)
     assert len(rows) == 3 and (None, "b", 1, 20260228, 23, 1, 5, 1, "events_20260301.csv.gz") in rows
     # Loading a file again, even bypassing the log, replaces only its own rows.
-    loader.load_file(f"{src}/events_20260302.csv.gz", loaded=set())
+    loader.load_file(f"{src}/events_20260302.csv.gz", again=True)
     assert sorted((tuple(r) for r in loader.read().collect()), key=repr) == rows
     assert read_event_files(spark, src).count() == 3
+
+
+def test_corrected_file_replaces_all_its_rows(spark, tmp_dir):
+    # Event rows made up for this test; the correction has no row of the first delivery's second date.
+    _write(f"{tmp_dir}/in", "events_20260301.csv.gz", ["a,b,1,20260301,9,1,30,2\n", "a,b,1,20260228,23,1,5,1\n"])
+    _write(f"{tmp_dir}/in", "events_20260302.csv.gz", ["a,c,2,20260301,8,0,0,4\n"])
+    _write(f"{tmp_dir}/fixed", "events_20260301.csv.gz", ["a,b,1,20260301,9,1,30,3\n"] * 2)
+    loader = EventFileLoader(spark, f"{tmp_dir}/table")
+    loader.load_all(f"{tmp_dir}/in")
+    for _ in range(2):
+        assert len(loader.load_all(f"{tmp_dir}/fixed", again=True)) == 1
+        assert sorted((r.id_destination, r.date, r.sms) for r in loader.read().collect()) == [
+            ("b", 20260301, 3), ("b", 20260301, 3), ("c", 20260301, 4)]
+    assert loader.load_all(f"{tmp_dir}/fixed") == []

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from petrel.operators import protein_records as pr
 from petrel.operators.property_graph import GraphStore
 from petrel.plans import protein_graph as pg
-from petrel.sources.xml_documents import read_xml_documents, read_xml_records
+from petrel.sources.xml_documents import read_records_as_documents, read_xml_documents, read_xml_records
 from tests import protein_reference as ref
 
 
@@ -38,3 +38,39 @@ def test_large_dump_by_record(spark, sf0001, tmp_dir):
     records = read_xml_records(spark, f"{tmp_dir}/dump.xml", "entry", pr.entry_struct(spark))
     want = [ref._text(ref._first(e, "name")) for _, _, _, e in ref.entries([(r.doc_id, 1, r.xml) for r in rows])]
     assert sorted(r.name for r in records.collect()) == sorted(want)
+
+
+def _dump(folder, name, body):
+    os.makedirs(folder, exist_ok=True)
+    with open(f"{folder}/{name}", "w", encoding="utf-8") as f:
+        f.write('<?xml version="1.0"?>\n<!-- <made up="here"> -->\n<uniprot xmlns="http://example.org/protein-records">\n'
+                f"{body}<copyright>none</copyright>\n</uniprot>\n")
+
+
+def _entry(name, start="<entry>"):
+    return f"{start}<accession>{name}</accession><name>{name}é &amp; </name></entry>"
+
+
+def test_dump_entries_across_file_splits(spark, sf0001, tmp_dir):
+    # Made up for this test: entries on one line, over lines and in comments longer than a file split.
+    hidden = "<!-- " + "\n".join(_entry(f"H{k}") for k in range(40)) + " -->"
+    body = "".join(_entry(f"A{k}", "<entry\n version='1'>") + "\n" * (k % 3) for k in range(60))
+    _dump(f"{tmp_dir}/in", "b.xml", body + hidden + _entry("Z") + "<!-- end --><entry><name>no accession</name></entry>")
+    _dump(f"{tmp_dir}/in", "a.xml", _entry("A1") + f"<!--{_entry('H')}-->")
+    # An entry that holds a comment with another entry can't be cut; it is set aside, not lost.
+    _dump(f"{tmp_dir}/in", "c.xml", f"<entry><accession>C</accession><!--{_entry('H')}--><name>C</name></entry>{_entry('D')}")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    try:
+        docs = read_records_as_documents(spark, f"{tmp_dir}/in", "entry").collect()
+        found = pg.dump_entries(spark, f"{tmp_dir}/in", spark.read.parquet(f"{sf0001}/xml_schemas.parquet"), f"{tmp_dir}/rejects")
+        names = sorted((r.file_name[-5:], r.accession[0], r.name) for r in found.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    want = [("b.xml", f"A{k}") for k in range(60)] + [("b.xml", "Z"), ("a.xml", "A1"), ("c.xml", "D")]
+    assert names == sorted((file, name, f"{name}é & ") for file, name in want)
+    in_order = [r.xml.split("<accession>")[1].split("<")[0] for r in sorted(docs, key=lambda r: (r.batch, r.doc_id))
+                if r.file_name.endswith("b.xml") and "<accession>" in r.xml]
+    assert in_order == [f"A{k}" for k in range(60)] + ["Z"]
+    assert len({(r.batch, r.doc_id) for r in docs}) == len(docs)
+    assert sorted(r.file_name[-5:] for r in spark.read.parquet(f"{tmp_dir}/rejects").collect()) == ["b.xml", "c.xml"]
