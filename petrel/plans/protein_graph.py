@@ -28,6 +28,7 @@ from petrel.operators.property_graph import (
     resolve_endpoints,
 )
 from petrel.operators.xml_records import parse_documents, rejection_reason, stage_xsd
+from petrel.sources.graph_csv import read_graph_csv, write_graph_csv
 from petrel.sources.tables import read_table
 from petrel.sources.xml_documents import read_records_as_documents
 from petrel.workspace import scratch_path, shared_dir
@@ -248,6 +249,13 @@ def protein_graph_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_all(spark, tables_dir, latest_only=True).graph.edge_view()
 
 
+def protein_graph_export(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Edge table of the loaded graph after its export as CSV files, read back from those."""
+    folder = folder or scratch_path(spark, "graph-csv")
+    write_graph_csv(build_graph(spark, tables_dir), folder)
+    return read_graph_csv(spark, folder).edge_view()
+
+
 def protein_graph_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final node table after loading the batches one by one into a stored graph."""
     docs, schemas = protein_tables(spark, tables_dir)
