@@ -9,8 +9,9 @@ links of at least the wanted similarity connect.
 Equal word sequences are one text from the start.  Texts that meet in a band are
 not compared pair by pair but with the text that meets most others.  Those unlike
 it are then compared with texts that share one of their rarest shingles, as every
-similar text must: with one, four, sixteen and more of them, until all are
-settled.  So even a large group of copies costs about a comparison for each copy.
+similar text must: four, sixteen and more of them at a time, until each pair there
+is compared or in one group.  Groups are joined after each time, so most copies in
+a large group need few comparisons.
 """
 
 from __future__ import annotations
@@ -193,49 +194,70 @@ def similarity(left: Column, right: Column, weights: np.ndarray) -> Column:
     return compare(left, right)
 
 
+def _first(members: DataFrame, place: str, count: int) -> DataFrame:
+    """At each place, the texts that meet most others."""
+    order = F.row_number().over(Window.partitionBy(place).orderBy(F.desc("partners"), "content"))
+    return members.withColumn("order", order).where(F.col("order") <= count).drop("order")
+
+
 def _links(found: DataFrame, texts: DataFrame, weights: np.ndarray, threshold: float) -> DataFrame:
     """Pairs of contents at least as similar as the threshold, enough to connect each group."""
     members = found.select("content", F.explode("bands").alias("band"))
     met = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     met = staged(members.join(met, "band"), "shared-bands")
     partners = met.groupBy("content").agg(F.sum("n").alias("partners"))
-    open_members = met.select("band", "content").join(partners, "content")
     wanted = partners.join(found.select("content", "key"), "content")
     texts = staged(texts.join(wanted, texts["key"].eqNullSafe(wanted["key"])).select("content", "text")
                    .dropDuplicates(["content"]), "compared-texts")
-    links, count = [], 1
+
+    def alike(pairs: DataFrame) -> DataFrame:
+        others = texts.select(F.col("content").alias("leader"), F.col("text").alias("other"))
+        return pairs.join(texts, "content").join(others, "leader").withColumn(
+            "alike", similarity(F.col("text"), F.col("other"), weights) >= threshold).drop("text", "other")
+
+    met = met.select("band", "content").join(partners, "content")
+    leaders = _first(met, "band", 1).select("band", F.col("content").alias("leader"))
+    pairs = met.join(leaders, "band").where("content != leader").select("content", "leader").distinct()
+    compared = staged(alike(pairs), "compared")
+    links = [compared.where("alike").select("content", "leader")]
+    members = _members_by_shingle(texts, partners, compared.where("NOT alike"), weights, threshold)
+    merged, count = links[0], 4
     while True:
-        place = F.row_number().over(Window.partitionBy("band").orderBy(F.desc("partners"), "content"))
-        leaders = open_members.withColumn("place", place).where(F.col("place") <= count).select(
-            "band", F.col("content").alias("leader"), F.col("partners").alias("leads"))
-        # A leader meets those before it, everyone else all leaders.
-        before = F.struct(-F.col("leads"), "leader") < F.struct(-F.col("partners"), "content")
-        pairs = staged(open_members.join(leaders, "band").where(before), "pairs")
-        if pairs.isEmpty():
-            break
-        alike = staged(pairs.select("content", "leader").distinct().join(texts, "content")
-                       .join(texts.select(F.col("content").alias("leader"), F.col("text").alias("other")), "leader")
-                       .where(similarity(F.col("text"), F.col("other"), weights) >= threshold)
-                       .select("content", "leader"), "links")
-        links.append(alike)
-        settled = pairs.join(alike, ["content", "leader"]).select("band", "content").union(pairs.select("band", "leader"))
-        open_members = pairs.select("band", "content", "partners").distinct().join(
-            settled.distinct(), ["band", "content"], "left_anti")
-        if count == 1:
-            open_members = _members_by_shingle(texts, partners, open_members, weights, threshold)
+        members = _still_apart(members, merged)
+        if members.isEmpty():
+            return reduce(DataFrame.unionByName, links)
+        # A text leads in all its bands at once, and is through with them afterwards.
+        largest = members.where("unlike").groupBy("content", "partners").agg(F.max(F.struct("n", "band")).alias("largest"))
+        leaders = staged(_first(largest, "largest", count).select("content", F.lit(True).alias("leads")), "leaders")
+        members = members.drop("n").join(leaders, "content", "left")
+        leading = members.where("leads").select("band", F.col("content").alias("leader"),
+                                                F.col("component").alias("leader_component"))
+        pairs = (members.join(leading, "band").where("component != leader_component AND (leads IS NULL OR content > leader)")
+                 .select("content", "leader", "component", "leader_component").distinct())
+        compared = staged(alike(pairs).where("alike"), "links")
+        links.append(compared.select("content", "leader"))
+        merged = compared.select("component", "leader_component")
+        members = members.where("leads IS NULL").drop("leads")
         count *= 4
-    empty = found.select("content", F.col("content").alias("leader")).limit(0)
-    return reduce(DataFrame.unionByName, links, empty)
 
 
 def _members_by_shingle(texts: DataFrame, partners: DataFrame, unlike: DataFrame, weights: np.ndarray,
                         threshold: float) -> DataFrame:
-    """Texts by the rare shingles they share with one that was unlike its band's first."""
+    """Texts by the rare shingles they share with one that was unlike its band's first, each its own component."""
     members = staged(texts.select("content", F.explode(rarest_shingles(F.col("text"), weights, threshold)).alias("band"))
                      .join(partners, "content")
-                     .join(unlike.select("content", F.lit(1).alias("unlike")).distinct(), "content", "left"), "rare-shingles")
-    shared = members.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.max("unlike").alias("any")).where("n > 1 AND any = 1")
-    return members.join(shared.select("band"), "band").select("band", "content", "partners")
+                     .join(unlike.select("content", F.lit(True).alias("unlike")).distinct(), "content", "left"), "rare-shingles")
+    return members.select("band", "content", "partners", F.coalesce("unlike", F.lit(False)).alias("unlike"),
+                          F.col("content").alias("component"))
+
+
+def _still_apart(members: DataFrame, merged: DataFrame) -> DataFrame:
+    """Members with their components after a merge, and ``n`` in the band, of bands where an unlike text may have more links."""
+    groups = connected_components(merged, *merged.columns).select(F.col("id").alias("component"), F.col("component").alias("joined"))
+    members = members.join(groups, "component", "left").withColumn("component", F.coalesce("joined", "component")).drop("joined")
+    bands = members.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.max("unlike").alias("any"),
+                                        F.min("component").alias("least"), F.max("component").alias("most"))
+    return staged(members.join(bands.where("any AND least != most").select("band", "n"), "band"), "apart")
 
 
 def group_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", threshold: float = 0.8) -> DataFrame:

@@ -10,7 +10,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from petrel.llm.near_duplicates import group_duplicates, keep_first_of_groups, similarity, weighted_samples
+from petrel.llm.near_duplicates import _links, content_of, group_duplicates, keep_first_of_groups, similarity, weighted_samples
+from petrel.operators.graph_algorithms import connected_components
 from tests.llm.conftest import WORDS, sentence
 
 FLAT = np.ones(1 << 15)
@@ -71,6 +72,25 @@ def test_copies_of_a_hub_join_one_group(spark):
     assert sizes[-1] == 201 and sizes[-2] == 1
 
 
+def test_two_families_joined_by_one_pair_are_one_group(spark):
+    """Each of the pair is like its own family, which leads all bands, and only the pair links the two."""
+    words = sentence(2, 300).split()
+
+    def revised(places: int, own: int) -> str:
+        out = list(words)
+        for k in range(places):
+            out[10 + 20 * k] += "new"
+        out[280] += f"own{own}" if own else ""
+        return " ".join(out)
+
+    texts = [revised(5, 0), revised(7, 0)] + [revised(places, own) for places in (0, 12) for own in range(1, 9)]
+    docs = spark.createDataFrame([(k, text, [1] if k < 2 else [1, 2]) for k, text in enumerate(texts)],
+                                 "key bigint, text string, bands array<bigint>")
+    links = _links(docs.select("key", content_of(F.col("text")).alias("content"), "bands"), docs.select("key", "text"), FLAT, 0.8)
+    found = connected_components(links, "content", "leader").collect()
+    assert len(found) == len(texts) and len({row.component for row in found}) == 1
+
+
 def test_texts_that_share_bands_but_are_unlike_stay_apart(spark):
     hub = sentence(7, 300)
     texts = [changed(hub, 9, k) for k in range(100)]
