@@ -207,8 +207,10 @@ def _links(found: DataFrame, texts: DataFrame, weights: np.ndarray, threshold: f
     met = staged(members.join(met, "band"), "shared-bands")
     partners = met.groupBy("content").agg(F.sum("n").alias("partners"))
     wanted = partners.join(found.select("content", "key"), "content")
-    texts = staged(texts.join(wanted, texts["key"].eqNullSafe(wanted["key"])).select("content", "text")
-                   .dropDuplicates(["content"]), "compared-texts")
+    # Keys may repeat or be null, so only the content tells which text is meant; the key spreads equal texts.
+    named = texts.select(F.col("key").alias("name"), "text", content_of(F.col("text")).alias("digest"))
+    texts = staged(named.join(wanted, F.col("name").eqNullSafe(F.col("key")) & (F.col("digest") == F.col("content")))
+                   .select("content", "text").dropDuplicates(["content"]), "compared-texts")
 
     def alike(pairs: DataFrame) -> DataFrame:
         others = texts.select(F.col("content").alias("leader"), F.col("text").alias("other"))

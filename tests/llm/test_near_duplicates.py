@@ -123,6 +123,14 @@ def test_odd_documents(odd_docs, no_docs):
     assert keep_first_of_groups(odd_docs.union(odd_docs)).count() == 12
 
 
+def test_near_copies_under_null_and_repeated_ids(spark):
+    texts = [sentence(k, 200) for k in range(8)]
+    texts += [changed(text, 2, k) for k, text in enumerate(texts)]
+    ids = [None, *range(1, 8), *range(1, 8), None]  # a text shares its id with the copy of another
+    kept = keep_first_of_groups(spark.createDataFrame(list(zip(ids, texts)), "doc_id bigint, text string")).collect()
+    assert sorted(texts.index(row.text) % 8 for row in kept) == list(range(8))
+
+
 def test_one_document_of_each_group_stays(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     kept = {row.doc_id for row in keep_first_of_groups(docs).collect()}
