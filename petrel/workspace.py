@@ -55,3 +55,25 @@ def staged(table: DataFrame, name: str) -> DataFrame:
     path = scratch_path(table.sparkSession, name)
     table.write.parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+class Rounds:
+    """The staged tables of a job that works in rounds, each removed once later ones have taken its place."""
+
+    def __init__(self, name: str):
+        self._name = name
+        self._made: list[tuple[SparkSession, str]] = []
+
+    def staged(self, table: DataFrame) -> DataFrame:
+        """As :func:`staged`."""
+        spark, path = table.sparkSession, scratch_path(table.sparkSession, self._name)
+        self._made.append((spark, path))
+        table.write.parquet(path)
+        return spark.read.schema(table.schema).parquet(path)
+
+    def drop_all_but(self, count: int) -> None:
+        """Remove the tables staged here except the last ``count``, which nothing may read any more."""
+        gone, self._made = self._made[:len(self._made) - count], self._made[len(self._made) - count:]
+        for spark, path in gone:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
