@@ -7,11 +7,13 @@ documents by a checksum of their id, so that accuracy can be measured on those.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from petrel.llm.archives import RECORD_ID, merge_captures, read_captures, write_archives
 from petrel.llm.language_id import fit_languages, identify_language
 from petrel.llm.license_scan import find_licences
 from petrel.llm.near_duplicates import group_duplicates
@@ -19,10 +21,13 @@ from petrel.llm.packing import cut_pieces, place_pieces
 from petrel.llm.personal_data import find_personal_data
 from petrel.llm.quality_model import fit_quality, quality_score
 from petrel.llm.quality_rules import judge_texts
+from petrel.llm.repeats import repeated_runs
 from petrel.llm.subword_spans import encoding_digest
 from petrel.llm.toxicity import THRESHOLD, fit_toxicity, toxicity_score
+from petrel.llm.vector_codes import encode_vector, fit_codebooks
 from petrel.llm.vector_search import search_vectors
 from petrel.sources.tables import read_table
+from petrel.workspace import scratch_path, staged
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -128,3 +133,44 @@ def packed_documents(spark: SparkSession, tables_dir: str, tokenizers: str | Non
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest other embeddings of every twentieth."""
     return search_vectors(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The index of web archives made of all pages, in the order of their capture histories."""
+    folder = scratch_path(spark, "archives")
+    write_archives(read_table(spark, tables_dir, "pages"), folder)
+
+    def page(record: str) -> Column:
+        return F.nullif(F.substring(record, len(RECORD_ID) + 1, 20), F.lit("")).cast("bigint")
+
+    return merge_captures(read_captures(spark, folder)).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"),
+        "url_key", "captured")
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every usable embedding as a code of eight parts, with its own error and that of its label.
+
+    Errors beyond 64 bits are null.
+    """
+    vectors = read_table(spark, tables_dir, "embeddings")
+    codebooks = fit_codebooks(vectors)
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    codes = staged(vectors.select("vec_id", "label", encode_vector(F.col("embedding"), codebooks).alias("c"))
+                   .where("c IS NOT NULL").select("vec_id", "label", "c.*"), "vector-codes")
+    totals = codes.groupBy(F.col("label").alias("name")).agg(F.try_sum("error").alias("label_error"))
+    return codes.join(totals, F.col("label").eqNullSafe(F.col("name"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def document_repeats(docs: DataFrame) -> DataFrame:
+    """The longest periodic run of every document, and digests of all its runs and of the text without repetitions."""
+    found = docs.select("doc_id", repeated_runs(F.col("text")).alias("r")).select("doc_id", "r.*")
+    longest = F.array_max(F.transform("runs", lambda x: F.struct(x["length"], -x["start"], -x["period"])))
+    listed = F.concat(F.array_join(F.transform("runs", lambda x: F.concat_ws(",", x["start"], x["length"], x["period"])), "\n"),
+                      F.when(F.size("runs") > 0, "\n").otherwise(""))
+    return found.select("doc_id", "runs", "collapsed", longest.alias("longest"), listed.alias("listed")).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), (-F.col("longest.col2")).alias("start"),
+        F.col("longest.length"), (-F.col("longest.col3")).alias("period"),
+        F.expr("1000 * longest.length DIV -longest.col3").alias("exponent_milli"),
+        F.sha2("listed", 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))

@@ -39,20 +39,22 @@ def _buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8), bounds
 
 
-def blocks(column: pa.Array, rows: int = 1 << 16) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """(first row, end row, lower-case bytes, row bounds within them) for consecutive rows; null texts are empty.
+def blocks(column: pa.Array, rows: int = 1 << 16, lower: bool = True) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """(first row, end row, bytes, row bounds within them) for consecutive rows; null texts are empty.
 
-    A block has at most ``BLOCK_BYTES`` bytes, or one row, and at most ``rows`` rows.
+    Texts are in lower case unless ``lower`` is false.  A block has at most
+    ``BLOCK_BYTES`` bytes, or one row, and at most ``rows`` rows; no more than that
+    is copied at a time.
     """
-    column = column.cast(pa.large_string()).fill_null("")
     if not len(column):
         return
-    _, ends = _buffers(column)
+    width = np.dtype(np.int64 if pa.types.is_large_string(column.type) else np.int32)
+    ends = np.frombuffer(column.buffers()[1], width, len(column) + 1, column.offset * width.itemsize)
     row = 0
     while row < len(column):
-        end = min(row + rows, max(row + 1, int(np.searchsorted(ends, ends[row] + BLOCK_BYTES, side="right")) - 1))
-        part = column.slice(row, end - row)
-        data, bounds = _buffers(pc.utf8_lower(part))
+        end = min(row + rows, max(row + 1, int(np.searchsorted(ends, int(ends[row]) + BLOCK_BYTES, side="right")) - 1), len(column))
+        part = column.slice(row, end - row).cast(pa.large_string()).fill_null("")
+        data, bounds = _buffers(pc.utf8_lower(part) if lower else part)
         yield row, end, data[bounds[0]:bounds[-1]], bounds - bounds[0]
         row = end
 
