@@ -7,53 +7,83 @@ executor only costs the current round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from petrel.workspace import shared_dir, staged
+from petrel.workspace import Rounds, shared_dir
 
 
-def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
-    """Both directions of every edge, self-loops and repeats removed."""
-    pairs = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst"))
-    both = pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    return both.where(F.col("src") != F.col("dst")).distinct()
+FEW_LINKS = 10_000
 
 
-def _toward_smallest(edges: DataFrame, upward: bool) -> DataFrame:
-    """Link neighbours of each vertex to the smallest vertex around it.
+def _contracted(links: DataFrame, draw: int) -> DataFrame:
+    """For every vertex ``from``, which vertex of those next to it, or itself, it merges with.
 
-    ``upward`` moves the larger neighbours of every vertex, otherwise the vertex
-    itself and its smaller ones.  Groups stay connected either way.
+    All vertices around prefer the same one, in an order drawn anew for each
+    round, so about half of the vertices are left even of a long path.
     """
-    around = undirected(edges) if upward else edges.select(F.greatest("src", "dst").alias("src"),
-                                                           F.least("src", "dst").alias("dst"))
-    least = around.groupBy("src").agg(F.min("dst").alias("least"))
-    joined = around.join(least, "src")
-    if upward:
-        moved = joined.where("dst > src").select(F.col("dst").alias("src"), F.least("src", "least").alias("dst"))
-    else:
-        moved = joined.select("dst", "least").union(least).toDF("src", "dst")
-    return moved.where("src != dst").distinct()
+    def place(name: str) -> Column:
+        return F.xxhash64(name, F.lit(draw))
+
+    around = links.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("x"))
+    best = around.select("x.*").groupBy(F.col("a").alias("from")).agg(F.min_by("b", place("b")).alias("to"))
+    return best.select("from", F.when(place("to") < place("from"), F.col("to")).otherwise(F.col("from")).alias("to"))
+
+
+def _joined_at_once(links: DataFrame) -> DataFrame:
+    """As :func:`_contracted`, but down to one vertex for each component, in one task; for a few links only."""
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents: dict[int, int] = {}
+
+        def top(vertex: int) -> int:
+            while (parent := parents.setdefault(vertex, vertex)) != vertex:
+                parents[vertex] = vertex = parents[parent]
+            return vertex
+
+        for batch in batches:
+            for one, other in zip(*(column.to_pylist() for column in batch.columns)):
+                parents[top(one)] = top(other)
+        yield pa.RecordBatch.from_arrays([pa.array(list(parents), pa.int64()), pa.array([top(x) for x in list(parents)], pa.int64())],
+                                         ["from", "to"])
+
+    return links.select("a", "b").coalesce(1).mapInArrow(join, "from bigint, to bigint")
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``id`` and ``component``, the smallest id connected to it, of every vertex with an edge to another.
 
-    Rounds alternate between linking larger and smaller neighbours to the
-    smallest one around, which halves long paths again and again, until every
-    vertex hangs on its component's smallest.  Each round is written to the
-    shared folder, so a lost executor costs no more than a round.
+    Vertices are numbered once.  In each round they merge with one next to them,
+    and only the links between merged vertices go on, at most half as many
+    vertices each time.  The last ``FEW_LINKS`` are joined in one task.  Each
+    round is written to the shared folder, so a lost executor costs no more than
+    a round; its files are removed at the end.
     """
-    now = staged(edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).where("src != dst").distinct(), "edges")
-    mark = None
-    while True:
-        now = staged(_toward_smallest(staged(_toward_smallest(now, True), "edges"), False), "edges")
-        after = now.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
-        if after == mark:
-            return now.select(F.col("src").alias("id"), F.col("dst").alias("component")).union(
-                now.select("dst", "dst").distinct())
-        mark = after
+    rounds = Rounds("components")
+    pairs = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).where("src != dst")
+    names = rounds.staged(pairs.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+                          .select("id", F.monotonically_increasing_id().alias("now")))
+    links = (pairs.join(names.select(F.col("id").alias("src"), F.col("now").alias("a")), "src")
+             .join(names.select(F.col("id").alias("dst"), F.col("now").alias("b")), "dst").select("a", "b").distinct())
+    number, few = 0, False
+    while not few:
+        seen = Observation()
+        links = rounds.staged(links.observe(seen, F.count(F.lit(1)).alias("links")))
+        few = seen.get["links"] <= FEW_LINKS
+        merged = rounds.staged(_joined_at_once(links) if few else _contracted(links, number))
+        names = names.join(merged, F.col("now") == F.col("from"), "left").select("id", F.coalesce("to", "now").alias("now"))
+        number += 1
+        if number % 4 == 0:
+            names = rounds.staged(names)
+        ends = [merged.select(F.col("from").alias(old), F.col("to").alias(new)) for old, new in (("a", "c"), ("b", "d"))]
+        links = (links.join(ends[0], "a").join(ends[1], "b").where("c != d")
+                 .select(F.greatest("c", "d").alias("a"), F.least("c", "d").alias("b")).distinct())
+    least = names.groupBy("now").agg(F.min("id").alias("component"))
+    found = rounds.staged(names.join(least, "now").select("id", "component"))
+    rounds.drop_all_but(1)
+    return found
 
 
 def min_label_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
