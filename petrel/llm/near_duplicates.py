@@ -208,7 +208,7 @@ def _links(found: DataFrame, texts: DataFrame, weights: np.ndarray, threshold: f
     partners = met.groupBy("content").agg(F.sum("n").alias("partners"))
     wanted = partners.join(found.select("content", "key"), "content")
     # Keys may repeat or be null, so only the content tells which text is meant; the key spreads equal texts.
-    named = texts.select(F.col("key").alias("name"), "text", content_of(F.col("text")).alias("digest"))
+    named = texts.select(F.col("key").alias("name"), "text", F.col("content").alias("digest"))
     texts = staged(named.join(wanted, F.col("name").eqNullSafe(F.col("key")) & (F.col("digest") == F.col("content")))
                    .select("content", "text").dropDuplicates(["content"]), "compared-texts")
 
@@ -272,9 +272,10 @@ def group_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", t
     """
     source = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
     weights = shingle_weights(source.select("text"))
-    rows = staged(source.select("key", fingerprint(F.col("text"), weights).alias("f")).select("key", "f.*"), "fingerprints")
+    # Texts are kept beside their fingerprints, so that none is read and hashed again to be compared.
+    rows = staged(source.select("key", "text", fingerprint(F.col("text"), weights).alias("f")).select("key", "text", "f.*"), "fingerprints")
     found = staged(rows.groupBy("content").agg(F.min("key").alias("key"), F.first("bands").alias("bands")), "contents")
-    groups = connected_components(_links(found, source, weights, threshold), "content", "leader")
+    groups = connected_components(_links(found, rows, weights, threshold), "content", "leader")
     named = found.select("content", "key").join(groups.withColumnRenamed("id", "content"), "content", "left").select(
         "content", "key", F.coalesce("component", "content").alias("component"))
     first = named.groupBy("component").agg(F.min(F.struct(F.col("key").isNull(), "key", "content")).alias("first"),

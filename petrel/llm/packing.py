@@ -48,13 +48,28 @@ def _encoder(definition: str) -> tiktoken.Encoding:
     characters = _byte_characters()
     ranks = {bytes(characters[c] for c in token): rank for token, rank in parts["model"]["vocab"].items()
              if token not in special}
+    merged = ["".join(pair.split(" ") if isinstance(pair, str) else pair) for pair in parts["model"]["merges"]]
+    order = [parts["model"]["vocab"][token] for token in merged]
     encoder = tiktoken.Encoding("byte-level", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens=special)
     probe = "Some words, déjà vu\n\n  12345's end "
-    if encoder.encode(probe) != Tokenizer.from_str(definition).encode(probe, add_special_tokens=False).ids:
+    if order != sorted(order) or encoder.encode(probe) != Tokenizer.from_str(definition).encode(probe, add_special_tokens=False).ids:
         raise ValueError("the tokenizer's ids don't follow the order of its merges")
     return encoder
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str) -> Tokenizer:
+    return Tokenizer.from_str(definition)
+
+
+def _token_ids(text: str, definition: str) -> np.ndarray:
+    """Ids of a text; one with a run of white space too long for the fast encoder goes to the tokenizer itself."""
+    try:
+        return _encoder(definition).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(_tokenizer(definition).encode(text, add_special_tokens=False).ids, np.uint32)
+
+
 def cut_pieces(docs: DataFrame, definition: str, text: str = "text", key: str = "doc_id", size: int = 1024,
                end_id: int = 2, keep_ids: bool = False) -> DataFrame:
     """The token ids of every document, ended by ``end_id``, in pieces of at most ``size``.
@@ -66,11 +81,11 @@ def cut_pieces(docs: DataFrame, definition: str, text: str = "text", key: str =
     shorter.  Null texts count as empty.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, ranks = _encoder(definition), TaskContext.get().partitionId(), Counter()
+        part, ranks = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             rows: list[tuple] = []
             for at, value in enumerate(batch.column("text")):
-                ids = np.append(encoder.encode_to_numpy(value.as_py() or "", allowed_special="all"), np.uint32(end_id))
+                ids = np.append(_token_ids(value.as_py() or "", definition), np.uint32(end_id))
                 ids = ids.astype("<u4")
                 start = 0
                 for piece, stop in enumerate(range(len(ids) % size or size, len(ids) + 1, size)):

@@ -108,9 +108,13 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The near-duplicate group of every document, named by the smallest id in it."""
+    """The near-duplicate group of every document, named by the smallest id in it.
+
+    Where unlike documents share an id, ``class_content`` tells their groups apart.
+    """
     found = group_duplicates(read_table(spark, tables_dir, "documents"))
-    return found.select("doc_id", F.col("first_key").alias("class_id"), "group_texts")
+    return found.select("doc_id", F.col("first_key").alias("class_id"), "group_texts",
+                        F.lower(F.hex("first_content")).alias("class_content"))
 
 
 def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -86,7 +86,8 @@ def test_two_families_joined_by_one_pair_are_one_group(spark):
     texts = [revised(5, 0), revised(7, 0)] + [revised(places, own) for places in (0, 12) for own in range(1, 9)]
     docs = spark.createDataFrame([(k, text, [1] if k < 2 else [1, 2]) for k, text in enumerate(texts)],
                                  "key bigint, text string, bands array<bigint>")
-    links = _links(docs.select("key", content_of(F.col("text")).alias("content"), "bands"), docs.select("key", "text"), FLAT, 0.8)
+    links = _links(docs.select("key", content_of(F.col("text")).alias("content"), "bands"),
+                   docs.select("key", "text", content_of(F.col("text")).alias("content")), FLAT, 0.8)
     found = connected_components(links, "content", "leader").collect()
     assert len(found) == len(texts) and len({row.component for row in found}) == 1
 

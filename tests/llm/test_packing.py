@@ -48,6 +48,14 @@ def test_pieces_of_odd_texts(odd_docs, no_docs, odd_texts, definition):
     assert place_pieces(cut_pieces(no_docs, definition)).count() == 0
 
 
+def test_very_long_white_space(spark, definition):
+    texts = [" " * 2_000_000, "a" + "\n " * 600_000 + "b"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").coalesce(1)
+    library = Tokenizer.from_str(definition)
+    for text, row in zip(texts, cut_pieces(docs, definition, size=1 << 22, keep_ids=True).orderBy("doc_id").collect()):
+        assert row.ids == library.encode(text, add_special_tokens=False).ids + [2]
+
+
 def test_all_documents(spark, sf001, tokenizers, definition):
     texts = dict(spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect())
     rows = queries.packed_documents(spark, sf001, tokenizers).collect()
