@@ -8,12 +8,13 @@ executor only costs the current round.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from petrel.workspace import Rounds, shared_dir
+from petrel.workspace import Rounds, shared_dir, staged
 
 
 FEW_LINKS = 10_000
@@ -142,3 +143,52 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
             break
         last = change
     return ranks.select("id", "rank")
+
+
+FOLD = 8
+
+
+def breadth_first(edges: DataFrame, start: DataFrame) -> list[DataFrame]:
+    """Vertices by their distance from the ``start(id)`` ones: a table of ``id`` and ``before`` for each distance.
+
+    ``before`` is the vertex from which the search came, the smallest of those one
+    step nearer; it is null at the start.  ``edges(src, dst)`` are taken as
+    undirected.  Each step joins the edges with the vertices found last and leaves
+    out those found earlier, and is written to the shared folder.
+    """
+    pairs = edges.select("src", "dst").where("src != dst")
+    both = staged(pairs.unionByName(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct(), "both-ways")
+    levels = [staged(start.select("id", F.lit(None).cast(start.schema["id"].dataType).alias("before")).distinct(), "reached")]
+    while True:
+        # What a step finds is new, next to the last vertices or one of them, so only two levels need to be left out.
+        earlier = reduce(DataFrame.unionByName, levels[-2:]).select("id")
+        found = (both.join(levels[-1].select(F.col("id").alias("src")), "src").groupBy(F.col("dst").alias("id"))
+                 .agg(F.min("src").alias("before")).join(earlier, "id", "left_anti"))
+        seen = Observation()
+        found = staged(found.observe(seen, F.count(F.lit(1)).alias("reached")), "reached")
+        if not seen.get["reached"]:
+            return levels
+        levels.append(found)
+
+
+def shortest_paths(edges: DataFrame, start: DataFrame, ends: DataFrame) -> DataFrame:
+    """``id``, ``n_hops`` and ``path`` of each of the ``ends(id)`` that a path from the ``start(id)`` vertices reaches.
+
+    ``path`` lists the vertices of one shortest path, of any length, both ends
+    included.  Paths are put together from their ends back to the start, so only the
+    wanted ones are ever held.
+    """
+    levels = breadth_first(edges, start)
+    ends, found = ends.select("id").distinct(), None
+    for n_hops in range(len(levels) - 1, -1, -1):
+        here = (levels[n_hops].join(ends, "id", "left_semi")
+                .select("id", F.lit(n_hops).alias("n_hops"), F.array("id").alias("path"), F.col("before").alias("next")))
+        if found is not None:
+            # The paths so far go on at this distance.
+            before = levels[n_hops].select(F.col("id").alias("next"), "before")
+            found = found.join(before, "next").select("id", "n_hops", F.concat(F.array("next"), "path").alias("path"),
+                                                      F.col("before").alias("next"))
+        found = here if found is None else found.unionByName(here)
+        if n_hops % FOLD == 0 and n_hops:
+            found = staged(found, "paths")
+    return found.drop("next")

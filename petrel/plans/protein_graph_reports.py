@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petrel.operators.graph_algorithms import min_label_components
+from petrel.operators.graph_algorithms import min_label_components, shortest_paths
 from petrel.operators.property_graph import Graph, GraphStore
 from petrel.plans.protein_graph import build_graph, load_documents, protein_tables
 from petrel.workspace import scratch_path
@@ -321,3 +321,36 @@ def graph_batch_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
         out = changes if out is None else out.unionByName(changes)
         previous = current
     return out.withColumn("batch", F.col("batch").cast("int"))
+
+
+LITERATURE = ("HAS_REFERENCE", "HAS_AUTHOR")
+
+
+def shortest_paths_of(graph: Graph, protein_id: str | None = None, name: str | None = None,
+                      rel_types: tuple[str, ...] = LITERATURE) -> DataFrame:
+    """A shortest path from a protein to every protein that it is connected to by edges of the given types.
+
+    The protein is given by its id, and by its name where several have that id;
+    without them it is the one with the smallest.  ``path`` has the label and
+    properties of all nodes on the way, both proteins included.  Edges are followed in
+    either direction, and paths may be of any length.
+    """
+    proteins = _nodes(graph, "Protein").select("node_id", F.col("props")["id"].alias("protein_id"), F.col("props")["name"].alias("name"))
+    given = proteins
+    if protein_id is not None:
+        given = given.where(F.col("protein_id") == protein_id)
+    if name is not None:
+        given = given.where(F.col("name") == name)
+    start = given.orderBy("protein_id", "name").limit(1).select(F.col("node_id").alias("id"))
+    edges = graph.edges.where(F.col("rel_type").isin(*rel_types)).select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst"))
+    found = shortest_paths(edges, start, proteins.select(F.col("node_id").alias("id")))
+    steps = found.select("id", "n_hops", F.posexplode("path").alias("place", "node_id")).join(graph.nodes, "node_id")
+    nodes = F.array_sort(F.collect_list(F.struct("place", "label", F.map_entries("props").alias("props"))))
+    whole = steps.groupBy("id", "n_hops").agg(nodes.alias("nodes"))
+    path = F.transform("nodes", lambda x: F.struct(x["label"].alias("label"), F.map_from_entries(x["props"]).alias("props")))
+    return whole.join(proteins, F.col("id") == F.col("node_id")).select("protein_id", "name", "n_hops", path.alias("path"))
+
+
+def protein_shortest_paths(spark: SparkSession, tables_dir: str, protein_id: str | None = None, name: str | None = None) -> DataFrame:
+    """How a given protein is connected to every other one through shared literature."""
+    return shortest_paths_of(build_graph(spark, tables_dir), protein_id, name)

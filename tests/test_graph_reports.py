@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from petrel.operators.graph_algorithms import min_label_components, pagerank
+from petrel.operators.graph_algorithms import min_label_components, pagerank, shortest_paths
 from petrel.operators.property_graph import Graph
 from petrel.plans import contact_graph as cg
 from petrel.plans import protein_graph as pg
@@ -254,3 +254,43 @@ def test_lookup_and_resolve(spark, sf0001, docs, expected):
     entries = sorted((d, p, [ref._text(a) for a in ref._kids(e, "accession")], ref._text(ref._first(e, "name")))
                      for d, _, p, e in ents)
     assert sorted(tuple(r) for r in pg.protein_entries(spark, sf0001).collect()) == [tuple(x) for x in entries]
+
+
+def _distances(edge_pairs, start):
+    around = defaultdict(set)
+    for a, b in edge_pairs:
+        around[a].add(b)
+        around[b].add(a)
+    reached, last = {start: 0}, [start]
+    while last:
+        last = [b for a in last for b in around[a] if b not in reached and reached.setdefault(b, reached[a] + 1)]
+    return reached
+
+
+def test_protein_shortest_paths(graph, expected):
+    nodes, edges = expected
+    pairs = [(s, d) for kind in gr.LITERATURE for s, d in _by_type(edges, kind)]
+    joined = {frozenset(pair) for pair in pairs}
+    proteins = sorted((_props(n)["id"], _props(n)["name"], n) for n in nodes if n[0] == "Protein")
+    for given in (proteins[0], proteins[len(proteins) // 2]):
+        want = {(_props(n)["id"], _props(n)["name"]): hops for n, hops in _distances(pairs, given[2]).items() if n[0] == "Protein"}
+        rows = gr.shortest_paths_of(graph, given[0], given[1]).collect()
+        assert {(r.protein_id, r.name): r.n_hops for r in rows} == want and len(rows) == len(want)
+        for row in rows:
+            path = [(step.label, frozenset(step.props.items())) for step in row.path]
+            ends = [dict(props) for _, props in (path[0], path[-1])]
+            assert (ends[0]["id"], ends[0]["name"]) == given[:2] and (ends[1]["id"], ends[1]["name"]) == (row.protein_id, row.name)
+            assert len(path) == row.n_hops + 1
+            assert all(frozenset(map(_node_key, step)) in {frozenset(map(_node_key, pair)) for pair in joined} for step in zip(path, path[1:]))
+    assert gr.shortest_paths_of(graph, "no such protein").collect() == []
+
+
+def _node_key(node):
+    return node[0], frozenset(_props(node).items())
+
+
+def test_long_paths(spark):
+    chain = spark.createDataFrame([(k, k + 1) for k in range(20)] + [(30, 31), (3, 3)], "src int, dst int")
+    start, ends = (spark.createDataFrame([(k,) for k in ids], "id int") for ids in ([5], [0, 5, 20, 20, 31]))
+    rows = {row["id"]: (row["n_hops"], row["path"]) for row in shortest_paths(chain, start, ends).collect()}
+    assert rows == {0: (5, [5, 4, 3, 2, 1, 0]), 5: (0, [5]), 20: (15, list(range(5, 21)))}
