@@ -13,6 +13,8 @@ per edge and property key, the value of the latest occurrence.
 
 from __future__ import annotations
 
+import uuid
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +25,7 @@ NODE_COLUMNS = ["node_id", "label", "props"]
 EDGE_COLUMNS = ["src_id", "src_label", "src_props", "rel_type",
                 "dst_id", "dst_label", "dst_props", "props"]
 EDGE_KEY = ["src_id", "rel_type", "dst_id"]
+MOST_NODE_FOLDERS = 32
 
 NODE_SCHEMA = "node_id STRING, props MAP<STRING, STRING>, label STRING"
 EDGE_SCHEMA = ("src_id STRING, src_label STRING, src_props MAP<STRING, STRING>, "
@@ -195,20 +198,24 @@ def query_graph(spark: SparkSession, graph: Graph, sql: str, args: dict | None =
 class GraphStore:
     """Graph versions under one root; readers only ever see complete versions.
 
-    Each version is written to its own new folder: nodes partitioned by
-    label, edges by relationship type.  Only after both are written is a
-    row appended to the version log, and readers pick the newest logged
-    version, so a load that stops half-way is never visible, and a rerun
-    simply writes a further version.
+    All versions share two tables: ``nodes`` in a folder for each label, and ``edges``
+    in a folder for each relationship type and bucket of source ids.  A load writes
+    folders of its own beside those of earlier loads.  Its manifest lists the folders
+    that make up its version: the new ones, and all those of the version before that
+    it didn't replace.  So a small load leaves most of a large graph where it is.
 
-    One loader writes to a store at a time.  Every version is a complete
-    copy of the graph, so old version folders can be removed once no reader
-    uses them.
+    Only after everything is written is a row appended to the version log, and
+    readers pick the newest logged version.  What a stopped load has written is in
+    no manifest, and a rerun simply writes a further version.
+
+    One loader writes to a store at a time.  ``edge_buckets`` stays the same for the
+    life of a store.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, edge_buckets: int = 8):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.edge_buckets = edge_buckets
         self.log_path = f"{self.root}/_versions"
 
     def log(self) -> DataFrame | None:
@@ -227,35 +234,78 @@ class GraphStore:
         log = self.log()
         return [] if log is None else log.orderBy("version").collect()
 
-    def read_version_edges(self, path: str) -> DataFrame:
-        return self.spark.read.schema(EDGE_SCHEMA).parquet(f"{path}/edges").select(*EDGE_COLUMNS)
+    def new_version_path(self, version: int) -> str:
+        return f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:8]}"
+
+    # Folders of a table are named by their place below it, which ends with the load that wrote them.
+
+    def _found(self, table: str, load: str) -> list[str]:
+        base = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{table}")
+        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(base, f"{'*' if table == 'nodes' else '*/*'}/load={load}")
+        files = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        start = len(files.makeQualified(base).toString()) + 1
+        return [found.getPath().toString()[start:] for found in files.globStatus(pattern) or []]
+
+    def folders(self, path: str) -> dict[str, list[str]]:
+        """The folders of both tables that make up the version at a path."""
+        rows = self.spark.read.schema("table STRING, folder STRING").parquet(f"{path}/manifest").collect()
+        return {table: sorted(row["folder"] for row in rows if row["table"] == table) for table in ("nodes", "edges")}
+
+    def written(self, path: str) -> dict[str, list[str]]:
+        """The folders that the load of the version at a path has written."""
+        return {table: self._found(table, path.rpartition("/")[2]) for table in ("nodes", "edges")}
+
+    def _read(self, table: str, folders: list[str], schema: str, columns: list[str]) -> DataFrame:
+        if not folders:
+            return self.spark.createDataFrame([], schema).select(*columns)
+        base = f"{self.root}/{table}"
+        return (self.spark.read.schema(schema).option("basePath", base)
+                .parquet(*(f"{base}/{folder}" for folder in folders)).select(*columns))
+
+    def read_nodes(self, folders: list[str]) -> DataFrame:
+        return self._read("nodes", folders, NODE_SCHEMA, NODE_COLUMNS)
+
+    def read_edges(self, folders: list[str]) -> DataFrame:
+        return self._read("edges", folders, EDGE_SCHEMA, EDGE_COLUMNS)
 
     def read_version(self, path: str) -> Graph:
-        nodes = self.spark.read.schema(NODE_SCHEMA).parquet(f"{path}/nodes").select(*NODE_COLUMNS)
-        return Graph(nodes, self.read_version_edges(path))
+        folders = self.folders(path)
+        return Graph(self.read_nodes(folders["nodes"]), self.read_edges(folders["edges"]))
 
     def read(self) -> Graph | None:
         row = self.latest()
         return None if row is None else self.read_version(row["path"])
 
-    def new_version_path(self, version: int) -> str:
-        import uuid
-        return f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:8]}"
+    def _bucket(self) -> Column:
+        return F.pmod(F.crc32("src_id"), F.lit(self.edge_buckets)).cast("int")
+
+    def edge_folders_of(self, edges: DataFrame, folders: list[str]) -> list[str]:
+        """Those of the folders that may hold one of the given edges; at most one name per type and bucket is collected."""
+        parts = {f"rel_type={row[0]}/bucket={row[1]}" for row in edges.select("rel_type", self._bucket()).distinct().collect()}
+        return [folder for folder in folders if folder.rpartition("/")[0] in parts]
 
     def write_nodes(self, nodes: DataFrame, path: str) -> None:
-        nodes.select(*NODE_COLUMNS).write.mode("errorifexists").partitionBy("label").parquet(
-            f"{path}/nodes")
+        load = F.lit(path.rpartition("/")[2])
+        (nodes.select(*NODE_COLUMNS, load.alias("load")).write.mode("append").partitionBy("label", "load")
+         .parquet(f"{self.root}/nodes"))
 
     def write_edges(self, edges: DataFrame, path: str) -> None:
-        edges.select(*EDGE_COLUMNS).write.mode("errorifexists").partitionBy("rel_type").parquet(
-            f"{path}/edges")
-
-    def publish(self, version: int, path: str, note: str = "") -> None:
+        load = F.lit(path.rpartition("/")[2])
+        parts = edges.select(*EDGE_COLUMNS, self._bucket().alias("bucket"), load.alias("load"))
+        (parts.hint("rebalance", F.col("rel_type"), F.col("bucket")).write.mode("append")
+         .partitionBy("rel_type", "bucket", "load").parquet(f"{self.root}/edges"))
+
+    def publish(self, version: int, path: str, note: str = "", kept: dict[str, list[str]] | None = None) -> None:
+        """Make what was written for a version visible, together with the ``kept`` folders of earlier loads."""
+        written = self.written(path)
+        rows = [(table, folder) for table in written for folder in [*(kept or {}).get(table, []), *written[table]]]
+        self.spark.createDataFrame(rows, "table STRING, folder STRING").coalesce(1).write.parquet(f"{path}/manifest")
         row = [(version, path, note)]
         (self.spark.createDataFrame(row, "version INT, path STRING, note STRING")
          .coalesce(1).write.mode("append").parquet(self.log_path))
 
     def commit(self, graph: Graph, note: str = "") -> int:
+        """Write a whole graph as the next version."""
         latest = self.latest()
         version = 1 if latest is None else latest["version"] + 1
         path = self.new_version_path(version)
@@ -263,3 +313,37 @@ class GraphStore:
         self.write_edges(graph.edges, path)
         self.publish(version, path, note)
         return version
+
+    def merge(self, edge_occurrences: DataFrame, other_nodes: DataFrame, path: str, version: int, note: str = "") -> None:
+        """Merge edges, the nodes they lead to and ``other_nodes`` into the newest version, as version ``version``.
+
+        Only the edge folders that may hold one of the edges are read and replaced.
+        Nodes never change, so new ones are added in folders of their own; a label
+        with ``MOST_NODE_FOLDERS`` of these gets a single new one.
+        """
+        latest = self.latest()
+        kept = {"nodes": [], "edges": []} if latest is None else self.folders(latest["path"])
+        touched = self.edge_folders_of(edge_occurrences, kept["edges"]) if kept["edges"] else []
+        stored = self.read_edges(touched) if touched else None
+        self.write_edges(merge_edges(stored, edge_occurrences), path)
+        # Every node but those given is the target of an edge, so the edges need not be worked out again.
+        targets = self.read_edges(self.written(path)["edges"]).select(
+            F.col("dst_id").alias("node_id"), F.col("dst_label").alias("label"), F.col("dst_props").alias("props"))
+        nodes = distinct_nodes(other_nodes.select(*NODE_COLUMNS).unionByName(targets))
+        if kept["nodes"]:
+            nodes = merge_nodes(self.read_nodes(kept["nodes"]), nodes)[1]
+        counts = Counter(folder.partition("/")[0] for folder in kept["nodes"])
+        crowded = [folder for folder in kept["nodes"] if counts[folder.partition("/")[0]] >= MOST_NODE_FOLDERS]
+        self.write_nodes(nodes.unionByName(self.read_nodes(crowded)) if crowded else nodes, path)
+        replaced = {*touched, *crowded}
+        self.publish(version, path, note, {table: [x for x in kept[table] if x not in replaced] for table in kept})
+
+    def unused_folders(self, versions: int = 1) -> list[str]:
+        """Folders that none of the last ``versions`` versions uses, left by older ones and by stopped loads.
+
+        They can be deleted while no load is running and nobody reads an older version.
+        """
+        used = {f"{table}/{folder}" for row in self.versions()[-versions:]
+                for table, folders in self.folders(row["path"]).items() for folder in folders}
+        return sorted(f"{self.root}/{name}" for table in ("nodes", "edges") for folder in self._found(table, "*")
+                      if (name := f"{table}/{folder}") not in used)

@@ -20,7 +20,6 @@ from petrel.operators.property_graph import (
     Graph,
     GraphStore,
     detach_delete,
-    distinct_nodes,
     lookup_by_property,
     merge_edges,
     merge_nodes,
@@ -182,23 +181,11 @@ def load_documents(spark: SparkSession, docs: DataFrame, schemas: DataFrame, sto
     if latest_only:
         entries = pr.latest_entries(entries)
     _, edge_occ = pr.graph_elements(entries, legacy=legacy)
-    stored = store.read()
     latest = store.latest()
     version = 1 if latest is None else latest["version"] + 1
     path = store.new_version_path(version)
     rejects.write.parquet(f"{path}/quarantine")
-    # Edges first: every node but a protein is the target of an edge, so the
-    # node table is the proteins plus the targets of the written edges, and
-    # the entries are exploded only once.
-    store.write_edges(merge_edges(None if stored is None else stored.edges, edge_occ), path)
-    written = store.read_version_edges(path)
-    proteins = pr.protein_nodes(entries)
-    targets = written.select(F.col("dst_id").alias("node_id"), F.col("dst_label").alias("label"),
-                             F.col("dst_props").alias("props"))
-    new_nodes = proteins.unionByName(targets)
-    nodes = distinct_nodes(new_nodes) if stored is None else merge_nodes(stored.nodes, new_nodes)[0]
-    store.write_nodes(nodes, path)
-    store.publish(version, path, note)
+    store.merge(edge_occ, pr.protein_nodes(entries), path, version, note)
     return LoadResult(store.read(), rejects, version, parsed)
 
 

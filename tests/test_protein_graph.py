@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -247,3 +249,39 @@ def test_query_keeps_the_callers_views(spark, tmp_dir):
     assert spark.table("nodes").count() == 3
     spark.catalog.dropTempView("nodes")
     assert not spark.catalog.tableExists("edges")
+
+
+def test_versions_share_the_folders_that_a_load_leaves_alone(spark, tmp_dir, monkeypatch):
+    from petrel.operators import property_graph
+    monkeypatch.setattr(property_graph, "MOST_NODE_FOLDERS", 3)
+    docs, schemas = _sample_frames(spark)
+    store = GraphStore(spark, f"{tmp_dir}/graph", edge_buckets=64)
+    pg.load_documents(spark, docs, schemas, store)
+    graphs, samples = [store.read()], [(1, 1, SAMPLE)]
+    for k in range(2, 6):
+        # Made up for this test: the same record under other accessions, with another status and position.
+        other = SAMPLE.replace("X0000", f"Y{k}000").replace('"10"', f'"{k}0"')
+        samples.append((k, k, other))
+        before = store.folders(store.latest()["path"])
+        batch = docs.withColumn("xml", F.lit(other)).withColumn("doc_id", F.lit(k).cast("bigint")).withColumn("batch", F.lit(k))
+        pg.load_documents(spark, batch, schemas, store)
+        after = store.folders(store.latest()["path"])
+        assert set(before["edges"]) & set(after["edges"])
+        if k == 2:
+            assert set(before["nodes"]) < set(after["nodes"])
+        nodes, edges = ref.graph(samples, ns="{%s}" % SAMPLE_NS)
+        assert ref.spark_nodes(store.read().nodes) == nodes
+        assert ref.spark_edges(store.read().edges) == edges
+        assert store.read().nodes.count() == len(nodes)
+    assert max(Counter(x.partition("/")[0] for x in after["nodes"]).values()) <= 3
+    assert ref.spark_nodes(graphs[0].nodes) == ref.graph(samples[:1], ns="{%s}" % SAMPLE_NS)[0]
+
+    # A load that stops after writing its tables is not seen, and its folders can go with those of old versions.
+    stopped = store.new_version_path(9)
+    store.write_nodes(graphs[0].nodes, stopped)
+    store.write_edges(graphs[0].edges, stopped)
+    assert store.folders(store.latest()["path"]) == after
+    unused = store.unused_folders()
+    assert any(stopped.rpartition("/")[2] in folder for folder in unused)
+    assert not {f"{store.root}/{table}/{folder}" for table in after for folder in after[table]} & set(unused)
+    assert len(store.unused_folders(versions=9)) < len(unused)
