@@ -33,6 +33,8 @@ def _parser() -> argparse.ArgumentParser:
     graph.add_argument("store")
     graph.add_argument("--schema-name", default="records_strict")
     graph.add_argument("--batch", type=int, default=1)
+    graph.add_argument("--on-invalid", choices=["fail", "quarantine"], default="fail",
+                       help="whether an invalid document stops the load or is set aside")
     return parser
 
 
@@ -58,7 +60,7 @@ def main(argv: list[str] | None = None) -> int:
         docs = read_xml_documents(spark, args.docs, args.batch)
         schemas = spark.read.parquet(args.schemas)
         result = load_documents(spark, docs, schemas, GraphStore(spark, args.store),
-                                schema_name=args.schema_name)
+                                schema_name=args.schema_name, on_invalid=args.on_invalid)
         print(f"published version {result.version}; rejected {result.rejects.count()} documents")
     return 0
 

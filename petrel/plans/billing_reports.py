@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from petrel.functions.billing import STANDARD_TARIFF, THREE_BAND_TARIFF, Tariff, md5_id
+from petrel.functions.billing import STANDARD_TARIFF, THREE_BAND_TARIFF, Tariff, md5_id, sms_amount, sms_rate
 from petrel.operators.billing import (
     flag_free,
     free_ids,
@@ -97,9 +97,9 @@ def sms_revenue_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     free = read_table(spark, tables_dir, "free_destinations")
     valid = F.col("id_source").isNotNull() & F.col("id_destination").isNotNull()
     flagged = flag_free(events, free)
-    rate = F.when(F.col("is_free"), 0.0).when(F.col("region").between(1, 5), 1.5).otherwise(2.0)
+    amount = sms_amount(sms_rate(F.col("is_free"), F.col("region")), F.col("sms"))
     return (flagged
-            .withColumn("amount", F.when(valid, rate * F.col("sms").cast("double")))
+            .withColumn("amount", F.when(valid, amount))
             .groupBy("file_name")
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.count(F.when(valid, 1)).alias("n_valid"),

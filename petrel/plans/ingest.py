@@ -13,7 +13,7 @@ import posixpath
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
@@ -23,6 +23,7 @@ from petrel.sources.fixed_width import scan_fixed_width
 from petrel.sources.ingest_config import IngestConfig, config_problem, parse_config
 from petrel.sources.sinks import repartition_output, write_dataset
 from petrel.sources.tables import read_table
+from petrel.workspace import path_exists
 
 
 def resolve(base_dir: str | None, path: str) -> str:
@@ -148,7 +149,7 @@ def run_configs(spark: SparkSession, configs: DataFrame, base_dir: str,
     Configs are job definitions, a handful of small rows, so they are read
     on the driver and each valid one launches its own Spark job.  A config
     is rejected when its check fails (nothing is read or written), failed
-    when its run raises, else written with the number of rows in its target.
+    when its run raises, else written with the number of rows that this run wrote.
     """
     reports = []
     for row in configs.select("config_id", "config_json").orderBy("config_id").collect():
@@ -161,8 +162,13 @@ def run_configs(spark: SparkSession, configs: DataFrame, base_dir: str,
             from dataclasses import replace
             config = replace(config, target=posixpath.join(targets_dir, f"config_{row['config_id']}"))
         try:
-            target = write_output(prepare(spark, config, base_dir), config, base_dir)
-            written = spark.read.parquet(target).count()
+            # Nothing runs, and so nothing is counted, if an existing target is to be left alone.
+            if config.savemode == "ignore" and path_exists(spark, resolve(base_dir, config.target)):
+                reports.append(RunReport(row["config_id"], "written", 0))
+                continue
+            seen = Observation()
+            write_output(prepare(spark, config, base_dir).observe(seen, F.count(F.lit(1)).alias("rows")), config, base_dir)
+            written = seen.get["rows"]
             reports.append(RunReport(row["config_id"], "written", written))
         except Exception as err:
             reports.append(RunReport(row["config_id"], "failed", None, str(err).splitlines()[0]))

@@ -167,16 +167,23 @@ def graph_occurrences(parsed: DataFrame, legacy: bool = False) -> tuple[DataFram
 
 def load_documents(spark: SparkSession, docs: DataFrame, schemas: DataFrame, store: GraphStore,
                    schema_name: str = STRICT_SCHEMA, legacy: bool = False,
-                   note: str = "", latest_only: bool = False) -> LoadResult:
+                   note: str = "", latest_only: bool = False, on_invalid: str = "fail") -> LoadResult:
     """Validate, extract and merge documents into ``store``; publish a new version.
 
-    Invalid documents are written to the version's quarantine folder and go
-    no further.  Stored nodes are never changed; stored edges take the
+    An invalid document stops the load before it writes anything to the store.
+    With ``on_invalid="quarantine"`` invalid documents are written to the version's
+    quarantine folder instead, and the others are loaded.  Stored nodes are never changed; stored edges take the
     properties supplied by the new documents.  ``latest_only`` takes just the
     last of the documents' entries for each first accession.
     """
     parsed = parse_protein_docs(spark, docs, schemas, schema_name)
     rejects = quarantined(parsed, schema_name)
+    if on_invalid == "fail":
+        named = [f"{row['file_name']} ({row['doc_id']}): {row['error']}" for row in rejects.orderBy("doc_id").limit(5).collect()]
+        if named:
+            raise ValueError("invalid documents, nothing was loaded: " + "; ".join(named))
+    elif on_invalid != "quarantine":
+        raise ValueError(f"on_invalid is 'fail' or 'quarantine', not {on_invalid!r}")
     entries = pr.explode_entries(parsed, first_only=legacy)
     if latest_only:
         entries = pr.latest_entries(entries)
@@ -200,7 +207,7 @@ def load_in_batches(spark: SparkSession, docs: DataFrame, schemas: DataFrame, st
     result = None
     for batch in batches if batches is not None else batches_of(docs):
         result = load_documents(spark, docs.where(F.col("batch") == batch), schemas, store,
-                                legacy=legacy, note=f"batch {batch}")
+                                legacy=legacy, note=f"batch {batch}", on_invalid="quarantine")
     return result
 
 
@@ -213,7 +220,8 @@ def load_all(spark: SparkSession, tables_dir: str, store_root: str | None = None
     """Load every document of ``protein_docs`` at once into a new store."""
     docs, schemas = protein_tables(spark, tables_dir)
     store = GraphStore(spark, store_root or scratch_path(spark, "protein-graph"))
-    return load_documents(spark, docs, schemas, store, legacy=legacy, note="all", latest_only=latest_only)
+    return load_documents(spark, docs, schemas, store, legacy=legacy, note="all", latest_only=latest_only,
+                          on_invalid="quarantine")
 
 
 def build_graph(spark: SparkSession, tables_dir: str, store_root: str | None = None,
@@ -259,7 +267,7 @@ def _graph_of_batches(spark: SparkSession, tables_dir: str, batches: list[int])
     docs, schemas = protein_tables(spark, tables_dir)
     store = GraphStore(spark, scratch_path(spark, "protein-graph-part"))
     subset = docs.where(F.col("batch").isin(batches))
-    return load_documents(spark, subset, schemas, store, note=str(batches)).graph
+    return load_documents(spark, subset, schemas, store, note=str(batches), on_invalid="quarantine").graph
 
 
 def graph_node_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -308,7 +316,7 @@ def detach_delete_proteins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Edges left after deleting every Protein node and its edges; stored as a new version."""
     docs, schemas = protein_tables(spark, tables_dir)
     store = GraphStore(spark, scratch_path(spark, "protein-graph-delete"))
-    graph = load_documents(spark, docs, schemas, store).graph
+    graph = load_documents(spark, docs, schemas, store, on_invalid="quarantine").graph
     store.commit(detach_delete(graph, "Protein"), note="detach delete Protein")
     return store.read().edge_view()
 

@@ -315,7 +315,8 @@ def graph_batch_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = None
     previous = None
     for batch in batches_of(docs):
-        load_documents(spark, docs.where(F.col("batch") == batch), schemas, store, note=f"batch {batch}")
+        load_documents(spark, docs.where(F.col("batch") == batch), schemas, store, note=f"batch {batch}",
+                       on_invalid="quarantine")
         current = store.read()
         changes = batch_changes(previous, current, batch)
         out = changes if out is None else out.unionByName(changes)

@@ -5,6 +5,9 @@ from __future__ import annotations
 import gzip
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from petrel.sources.event_files import EventFileLoader, read_csv_inferred, read_event_files
 
 HEADER = "id_source,id_destination,region,date,hour,calls,seconds,sms\n"
@@ -54,3 +57,18 @@ def test_corrected_file_replaces_all_its_rows(spark, tmp_dir):
         assert sorted((r.id_destination, r.date, r.sms) for r in loader.read().collect()) == [
             ("b", 20260301, 3), ("b", 20260301, 3), ("c", 20260301, 4)]
     assert loader.load_all(f"{tmp_dir}/fixed") == []
+
+
+def test_many_files_load_at_once(spark, tmp_dir):
+    # Event rows made up for this test.
+    for k in range(60):
+        _write(f"{tmp_dir}/in/region {k % 3}", f"events_{k // 3}.csv.gz", [f"a,b,1,2026030{1 + k % 2},9,1,30,{k}\n"])
+    loader = EventFileLoader(spark, f"{tmp_dir}/table")
+    assert len(loader.load_all(f"{tmp_dir}/in")) == 60
+    assert spark.read.parquet(loader.log_path).select("delivery").distinct().count() == 1
+    assert {(r.file_name, r.sms) for r in loader.read().collect()} == {(f"region {k % 3}/events_{k // 3}.csv.gz", k) for k in range(60)}
+
+
+def test_missing_source_folder_is_an_error(spark, tmp_dir):
+    with pytest.raises(AnalysisException):
+        EventFileLoader(spark, f"{tmp_dir}/table").load_all(f"{tmp_dir}/mistyped")

@@ -174,3 +174,19 @@ def test_empty_overwrite_deletes_nothing(spark, tmp_dir):
     _write(tmp_dir, "quotes.csv", QUOTES_CSV.splitlines()[0] + "\n")
     ingest.job_ingest(spark, csv_config(partition_by="stock"), tmp_dir)
     assert spark.read.parquet(target).count() == before
+
+
+def test_runs_report_the_rows_they_wrote(spark, tmp_dir):
+    # Quote rows made up for this test.
+    with open(f"{tmp_dir}/quotes.csv", "w") as file:
+        file.write("stock,price\nAAA,1.5\nBBB,2.5\n")
+    def config(mode):
+        return json.dumps({"source": "quotes.csv", "target": "out", "add_columns": {},
+                           "metadata": {"extension": "csv", "sep": ",", "header": True,
+                                        "columns": [{"name": "stock", "type": "string"}, {"name": "price", "type": "double"}]},
+                           "parquet": {"number_of_files": 1, "compression": "gzip", "savemode": mode}})
+    configs = spark.createDataFrame([(k, config(mode)) for k, mode in enumerate(["append", "append", "ignore", "error"])],
+                                    "config_id bigint, config_json string")
+    reports = ingest.run_configs(spark, configs, tmp_dir)
+    assert [(r.status, r.rows_written) for r in reports] == [("written", 2), ("written", 2), ("written", 0), ("failed", None)]
+    assert spark.read.parquet(f"{tmp_dir}/out").count() == 4

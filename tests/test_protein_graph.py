@@ -170,7 +170,10 @@ def test_sample_record_counts(spark, tmp_dir):
     docs, schemas = _sample_frames(spark, [(2, "cut.xml", 1, truncated), (3, "bad.xml", 1, no_accession),
                                            (4, "none.xml", 1, None)])
     store = GraphStore(spark, f"{tmp_dir}/graph")
-    result = pg.load_documents(spark, docs, schemas, store)
+    with pytest.raises(ValueError, match="cut.xml"):
+        pg.load_documents(spark, docs, schemas, store)
+    assert store.read() is None
+    result = pg.load_documents(spark, docs, schemas, store, on_invalid="quarantine")
     assert sorted(r.doc_id for r in result.rejects.collect()) == [2, 3, 4]
     nodes = result.graph.nodes
     assert nodes.count() == 16 and result.graph.edges.count() == 17
@@ -187,7 +190,7 @@ def test_sample_record_counts(spark, tmp_dir):
     want_nodes, want_edges = ref.graph([(1, 1, SAMPLE)], ns="{%s}" % SAMPLE_NS)
     assert ref.spark_nodes(nodes) == want_nodes
     assert ref.spark_edges(result.graph.edges) == want_edges
-    again = pg.load_documents(spark, docs, schemas, store)
+    again = pg.load_documents(spark, docs, schemas, store, on_invalid="quarantine")
     assert again.graph.nodes.count() == 16 and again.graph.edges.count() == 17
     assert again.version == 2
 

@@ -22,7 +22,7 @@ def test_files_load_like_table(spark, sf0001, tmp_dir):
     docs = read_xml_documents(spark, f"{tmp_dir}/docs")
     assert docs.count() == len(rows)
     schemas = spark.read.parquet(f"{sf0001}/xml_schemas.parquet")
-    result = pg.load_documents(spark, docs, schemas, GraphStore(spark, f"{tmp_dir}/graph"))
+    result = pg.load_documents(spark, docs, schemas, GraphStore(spark, f"{tmp_dir}/graph"), on_invalid="quarantine")
     nodes, _ = ref.graph([(1, 1, r.xml) for r in rows])
     assert ref.spark_nodes(result.graph.nodes) == nodes
 
