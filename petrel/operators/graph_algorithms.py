@@ -9,15 +9,18 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, LongType, StringType
 
 from petrel.workspace import Rounds, shared_dir, staged
 
 
 FEW_LINKS = 10_000
+PLAIN = (StringType, BinaryType, LongType)  # types that Python orders as Spark does
 
 
 def _contracted(links: DataFrame, draw: int) -> DataFrame:
@@ -34,23 +37,28 @@ def _contracted(links: DataFrame, draw: int) -> DataFrame:
     return best.select("from", F.when(place("to") < place("from"), F.col("to")).otherwise(F.col("from")).alias("to"))
 
 
-def _joined_at_once(links: DataFrame) -> DataFrame:
-    """As :func:`_contracted`, but down to one vertex for each component, in one task; for a few links only."""
+def _joined_at_once(links: DataFrame, src: str, dst: str) -> DataFrame:
+    """Every vertex ``from`` and the smallest one connected to it, ``to``, found in one task; for a few links only."""
+    kind = links.schema[src].dataType.simpleString()
+
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents: dict[int, int] = {}
+        parents: dict[Any, Any] = {}
 
-        def top(vertex: int) -> int:
+        def top(vertex: Any) -> Any:
             while (parent := parents.setdefault(vertex, vertex)) != vertex:
                 parents[vertex] = vertex = parents[parent]
             return vertex
 
         for batch in batches:
+            plain = batch.schema.types[0]
             for one, other in zip(*(column.to_pylist() for column in batch.columns)):
-                parents[top(one)] = top(other)
-        yield pa.RecordBatch.from_arrays([pa.array(list(parents), pa.int64()), pa.array([top(x) for x in list(parents)], pa.int64())],
-                                         ["from", "to"])
+                least, most = sorted((top(one), top(other)))
+                parents[most] = least
+        if parents:
+            yield pa.RecordBatch.from_arrays([pa.array(list(parents), plain), pa.array([top(x) for x in list(parents)], plain)],
+                                             ["from", "to"])
 
-    return links.select("a", "b").coalesce(1).mapInArrow(join, "from bigint, to bigint")
+    return links.select(src, dst).coalesce(1).mapInArrow(join, f"from {kind}, to {kind}")
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -58,12 +66,17 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
 
     Vertices are numbered once.  In each round they merge with one next to them,
     and only the links between merged vertices go on, at most half as many
-    vertices each time.  The last ``FEW_LINKS`` are joined in one task.  Each
-    round is written to the shared folder, so a lost executor costs no more than
-    a round; its files are removed at the end.
+    vertices each time.  The last ``FEW_LINKS``, or all if there are no more, are
+    joined in one task.  Each round is written to the shared folder, so a lost
+    executor costs no more than a round; its files are removed at the end.
     """
-    rounds = Rounds("components")
-    pairs = edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).where("src != dst")
+    rounds, seen = Rounds("components"), Observation()
+    pairs = rounds.staged(edges.select(F.col(src).alias("src"), F.col(dst).alias("dst")).where("src != dst")
+                          .observe(seen, F.count(F.lit(1)).alias("links")))
+    if seen.get["links"] <= FEW_LINKS and isinstance(kind := pairs.schema["src"].dataType, PLAIN) and kind == pairs.schema["dst"].dataType:
+        found = rounds.staged(_joined_at_once(pairs, "src", "dst").select(F.col("from").alias("id"), F.col("to").alias("component")))
+        rounds.drop_all_but(1)
+        return found
     names = rounds.staged(pairs.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
                           .select("id", F.monotonically_increasing_id().alias("now")))
     links = (pairs.join(names.select(F.col("id").alias("src"), F.col("now").alias("a")), "src")
@@ -73,7 +86,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         seen = Observation()
         links = rounds.staged(links.observe(seen, F.count(F.lit(1)).alias("links")))
         few = seen.get["links"] <= FEW_LINKS
-        merged = rounds.staged(_joined_at_once(links) if few else _contracted(links, number))
+        merged = rounds.staged(_joined_at_once(links, "a", "b") if few else _contracted(links, number))
         names = names.join(merged, F.col("now") == F.col("from"), "left").select("id", F.coalesce("to", "now").alias("now"))
         number += 1
         if number % 4 == 0:
