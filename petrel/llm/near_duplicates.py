@@ -9,9 +9,11 @@ links of at least the wanted similarity connect.
 Equal word sequences are one text from the start.  Texts that meet in a band are
 not compared pair by pair but with the text that meets most others.  Those unlike
 it are then compared with texts that share one of their rarest shingles, as every
-similar text must: four, sixteen and more of them at a time, until each pair there
+similar text must: 64 of them, then 4,096 and more at a time, until each pair there
 is compared or in one group.  Groups are joined after each time, so most copies in
-a large group need few comparisons.
+a large group need few comparisons.  Two texts whose shingles from the shared one
+on weigh too little to make them similar are not compared there: similar texts
+always weigh enough from the first one that they share.
 """
 
 from __future__ import annotations
@@ -155,11 +157,13 @@ def rarest_shingles(text: Column, weights: np.ndarray, threshold: float) -> Colu
     """As many of a text's rarest shingles as any text of at least that similarity must share one of.
 
     All shared shingles weigh at least ``threshold`` times the text, so the first of
-    them, by rarity, comes before what is left weighs less.
+    them, by rarity, comes before what is left weighs less.  Each is a struct of
+    ``band``, the shingle, ``rest``, the weight of it and all less rare ones, and
+    ``weight``, that of the whole text.
     """
-    @F.arrow_udf("array<bigint>")
+    @F.arrow_udf("array<struct<band:bigint,rest:double,weight:double>>")
     def pick(texts: pa.Array) -> pa.Array:
-        out = []
+        bands, rests, totals, ends = [np.zeros(0, np.int64)], [np.zeros(0)], [np.zeros(0)], [0]
         for words, rows in word_hashes(texts):
             grams, counts, starts = shingles(words, rows)
             rarity = weights[(grams >> np.uint64(64 - WEIGHT_BITS)).astype(np.int64)]
@@ -167,8 +171,14 @@ def rarest_shingles(text: Column, weights: np.ndarray, threshold: float) -> Colu
             for a, b in zip(starts[:-1], starts[1:]):
                 order = np.lexsort((grams[a:b], -rarity[a:b])) + a
                 after = np.cumsum(weight[order][::-1])[::-1]
-                out.append(grams[order[after >= (threshold - 1e-9) * weight[a:b].sum()]].view(np.int64))
-        return pa.array(out, pa.list_(pa.int64()))
+                total = weight[a:b].sum()
+                first = order[after >= (threshold - 1e-9) * total]
+                bands.append(grams[first].view(np.int64))
+                rests.append(after[:len(first)])
+                totals.append(np.full(len(first), total))
+                ends.append(ends[-1] + len(first))
+        picked = pa.StructArray.from_arrays([pa.array(np.concatenate(x)) for x in (bands, rests, totals)], ["band", "rest", "weight"])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), picked)
 
     return pick(text)
 
@@ -223,7 +233,7 @@ def _links(found: DataFrame, texts: DataFrame, weights: np.ndarray, threshold: f
     compared = staged(alike(pairs), "compared")
     links = [compared.where("alike").select("content", "leader")]
     members = _members_by_shingle(texts, partners, compared.where("NOT alike"), weights, threshold)
-    merged, count = links[0], 4
+    merged, count = links[0], 64
     while True:
         members = _still_apart(members, merged)
         if members.isEmpty():
@@ -232,24 +242,26 @@ def _links(found: DataFrame, texts: DataFrame, weights: np.ndarray, threshold: f
         largest = members.where("unlike").groupBy("content", "partners").agg(F.max(F.struct("n", "band")).alias("largest"))
         leaders = staged(_first(largest, "largest", count).select("content", F.lit(True).alias("leads")), "leaders")
         members = members.drop("n").join(leaders, "content", "left")
-        leading = members.where("leads").select("band", F.col("content").alias("leader"),
-                                                F.col("component").alias("leader_component"))
-        pairs = (members.join(leading, "band").where("component != leader_component AND (leads IS NULL OR content > leader)")
+        leading = members.where("leads").select("band", F.col("content").alias("leader"), F.col("component").alias("leader_component"),
+                                                F.col("rest").alias("leader_rest"), F.col("weight").alias("leader_weight"))
+        # Similar texts share at least this part of their summed weights.
+        enough = F.least("rest", "leader_rest") >= (F.col("weight") + F.col("leader_weight")) * (threshold / (1 + threshold) - 1e-9)
+        pairs = (members.join(leading, "band").where(enough).where("component != leader_component AND (leads IS NULL OR content > leader)")
                  .select("content", "leader", "component", "leader_component").distinct())
         compared = staged(alike(pairs).where("alike"), "links")
         links.append(compared.select("content", "leader"))
         merged = compared.select("component", "leader_component")
         members = members.where("leads IS NULL").drop("leads")
-        count *= 4
+        count *= 64
 
 
 def _members_by_shingle(texts: DataFrame, partners: DataFrame, unlike: DataFrame, weights: np.ndarray,
                         threshold: float) -> DataFrame:
     """Texts by the rare shingles they share with one that was unlike its band's first, each its own component."""
-    members = staged(texts.select("content", F.explode(rarest_shingles(F.col("text"), weights, threshold)).alias("band"))
+    members = staged(texts.select("content", F.inline(rarest_shingles(F.col("text"), weights, threshold)))
                      .join(partners, "content")
                      .join(unlike.select("content", F.lit(True).alias("unlike")).distinct(), "content", "left"), "rare-shingles")
-    return members.select("band", "content", "partners", F.coalesce("unlike", F.lit(False)).alias("unlike"),
+    return members.select("band", "content", "rest", "weight", "partners", F.coalesce("unlike", F.lit(False)).alias("unlike"),
                           F.col("content").alias("component"))
 
 
