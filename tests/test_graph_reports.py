@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import pytest
 
+from petrel.operators import graph_algorithms
 from petrel.operators.graph_algorithms import min_label_components, pagerank, shortest_paths
 from petrel.operators.property_graph import Graph
 from petrel.plans import contact_graph as cg
@@ -294,3 +295,14 @@ def test_long_paths(spark):
     start, ends = (spark.createDataFrame([(k,) for k in ids], "id int") for ids in ([5], [0, 5, 20, 20, 31]))
     rows = {row["id"]: (row["n_hops"], row["path"]) for row in shortest_paths(chain, start, ends).collect()}
     assert rows == {0: (5, [5, 4, 3, 2, 1, 0]), 5: (0, [5]), 20: (15, list(range(5, 21)))}
+
+
+@pytest.mark.parametrize("few", [5, 10_000])
+def test_components_in_rounds_and_at_once(spark, monkeypatch, few):
+    """A long path, a star and a pair, of text ids; an edge to itself and a null end connect nothing."""
+    monkeypatch.setattr(graph_algorithms, "FEW_LINKS", few)
+    edges = [(f"p{k:03}", f"p{k + 1:03}") for k in range(60)] + [("s", f"t{k}") for k in range(20)] + [("b", "a"), ("x", "x"), ("y", None)]
+    found = graph_algorithms.connected_components(spark.createDataFrame(edges, "src string, dst string")).collect()
+    expected = {f"p{k:03}": "p000" for k in range(61)} | {f"t{k}": "s" for k in range(20)} | {"s": "s", "a": "a", "b": "a"}
+    assert len(found) == len(expected) and dict(found) == expected
+    assert graph_algorithms.connected_components(spark.createDataFrame([], "src string, dst string")).count() == 0
