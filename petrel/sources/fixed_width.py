@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petrel.functions.text import fixed_slice, lenient_cast, parse_day_first_timestamp, trim_strings
+from petrel.sources.file_order import with_place
 from petrel.sources.ingest_config import ColumnSpec
 
 
@@ -61,20 +62,13 @@ def read_lines(spark: SparkSession, path: str, header: bool = False,
                encoding: str = "utf-8") -> DataFrame:
     """One row per line in column ``value``, blank lines included.
 
-    With ``header`` the first line of each file is left out; finding it takes
-    another pass over the files.
+    With ``header`` the first line of each file is left out, in the same pass.
     """
     charset = _spark_charset(encoding)
     lines = spark.read.option("recursiveFileLookup", "true").text(path)
     if charset != "UTF-8":
         lines = lines.withColumn("value", F.decode(F.col("value").cast("binary"), charset))
-    if not header:
-        return lines
-    placed = lines.select("value", F.col("_metadata.file_path").alias("_file"),
-                          F.col("_metadata.file_block_start").alias("_start"),
-                          F.monotonically_increasing_id().alias("_row"))
-    first = placed.groupBy("_file").agg(F.min(F.when(F.col("_start") == 0, F.col("_row"))).alias("_first"))
-    return placed.join(first, "_file").where("_row != _first").select("value")
+    return with_place(lines).where("block > 0 OR number > 1").select("value") if header else lines
 
 
 def scan_fixed_width(spark: SparkSession, path: str, columns: tuple[ColumnSpec, ...],

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from petrel.operators.xml_records import xml_options
+from petrel.sources.file_order import with_place
 
 
 def read_xml_documents(spark: SparkSession, path: str, batch: int = 1) -> DataFrame:
@@ -50,29 +51,34 @@ def read_records_as_documents(spark: SparkSession, path: str, row_tag: str) -> D
     numbers the files by path and ``doc_id`` rises with the place in the file.
     Elements inside comments are left out.  What cannot be cut cleanly, such as an
     element that holds a comment with another one, comes as a malformed document.
+
+    A first pass finds the root tags and the file splits that begin inside a
+    comment.  That is one row per split, no more than Spark's own list of splits,
+    so it is sent to all tasks, and the text stays where it is read.
     """
-    pieces = spark.read.text(path, lineSep=f"</{row_tag}>", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("at"), "value")
+    pieces = spark.read.text(path, lineSep=f"</{row_tag}>", recursiveFileLookup=True).withColumn(
+        "file_name", F.col("_metadata.file_path"))
     # Whether a comment is open after a piece; null if the piece neither opens nor closes one.
     opened, closed = (F.length("value") - F.length(F.substring_index("value", mark, -1)) for mark in ("<!--", "-->"))
     pieces = pieces.withColumn("open", F.when(F.col("value").contains("<!--") | F.col("value").contains("-->"), opened > closed))
 
-    blocks = pieces.groupBy("file_name", "block").agg(
-        F.max_by("open", F.when(F.col("open").isNotNull(), F.col("at"))).alias("last"))
-    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.select("file_name", "block", F.last("last", ignorenulls=True).over(earlier).alias("open_before"))
     first_tag = F.regexp_extract(F.regexp_replace("value", "(?s)<!--.*?-->", ""), r"<[^\s?!][^>]*>", 0)
-    files = (pieces.where("block = 0").groupBy("file_name").agg(F.min_by(first_tag, "at").alias("root"))
-             .withColumn("batch", F.row_number().over(Window.orderBy("file_name")))
-             .withColumn("root_name", F.regexp_extract("root", r"<([^\s>]+)", 1)))
-
-    place = Window.partitionBy("file_name", "block").orderBy("at")
-    before = F.last("open", ignorenulls=True).over(place.rowsBetween(Window.unboundedPreceding, -1))
-    rows = pieces.join(blocks, ["file_name", "block"]).join(files, "file_name").select(
-        "*", F.row_number().over(place).alias("number"), F.coalesce(before, "open_before", F.lit(False)).alias("inside"))
+    at, block = F.monotonically_increasing_id(), F.col("_metadata.file_block_start")
+    splits = (pieces.select("file_name", block.alias("block"), "open", at.alias("at"), F.when(block == 0, first_tag).alias("tag"))
+              .groupBy("file_name", "block").agg(F.max_by("open", F.when(F.col("open").isNotNull(), F.col("at"))).alias("last"),
+                                                 F.min_by("tag", "at").alias("root")))
+    in_file = Window.partitionBy("file_name").orderBy("block")
+    splits = splits.select(
+        "file_name", "block", F.first("root").over(in_file).alias("root"), F.dense_rank().over(Window.orderBy("file_name")).alias("batch"),
+        F.coalesce(F.last("last", ignorenulls=True).over(in_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(False))
+        .alias("open_before")).withColumn("root_name", F.regexp_extract("root", r"<([^\s>]+)", 1))
+
+    rows = with_place(pieces, "open").join(F.broadcast(splits), ["file_name", "block"], "left")
+    # Splits depend on the number of cores, which may change between the passes.
+    batch = F.when(F.col("batch").isNull(), F.raise_error(F.lit("the files were split anew while they were read; read them again")))
+    rows = rows.withColumn("batch", batch.otherwise(F.col("batch")))
     # A comment that began earlier goes up to its end; one that ends later hides the element's end tag.
-    text = F.when(F.col("inside"), F.concat(F.lit("<!--"), "value")).otherwise(F.col("value"))
+    text = F.when(F.coalesce("before", "open_before"), F.concat(F.lit("<!--"), "value")).otherwise(F.col("value"))
     rows = rows.withColumn("value", F.regexp_replace(text, "(?s)<!--.*?-->", "")).where(~F.col("value").contains("<!--"))
     element = F.regexp_extract("value", rf"(?s).*(<{row_tag}[\s>].*)", 1)
     return (rows.withColumn("element", element)

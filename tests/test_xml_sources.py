@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from petrel.operators import protein_records as pr
 from petrel.operators.property_graph import GraphStore
 from petrel.plans import protein_graph as pg
+from petrel.sources.file_order import with_place
 from petrel.sources.xml_documents import read_records_as_documents, read_xml_documents, read_xml_records
 from tests import protein_reference as ref
 
@@ -74,3 +77,40 @@ def test_dump_entries_across_file_splits(spark, sf0001, tmp_dir):
     assert in_order == [f"A{k}" for k in range(60)] + ["Z"]
     assert len({(r.batch, r.doc_id) for r in docs}) == len(docs)
     assert sorted(r.file_name[-5:] for r in spark.read.parquet(f"{tmp_dir}/rejects").collect()) == ["b.xml", "c.xml"]
+
+
+def test_dump_text_is_not_shuffled(spark, tmp_dir):
+    _dump(f"{tmp_dir}/in", "a.xml", _entry("A") + _entry("B"))
+    plan = read_records_as_documents(spark, f"{tmp_dir}/in", "entry")._jdf.queryExecution()
+    steps = plan.explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")).split("\n\n")
+    sent = [step for step in steps if re.match(r"\(\d+\) (Broadcast)?Exchange", step.strip())]
+    assert len(sent) == 3 and not any(" value#" in step or "[value#" in step for step in sent)
+
+
+@pytest.mark.parametrize("batch_rows", [1, 3, 1000])
+def test_places_within_splits(spark, tmp_dir, batch_rows):
+    """Lines of many splits and files against a plain count; every fourth line sets the flag."""
+    os.makedirs(f"{tmp_dir}/in")
+    for name in "abc":
+        with open(f"{tmp_dir}/in/{name}.txt", "w", encoding="utf-8") as file:
+            file.writelines(f"{name}{k:03d}\n" for k in range(100))
+    changed = {"spark.sql.files.maxPartitionBytes": "170", "spark.sql.files.openCostInBytes": "0",
+               "spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}
+    old = {name: spark.conf.get(name) for name in changed}
+    try:
+        for name, value in changed.items():
+            spark.conf.set(name, value)
+        flag = F.substring("value", 2, 3).cast("int")
+        lines = spark.read.text(f"{tmp_dir}/in").withColumn("flag", F.when(flag % 4 == 0, flag % 8 == 0))
+        rows = sorted(with_place(lines, "flag").collect(), key=lambda r: r.value)
+    finally:
+        for name, value in old.items():
+            spark.conf.set(name, value)
+    assert len(rows) == 300 and len({r.block for r in rows}) > 2
+    split, number, before = None, 0, None
+    for row in rows:
+        if (row.value[0], row.block) != split:
+            split, number, before = (row.value[0], row.block), 0, None
+        number += 1
+        assert (row.number, row.before) == (number, before)
+        before = before if row.flag is None else row.flag
