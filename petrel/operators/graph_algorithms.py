@@ -205,3 +205,30 @@ def shortest_paths(edges: DataFrame, start: DataFrame, ends: DataFrame) -> DataF
         if n_hops % FOLD == 0 and n_hops:
             found = staged(found, "paths")
     return found.drop("next")
+
+
+def triangle_counts(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """(id, degree, n_triangles) of every vertex; direction, repeats and loops don't matter.
+
+    Each edge points to its end with more neighbours.  A vertex then points to at
+    most as many others as the square root of twice the number of edges, however many
+    neighbours it has, so those fit one row.  What both ends of an edge point to
+    closes a triangle, and no pairs of neighbours are formed.
+    """
+    links = staged(edges.where(F.col(src) != F.col(dst))
+                   .select(F.least(src, dst).alias("a"), F.greatest(src, dst).alias("b")).distinct(), "links")
+    degrees = staged(links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("degree")), "degrees")
+
+    ends = [degrees.select(F.col("id").alias(end), F.struct("degree", "id").alias(f"rank_{end}")) for end in "ab"]
+    ranked = links.join(ends[0], "a").join(ends[1], "b")
+    low, high = F.least("rank_a", "rank_b"), F.greatest("rank_a", "rank_b")
+    pointed = staged(ranked.select(low["id"].alias("low"), high["id"].alias("high")), "pointed")
+    targets = staged(pointed.groupBy("low").agg(F.collect_list("high").alias("targets")), "targets")
+
+    closed = (pointed.join(targets, "low").join(targets.select(F.col("low").alias("high"), F.col("targets").alias("others")), "high")
+              .select("low", "high", F.array_intersect("targets", "others").alias("common")).where(F.size("common") > 0))
+    corners = closed.select(F.explode(F.concat(
+        F.array(*[F.struct(F.col(end).alias("id"), F.size("common").cast("bigint").alias("n")) for end in ("low", "high")]),
+        F.transform("common", lambda vertex: F.struct(vertex.alias("id"), F.lit(1).cast("bigint").alias("n"))))).alias("corner"))
+    found = corners.groupBy("corner.id").agg(F.sum("corner.n").alias("n_triangles"))
+    return degrees.join(found, "id", "left").select("id", "degree", F.coalesce("n_triangles", F.lit(0)).alias("n_triangles"))

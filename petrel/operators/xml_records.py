@@ -8,6 +8,10 @@ aside whole with a reason; nothing of a rejected document goes further.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from xml.etree import ElementTree
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,3 +62,43 @@ def rejection_reason(xml: Column, schema_name: str) -> Column:
             .when(F.trim(xml) == "", F.lit("empty document"))
             .when(shape_only.isNull(), F.lit("not well-formed XML"))
             .otherwise(F.lit(f"does not conform to XML schema {schema_name}")))
+
+
+def _local(name: str) -> str:
+    return name.rpartition("}")[2]
+
+
+def _values(record: ElementTree.Element) -> Iterator[tuple[int, int | None, str, str]]:
+    """(element_no, parent_no, path, value) of every attribute and text within a record, in document order."""
+    number, waiting = 0, [(record, None, "")]
+    while waiting:
+        element, parent, path = waiting.pop()
+        for name, value in element.items():
+            yield number, parent, f"{path}/@{_local(name)}".lstrip("/"), value
+        if element.text and not len(element):
+            yield number, parent, path, element.text
+        waiting += [(child, number, f"{path}/{_local(child.tag)}".lstrip("/")) for child in reversed(element)]
+        number += 1
+
+
+def record_values(docs: DataFrame, xml_col: str = "xml") -> DataFrame:
+    """One row per attribute and per element text of every record in well-formed documents.
+
+    Records are the elements below a document's root, numbered as ``entry_pos``.
+    ``element_no`` numbers a record's elements from 0, the record itself, in document
+    order, and ``parent_no`` is that of the element around it.  ``path`` joins the
+    element names below the record, an attribute's with ``@`` last.  Names have no
+    namespace.  Text beside child elements is left out, and an empty element has no row.
+    """
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, xml in zip(*(column.to_pylist() for column in batch.columns)):
+                for at, record in enumerate(ElementTree.fromstring(xml)):
+                    rows = [(doc_id, at, *value) for value in _values(record)]
+                    if rows:
+                        yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)], names)
+
+    names = ["doc_id", "entry_pos", "element_no", "parent_no", "path", "value"]
+    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.string(), pa.string()]
+    return docs.select(F.col("doc_id").cast("bigint"), xml_col).mapInArrow(
+        read, "doc_id BIGINT, entry_pos INT, element_no INT, parent_no INT, path STRING, value STRING")

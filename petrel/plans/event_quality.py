@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -136,3 +139,50 @@ WITH v AS (
 SELECT id_source, id_destination, date, hour, CAST(SUM(copies) AS BIGINT) AS n_rows,
        COUNT(*) AS n_versions, MIN(sms) AS min_sms, MAX(sms) AS max_sms
 FROM v GROUP BY id_source, id_destination, date, hour HAVING COUNT(*) > 1"""
+
+
+EVENT_KEY = ["id_source", "id_destination", "date", "hour"]
+EVENT_VALUES = ["region", "calls", "seconds", "sms"]
+
+
+def write_clean_events(events: DataFrame, corrections: DataFrame, folder: str) -> DataFrame:
+    """One row per user pair and hour that all deliveries agree on, written to ``folder``/clean.
+
+    ``corrections`` replace the events of the same files.  Rows that break a field
+    rule go to ``folder``/broken with the rules, and rows whose key was delivered
+    with different values to ``folder``/contradictory, since nothing tells which is
+    right.  ``folder`` must be new.  Copies are combined on each task before the
+    shuffle, so a key or file repeated often stays cheap.
+    """
+    spark = events.sparkSession
+    replaced = corrections.select("file_name").distinct()
+    delivered = events.select(*EVENT_COLUMNS).join(replaced, "file_name", "left_anti").unionByName(corrections.select(*EVENT_COLUMNS))
+    sound, broken = split_quarantine(delivered)
+    broken.write.parquet(f"{folder}/broken")
+
+    ranges = [end(name).alias(f"{end.__name__}_{name}") for name in EVENT_VALUES for end in (F.min, F.max)]
+    filled = [F.count(name).alias(f"n_{name}") for name in EVENT_VALUES]
+    agreed = reduce(and_, [F.expr(f"n_{name} = 0 OR n_{name} = n AND min_{name} = max_{name}") for name in EVENT_VALUES])
+    (sound.groupBy(*EVENT_KEY).agg(F.count(F.lit(1)).alias("n"), *ranges, *filled).where(agreed)
+     .select(*EVENT_KEY, *[F.col(f"min_{name}").alias(name) for name in EVENT_VALUES]).write.parquet(f"{folder}/clean"))
+    clean = spark.read.parquet(f"{folder}/clean")
+    sound.join(clean, EVENT_KEY, "left_anti").write.parquet(f"{folder}/contradictory")
+    return clean.select("id_source", "id_destination", "date", "hour", *EVENT_VALUES)
+
+
+def event_clean_table(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """The events that reports can trust, with corrected files in and doubtful rows set aside."""
+    return write_clean_events(read_table(spark, tables_dir, "telecom_events"), read_table(spark, tables_dir, "telecom_redeliveries"),
+                              folder or scratch_path(spark, "clean-events"))
+
+
+EVENT_CLEAN_TABLE_SQL = f"""
+WITH telecom_events AS (
+  SELECT * FROM telecom_events WHERE file_name IS NULL OR file_name NOT IN (SELECT file_name FROM telecom_redeliveries)
+  UNION ALL BY NAME SELECT * FROM telecom_redeliveries
+), broken AS ({EVENT_QUARANTINE_SQL}
+), versions AS (
+  SELECT DISTINCT id_source, id_destination, date, hour, region, calls, seconds, sms
+  FROM (SELECT * FROM telecom_events EXCEPT SELECT * EXCLUDE reasons FROM broken)
+)
+SELECT * FROM versions QUALIFY COUNT(*) OVER (PARTITION BY id_source, id_destination, date, hour) = 1"""

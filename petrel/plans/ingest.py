@@ -10,7 +10,7 @@ data.
 from __future__ import annotations
 
 import posixpath
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pandas as pd
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -97,7 +97,6 @@ def job_ingest(spark: SparkSession, config_text: str, base_dir: str | None = Non
     """
     config = parse_config(config_text)
     if overrides:
-        from dataclasses import replace
         config = replace(config, **overrides)
     df = prepare(spark, config, base_dir, parse_dates)
     return write_output(df, config, base_dir)
@@ -134,6 +133,44 @@ def ingest_config_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return check_configs(read_table(spark, tables_dir, "ingest_configs"))
 
 
+def value_loss(spark: SparkSession, config: IngestConfig, base_dir: str | None = None) -> DataFrame:
+    """(column_name, n_rows, n_empty, n_lost) per declared column of a config's source.
+
+    ``n_lost`` counts fields that hold something but become NULL under the declared
+    type.  The source is read once as text and once as the ingest reads it, so the
+    figures hold for every format; each pass leaves one row of counts per task.
+    """
+    def counts(rows: DataFrame, column, total) -> DataFrame:
+        names = rows.columns
+        found = rows.agg(total.alias("n_rows"), *[F.count(column(F.col(f"`{name}`"))).alias(f"c{k}") for k, name in enumerate(names)])
+        return found.select("n_rows", F.explode(F.array(*[
+            F.struct(F.lit(name).alias("column_name"), F.col(f"c{k}").alias("n")) for k, name in enumerate(names)])).alias("c"))
+
+    # Text and bytes are taken as they are.
+    plain = [spec.name for spec, field in zip(config.columns, scan_source(spark, config, base_dir).schema)
+             if field.dataType.typeName() in ("string", "binary")]
+    as_text = replace(config, columns=tuple(replace(spec, type="string") for spec in config.columns))
+    given = counts(scan_source(spark, as_text, base_dir), lambda field: F.when(field.cast("string") != "", 1), F.count(F.lit(1)))
+    typed = counts(scan_source(spark, config, base_dir), lambda field: field, F.lit(0).cast("bigint"))
+    both = given.select("c.column_name", "n_rows", F.col("c.n").alias("filled"), F.lit(0).alias("kept")).unionByName(
+        typed.select("c.column_name", "n_rows", F.lit(0).alias("filled"), F.col("c.n").alias("kept")))
+    sums = both.groupBy("column_name").agg(*[F.sum(name).alias(name) for name in ("n_rows", "filled", "kept")])
+    lost = F.when(F.col("column_name").isin(plain), 0).otherwise(F.col("filled") - F.col("kept"))
+    return sums.select("column_name", "n_rows", (F.col("n_rows") - F.col("filled")).alias("n_empty"), lost.alias("n_lost"))
+
+
+def value_loss_of_configs(spark: SparkSession, configs: DataFrame, base_dir: str | None = None) -> DataFrame:
+    """:func:`value_loss` with the ``config_id`` of every valid config whose source exists."""
+    found = spark.createDataFrame([], "config_id BIGINT, column_name STRING, n_rows BIGINT, n_empty BIGINT, n_lost BIGINT")
+    for row in configs.select("config_id", "config_json").collect():
+        if config_problem(row["config_json"]):
+            continue
+        config = parse_config(row["config_json"])
+        if path_exists(spark, resolve(base_dir, config.source)):
+            found = found.unionByName(value_loss(spark, config, base_dir).withColumn("config_id", F.lit(row["config_id"])))
+    return found
+
+
 @dataclass(frozen=True)
 class RunReport:
     config_id: int
@@ -159,8 +196,7 @@ def run_configs(spark: SparkSession, configs: DataFrame, base_dir: str,
             continue
         config = parse_config(row["config_json"])
         if targets_dir:
-            from dataclasses import replace
-            config = replace(config, target=posixpath.join(targets_dir, f"config_{row['config_id']}"))
+                config = replace(config, target=posixpath.join(targets_dir, f"config_{row['config_id']}"))
         try:
             # Nothing runs, and so nothing is counted, if an existing target is to be left alone.
             if config.savemode == "ignore" and path_exists(spark, resolve(base_dir, config.target)):

@@ -26,7 +26,7 @@ from petrel.operators.property_graph import (
     query_graph,
     resolve_endpoints,
 )
-from petrel.operators.xml_records import parse_documents, rejection_reason, stage_xsd
+from petrel.operators.xml_records import parse_documents, record_values, rejection_reason, stage_xsd
 from petrel.sources.graph_csv import read_graph_csv, write_graph_csv
 from petrel.sources.tables import read_table
 from petrel.sources.xml_documents import read_records_as_documents
@@ -150,6 +150,14 @@ def dump_entries(spark: SparkSession, path: str, schemas: DataFrame, rejects_to:
     return parsed.where("valid").select("file_name", entry["accession"].alias("accession"), entry["name"].alias("name"))
 
 
+def protein_entry_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Everything that valid documents hold, known to the graph or not: one row per attribute and text of each entry."""
+    docs, schemas = protein_tables(spark, tables_dir)
+    xsd_path = stage_xsd(spark, schemas, STRICT_SCHEMA)
+    checked = parse_documents(docs.select("doc_id", "xml").repartition("doc_id"), "entry ARRAY<STRUCT<name: STRING>>", xsd_path)
+    return record_values(checked.where("valid"))
+
+
 # Loading the graph -------------------------------------------------------------
 
 @dataclass(frozen=True)

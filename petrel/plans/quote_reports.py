@@ -14,6 +14,7 @@ from petrel.functions.text import DECIMAL_NUMBER
 from petrel.sources.fixed_width import split_fixed_width
 from petrel.sources.ingest_config import ColumnSpec
 from petrel.sources.tables import read_table
+from petrel.workspace import scratch_path, staged
 
 QUOTE_FIELDS = ["stock", "transaction_date", "open_price", "close_price", "max_price",
                 "min_price", "variation"]
@@ -106,8 +107,6 @@ def upsert_quotes(stored: DataFrame | None, updates: DataFrame) -> DataFrame:
 
 def quote_upsert(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Clean delimited quotes upserted into a table keyed by stock and trading day."""
-    from petrel.workspace import scratch_path
-
     target = target or scratch_path(spark, "quote_upsert")
     merged = upsert_quotes(None, clean_quotes(spark, tables_dir))
     merged.write.mode("overwrite").parquet(target)
@@ -169,6 +168,36 @@ def quote_feed_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame
             .select("stock", "day", "delimited_close", "fixed_close", status.alias("status")))
 
 
+def gap_free_history(closes: DataFrame) -> DataFrame:
+    """(stock, day, close, source, daily_return) for every trading day from a stock's first close to its last.
+
+    ``closes`` has a ``close`` and its ``source`` per stock and day.  Trading days
+    are those with a close of any stock.  A day without one repeats the last close
+    before it, with source ``carried``.  Days are numbered, and every close is
+    spread over the numbers up to the next one, so only rows of the result are
+    made.  The return is null on the first day and after a close of 0.
+    """
+    closes = staged(closes, "closes")
+    # One row per day of the calendar at most, so the order of all days fits one task.
+    days = closes.select("day").distinct().select("day", F.row_number().over(Window.orderBy("day")).alias("number"))
+    history = Window.partitionBy("stock").orderBy("number")
+    until = F.coalesce(F.lead("number").over(history) - 1, "number")
+    spread = (closes.join(days, "day").withColumn("until", until).drop("day")
+              .select("stock", "close", "source", F.col("number").alias("since"), F.explode(F.sequence("number", "until")).alias("number")))
+    last = F.lag("close").over(history).cast("double")
+    return (spread.withColumn("daily_return", F.when(last != 0, F.col("close").cast("double") / last - 1)).join(days, "number")
+            .select("stock", "day", "close", F.when(F.col("number") > F.col("since"), "carried").otherwise(F.col("source")).alias("source"),
+                    "daily_return"))
+
+
+def quote_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily closes of both feeds as one history per stock without gaps; the fixed-width feed goes first."""
+    both = quote_feed_reconciliation(spark, tables_dir).where("stock != ''")
+    return gap_free_history(both.select(
+        "stock", "day", F.coalesce("fixed_close", "delimited_close").alias("close"),
+        F.when(F.col("fixed_close").isNotNull(), "fixed").otherwise("delimited").alias("source")).where("close IS NOT NULL"))
+
+
 def quote_latest_per_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most recent quote of every stock (ties go to the later line)."""
     q = dated_fixed_quotes(spark, tables_dir)

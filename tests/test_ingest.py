@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from petrel.plans import ingest
-from petrel.sources.ingest_config import config_problem, parse_config
+from petrel.sources.ingest_config import ColumnSpec, IngestConfig, config_problem, parse_config
 
 # Quote files made up for these tests, with a quoted comma, a blank line and a short line.
 QUOTES_CSV = (
@@ -190,3 +190,18 @@ def test_runs_report_the_rows_they_wrote(spark, tmp_dir):
     reports = ingest.run_configs(spark, configs, tmp_dir)
     assert [(r.status, r.rows_written) for r in reports] == [("written", 2), ("written", 2), ("written", 0), ("failed", None)]
     assert spark.read.parquet(f"{tmp_dir}/out").count() == 4
+
+
+def test_value_loss_by_column(spark, tmp_dir):
+    """Fields made up for this test: numbers that don't fit their type, blanks, quoted nothing and short lines."""
+    os.makedirs(f"{tmp_dir}/csv")
+    os.makedirs(f"{tmp_dir}/fixed")
+    with open(f"{tmp_dir}/csv/a.csv", "w", encoding="utf-8") as file:
+        file.write('name,price\nA,1.5\nB,n/a\n"",\nC, \nD\n')
+    with open(f"{tmp_dir}/fixed/a.txt", "w", encoding="utf-8") as file:
+        file.write("AB 12\n   xx\nCD\n")
+    csv = IngestConfig(source="csv", target="t", extension="csv", header=True, columns=(
+        ColumnSpec("name", "string"), ColumnSpec("price", "double")))
+    fixed = IngestConfig(source="fixed", target="t", extension="text", columns=(ColumnSpec("name", "string", 3), ColumnSpec("n", "integer", 2)))
+    found = [sorted(tuple(row) for row in ingest.value_loss(spark, config, tmp_dir).collect()) for config in (csv, fixed)]
+    assert found == [[("name", 5, 1, 0), ("price", 5, 2, 2)], [("n", 3, 1, 1), ("name", 3, 1, 0)]]

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import count
 
 import pytest
 from pyspark.sql import functions as F
 
 from petrel.operators.property_graph import GraphStore
+from petrel.operators.xml_records import record_values
 from petrel.plans import protein_graph as pg
 from tests import protein_reference as ref
 
@@ -288,3 +290,26 @@ def test_versions_share_the_folders_that_a_load_leaves_alone(spark, tmp_dir, mon
     assert any(stopped.rpartition("/")[2] in folder for folder in unused)
     assert not {f"{store.root}/{table}/{folder}" for table in after for folder in after[table]} & set(unused)
     assert len(store.unused_folders(versions=9)) < len(unused)
+
+
+def test_entry_values_hold_the_whole_record(spark, sf001, docs):
+    def walk(element, parent, path, counter):
+        number = next(counter)
+        here = "/".join(path)
+        yield from ((number, parent, "/".join([*path, f"@{name}"]), value) for name, value in element.attrib.items())
+        if len(element) == 0 and element.text:
+            yield number, parent, here, element.text
+        for child in element:
+            yield from walk(child, number, [*path, child.tag.split("}")[-1]], counter)
+
+    want = [(doc_id, at, *row) for doc_id, _, at, entry in ref.entries(docs) for row in walk(entry, None, [], count())]
+    got = [tuple(row) for row in pg.protein_entry_values(spark, sf001).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str) and len(want) > 1000
+
+
+def test_values_of_unusual_elements(spark):
+    # Made up for this test: prefixes, comments within text, white space alone, empty attributes and text beside elements.
+    xml = ('<r xmlns="a" xmlns:p="b"><e p:v="1" w=""><p:x> </p:x><y>a<!-- no -->b&amp;</y><z/>beside<k>\n<l>é</l></k></e><e/></r>')
+    got = record_values(spark.createDataFrame([(7, xml)], "doc_id int, xml string")).collect()
+    assert [tuple(row) for row in got] == [
+        (7, 0, 0, None, "@v", "1"), (7, 0, 0, None, "@w", ""), (7, 0, 1, 0, "x", " "), (7, 0, 2, 0, "y", "ab&"), (7, 0, 5, 4, "k/l", "é")]

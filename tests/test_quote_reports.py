@@ -123,3 +123,22 @@ def test_feeds_side_by_side(spark, sf0001):
     rows = q.quote_feed_reconciliation(spark, sf0001).collect()
     assert {(r.stock, r.day): (r.delimited_close, r.fixed_close, r.status) for r in rows} == want
     assert len(rows) == len(want)
+
+
+def test_price_history_has_no_gaps(spark, tables):
+    closes = {(r.stock, r.day): (r.delimited_close, r.fixed_close) for r in q.quote_feed_reconciliation(spark, tables).collect()
+              if r.stock and (r.delimited_close is not None or r.fixed_close is not None)}
+    days = sorted({day for _, day in closes})
+    want = []
+    for stock in {stock for stock, _ in closes}:
+        own = [day for day in days if (stock, day) in closes]
+        last = None
+        for day in days[days.index(own[0]):days.index(own[-1]) + 1]:
+            delimited, fixed = closes.get((stock, day), (None, None))
+            close = fixed if fixed is not None else delimited if delimited is not None else last
+            source = "fixed" if fixed is not None else "delimited" if delimited is not None else "carried"
+            want.append((stock, day, close, source, close / last - 1 if last else None))
+            last = close
+    got = [tuple(r) for r in q.quote_price_history(spark, tables).collect()]
+    assert sorted(got, key=lambda r: r[:2]) == sorted(want, key=lambda r: r[:2])
+    assert {r[3] for r in got} == {"fixed", "delimited", "carried"}

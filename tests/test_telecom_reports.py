@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from petrel.plans import billing_reports as br
+from petrel.plans import contact_graph as cg
 from petrel.plans import event_quality as eq
 from petrel.plans import traffic_reports as tr
 from tests.oracle import assert_same_rows, duck_rows
@@ -37,6 +38,8 @@ CASES = [
     (eq.event_quarantine, eq.EVENT_QUARANTINE_SQL, False),
     (eq.late_event_rows, eq.LATE_EVENT_ROWS_SQL, False),
     (eq.conflicting_event_keys, eq.CONFLICTING_EVENT_KEYS_SQL, False),
+    (eq.event_clean_table, eq.EVENT_CLEAN_TABLE_SQL, False),
+    (cg.contact_clustering, cg.CONTACT_CLUSTERING_SQL, False),
 ]
 
 
@@ -114,3 +117,14 @@ def test_null_id_filter_reaches_scan(spark, sf001):
     df = tr.calls_per_hour(spark, sf001)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "IsNotNull(id_source)" in plan and "IsNotNull(id_destination)" in plan
+
+
+def test_every_event_row_is_accounted_for(spark, sf001, tmp_dir):
+    clean = eq.event_clean_table(spark, sf001, f"{tmp_dir}/run")
+    broken, contradictory = (spark.read.parquet(f"{tmp_dir}/run/{name}") for name in ("broken", "contradictory"))
+    events, again = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("telecom_events", "telecom_redeliveries"))
+    delivered = events.join(again.select("file_name").distinct(), "file_name", "left_anti").unionByName(again)
+    kept = delivered.exceptAll(broken.select(delivered.columns)).join(clean, clean.columns[:4], "left_semi")
+    assert broken.where("size(reasons) = 0").count() == 0 and contradictory.count() > 0
+    assert delivered.count() == broken.count() + contradictory.count() + kept.count()
+    assert contradictory.groupBy(*clean.columns[:4]).count().where("count < 2").count() == 0
