@@ -1,13 +1,14 @@
 """Licence notices and identifier tags in texts.
 
-One automaton finds all notice phrases in a single pass over a text's words.
-The expression after an ``SPDX-License-Identifier`` tag is parsed with its
+One automaton finds all notice phrases and identifier tags in a single pass over
+a text's words.  The expression after an ``SPDX-License-Identifier`` tag is parsed with its
 ``AND``, ``OR`` and ``WITH``, and valued by how much it restricts reuse.
 """
 
 from __future__ import annotations
 
 import re
+from itertools import islice
 
 import ahocorasick
 import pyarrow as pa
@@ -38,6 +39,7 @@ IDENTIFIERS = {
 }
 _WITH_EXCEPTION = 0.5  # at most, once a licence grants an exception
 _BINDING = {"or": 1, "and": 2, "with": 3}
+_TAG_WORDS = "spdx license identifier"
 _TAG = re.compile(rb"spdx-license-identifier:[ \t]*([^\r\n]*)")
 _TOKEN = re.compile(r"[()]|[a-z0-9.+:-]+|\S")
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -93,7 +95,7 @@ def evaluate_expression(text: str) -> tuple[list[str], float] | None:
 
 def _automaton(phrases: dict[str, tuple[str, float]]) -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
-    for phrase in phrases:
+    for phrase in [*phrases, _TAG_WORDS]:
         found.add_word(f" {phrase.encode().decode('latin-1')} ", phrase)
     found.make_automaton()
     return found
@@ -108,18 +110,23 @@ def scan_text(text: str, automaton: ahocorasick.Automaton,
     data = text.encode(errors="replace")
     words = data.translate(_WORDS_ONLY).split()
     line = f" {b' '.join(words).decode('latin-1')} "
-    found, word, at = [], 0, 0
+    found, tags, word, at = [], [], 0, 0
     for end, phrase in automaton.iter(line):
         start = end - len(phrase.encode()) - 1
         word += line.count(" ", at, start) if start >= at else -line.count(" ", start, at)
         at = start
-        found.append((phrases[phrase][0], phrase, word, phrases[phrase][1]))
-    word, at, lower = 0, 0, data.translate(_LOWER)
-    for tag in _TAG.finditer(lower) if b"spdx-license-identifier:" in lower else ():
-        word += len(data[at:tag.start()].translate(_WORDS_ONLY).split())
-        at = tag.start()
-        names, restriction = evaluate_expression(tag[1].decode()) or ((), 0.0)
-        found += [(name, None, word, restriction) for name in names]
+        if phrase == _TAG_WORDS:
+            tags.append(word)
+        else:
+            found.append((phrases[phrase][0], phrase, word, phrases[phrase][1]))
+    if tags:  # their expressions need the text as it was
+        lower, begins, before = data.translate(_LOWER), re.finditer(rb"[^ ]+", data.translate(_WORDS_ONLY)), -1
+        for word in tags:
+            place = next(islice(begins, word - before - 1, None))
+            before = word
+            if tag := _TAG.match(lower, place.start()):
+                names, restriction = evaluate_expression(tag[1].decode()) or ((), 0.0)
+                found += [(name, None, word, restriction) for name in names]
     return len(words), sorted(found, key=lambda row: row[2])
 
 

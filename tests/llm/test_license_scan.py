@@ -48,6 +48,15 @@ def test_places(spark):
     assert {"lgpl", "mit", "gpl-2.0"} <= {n.label for n in found.notices}
 
 
+def test_tags_are_found_where_they_stand(spark):
+    # Made up for this test: tags at both ends, one after the other, and words that only look like a tag.
+    text = ("SPDX-License-Identifier: MIT\nspdx license identifier: gpl\n\n  # é spdx-license-identifier:(ISC OR\tMIT)\r\n"
+            "SPDX-License-Identifier:\nSPDX-License-Identifier: Apache-2.0 WITH LLVM-exception")
+    found = spark.createDataFrame([(text,)], "text string").select(find_licences(F.col("text")).alias("f")).first().f
+    assert [(n.label, n.phrase, n.word, n.restriction) for n in found.notices] == [
+        ("mit", None, 0, 0.25), ("isc", None, 9, 0.25), ("mit", None, 9, 0.25), ("apache-2.0", None, 18, 0.25)]
+
+
 def test_odd_texts(odd_docs, no_docs, odd_texts):
     rows = odd_docs.select("text", find_licences(F.col("text")).alias("f")).collect()
     assert [(r.f.n_words, []) for r in rows] == [plain_search(t or "") for t in odd_texts]
