@@ -94,7 +94,7 @@ def _count_of(kind: str) -> Column:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How toxic every document is, learnt from the labelled ones that are not held out."""
     docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
-    model = fit_toxicity(docs, labels.where(~held_out(4, 2)))
+    model = fit_toxicity(docs.where(~held_out(4, 2)), labels.where(~held_out(4, 2)))
     return docs.select("doc_id", held_out(4, 2).alias("held_out"), toxicity_score(F.col("text"), model).alias("score")).select(
         "*", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
 

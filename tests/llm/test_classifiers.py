@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from petrel.llm import queries
+from petrel.llm import queries, toxicity
 from petrel.llm.language_id import fit_languages, identify_language
 from petrel.llm.quality_model import fit_quality, quality_score
 from petrel.llm.toxicity import best_border, fit_toxicity, toxicity_score
@@ -71,3 +71,12 @@ def test_models_without_training_rows(odd_docs, no_docs):
 
 def test_border_lies_in_the_widest_gap():
     assert best_border(np.array([0.0, 1.0, 5.0, 6.0]), np.array([0, 0, 1, 1])) == 3.0
+
+
+def test_toxicity_is_learnt_from_every_labelled_text(spark, monkeypatch):
+    docs = spark.range(9000).selectExpr("id AS doc_id", "concat('word', id) AS text", "id % 2 AS toxic")
+    seen = []
+    monkeypatch.setattr(toxicity, "_learn_side_by_side", lambda examples, parameters, *_: seen.append(examples.count()) or parameters)
+    monkeypatch.setattr(toxicity, "calibrated", lambda model, margins, labels, groups, counts: seen.append(counts.sum()) or model)
+    fit_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), at_once=9000)
+    assert len(seen) == 2 and sum(seen) == 9000
