@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from petrel.operators import protein_records as pr
 from petrel.operators.property_graph import GraphStore
+from petrel.operators.xml_records import read_values
 from petrel.plans import protein_graph as pg
 from petrel.sources.file_order import with_place
 from petrel.sources.xml_documents import read_records_as_documents, read_xml_documents, read_xml_records
@@ -114,3 +117,14 @@ def test_places_within_splits(spark, tmp_dir, batch_rows):
         number += 1
         assert (row.number, row.before) == (number, before)
         before = before if row.flag is None else row.flag
+
+
+def test_reading_values_holds_one_document_at_a_time():
+    document = f"<root><entry>{'<a>value</a>' * 5}{'<!-- padding -->' * 20_000}</entry></root>"
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(50)), "xml": [document] * 50})
+    tracemalloc.start()
+    try:
+        assert sum(found.num_rows for found in read_values(iter([batch]))) == 250
+        assert tracemalloc.get_traced_memory()[1] < 10 * len(document)
+    finally:
+        tracemalloc.stop()
