@@ -313,3 +313,24 @@ def test_values_of_unusual_elements(spark):
     got = record_values(spark.createDataFrame([(7, xml)], "doc_id int, xml string")).collect()
     assert [tuple(row) for row in got] == [
         (7, 0, 0, None, "@v", "1"), (7, 0, 0, None, "@w", ""), (7, 0, 1, 0, "x", " "), (7, 0, 2, 0, "y", "ab&"), (7, 0, 5, 4, "k/l", "é")]
+
+
+def test_more_text_is_parsed_by_more_tasks(spark, sf0001, monkeypatch):
+    docs, schemas = pg.protein_tables(spark, sf0001)
+    size = docs.agg(F.sum(F.length("xml"))).first()[0]
+    monkeypatch.setattr(pg, "TASK_TEXT", size // 20)
+    assert pg.parse_protein_docs(spark, docs, schemas).rdd.getNumPartitions() >= 20
+
+
+def test_edges_of_one_bucket_are_written_by_several_tasks(spark, tmp_dir):
+    edges = spark.range(0, 20_000, 1, 8).selectExpr(
+        "'a' AS src_id", "'A' AS src_label", "map('id', 'a') AS src_props", "'R' AS rel_type", "sha2(string(id), 256) AS dst_id",
+        "'B' AS dst_label", "map('id', string(id)) AS dst_props", "map() :: map<string,string> AS props")
+    store = GraphStore(spark, tmp_dir)
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100KB")
+    try:
+        store.write_edges(edges, f"{tmp_dir}/v1")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    written = store.read_edges(store.written(f"{tmp_dir}/v1")["edges"])
+    assert written.count() == 20_000 and len(written.inputFiles()) > 1
