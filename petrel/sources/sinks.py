@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -52,3 +55,18 @@ def write_dataset(df: DataFrame, target: str, partition_by: tuple[str, ...] = ()
 def write_gzip_parquet(df: DataFrame, target: str) -> None:
     """Overwrite an unpartitioned dataset as gzip Parquet."""
     write_dataset(df, target, mode="overwrite", compression="gzip")
+
+
+@contextmanager
+def open_folders(spark: SparkSession, count: int = 16) -> Iterator[None]:
+    """Partitioned writes within keep up to ``count`` files of a task open instead of sorting all its rows by folder.
+
+    This suits tasks that write large parts of few folders, whose rows a sort would hold in memory.
+    """
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

@@ -8,7 +8,9 @@ import os
 import pytest
 from pyspark.errors import AnalysisException
 
-from petrel.sources.event_files import EventFileLoader, read_csv_inferred, read_event_files
+from petrel.sources import event_files
+from petrel.sources.event_files import EventFileLoader, read_csv_inferred, read_event_files, reconcile_files
+from petrel.sources.sinks import open_folders
 
 HEADER = "id_source,id_destination,region,date,hour,calls,seconds,sms\n"
 
@@ -72,3 +74,26 @@ def test_many_files_load_at_once(spark, tmp_dir):
 def test_missing_source_folder_is_an_error(spark, tmp_dir):
     with pytest.raises(AnalysisException):
         EventFileLoader(spark, f"{tmp_dir}/table").load_all(f"{tmp_dir}/mistyped")
+
+
+def test_large_file_is_compared_in_several_tasks(spark, tmp_dir, monkeypatch):
+    # Event rows made up for this test; two are lacking from the table, and one there is not in the file.
+    monkeypatch.setattr(event_files, "TASK_ROWS", 10, raising=False)
+    rows = [f"a,b,1,20260301,9,1,30,{k}\n" for k in range(60)]
+    _write(f"{tmp_dir}/in", "events_20260301.csv.gz", [*rows[:-1], "a,,1,20260301,9,1,30,\n"])
+    _write(f"{tmp_dir}/again", "events_20260301.csv.gz", [*rows, rows[0]])
+    loader = EventFileLoader(spark, f"{tmp_dir}/table")
+    loader.load_all(f"{tmp_dir}/in")
+    found = reconcile_files(read_event_files(spark, f"{tmp_dir}/again"), loader.read())
+    assert [tuple(row) for row in found.collect()] == [("events_20260301.csv.gz", 61, 60, 2, 1)]
+    assert ", 13), REPARTITION_BY_NUM" in found._jdf.queryExecution().toString()
+
+
+def test_open_folders_take_any_number_of_parts(spark, tmp_dir):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    with open_folders(spark, 5):
+        assert spark.conf.get(name) == "5"
+        spark.range(20).selectExpr("id", "id % 9 AS part").write.partitionBy("part").parquet(f"{tmp_dir}/parts")
+    assert spark.conf.get(name) == before
+    assert sorted((r.id, r.part) for r in spark.read.parquet(f"{tmp_dir}/parts").collect()) == [(k, k % 9) for k in range(20)]
