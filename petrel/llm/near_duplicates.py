@@ -210,20 +210,36 @@ def _first(members: DataFrame, place: str, count: int) -> DataFrame:
     return members.withColumn("order", order).where(F.col("order") <= count).drop("order")
 
 
+def _numbered(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose number ``key`` is among the wanted ones.
+
+    These are marked by one bit for each row, few enough to be sent to every task, so
+    that the texts stay where they are.
+    """
+    bucket, place = F.bitmap_bucket_number("key"), F.bitmap_bit_position("key")
+    marks = staged(wanted.select(bucket.alias("bucket"), place.alias("place")).repartition("bucket")
+                   .groupBy("bucket").agg(F.bitmap_construct_agg("place").alias("marks")), "wanted-rows")
+    byte = F.conv(F.hex(F.substring("marks", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("bigint")
+    return rows.join(marks, bucket == F.col("bucket")).where(F.getbit(byte, (place % 8).cast("int")) == 1).drop("bucket", "marks")
+
+
 def _links(found: DataFrame, texts: DataFrame, weights: np.ndarray, threshold: float) -> DataFrame:
-    """Pairs of contents at least as similar as the threshold, enough to connect each group."""
+    """Pairs of contents at least as similar as the threshold, enough to connect each group.
+
+    ``key`` numbers the rows of ``texts``; in ``found`` it names one row with that content.
+    """
     members = found.select("content", F.explode("bands").alias("band"))
     met = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     met = staged(members.join(met, "band"), "shared-bands")
     partners = met.groupBy("content").agg(F.sum("n").alias("partners"))
-    wanted = partners.join(found.select("content", "key"), "content")
-    # Keys may repeat or be null, so only the content tells which text is meant; the key spreads equal texts.
-    named = texts.select(F.col("key").alias("name"), "text", F.col("content").alias("digest"))
-    texts = staged(named.join(wanted, F.col("name").eqNullSafe(F.col("key")) & (F.col("digest") == F.col("content")))
-                   .select("content", "text").dropDuplicates(["content"]), "compared-texts")
+    wanted = found.select("content", "key").join(partners, "content", "left_semi")
+    texts = staged(_numbered(texts, wanted).select("content", "text"), "compared-texts")
 
     def alike(pairs: DataFrame) -> DataFrame:
-        others = texts.select(F.col("content").alias("leader"), F.col("text").alias("other"))
+        pairs = staged(pairs, "pairs")
+        # Only the texts of leaders have to meet others.
+        others = (texts.select(F.col("content").alias("leader"), F.col("text").alias("other"))
+                  .join(pairs.select("leader").distinct(), "leader", "left_semi"))
         return pairs.join(texts, "content").join(others, "leader").withColumn(
             "alike", similarity(F.col("text"), F.col("other"), weights) >= threshold).drop("text", "other")
 
@@ -232,10 +248,9 @@ def _links(found: DataFrame, texts: DataFrame, weights: np.ndarray, threshold: f
     pairs = met.join(leaders, "band").where("content != leader").select("content", "leader").distinct()
     compared = staged(alike(pairs), "compared")
     links = [compared.where("alike").select("content", "leader")]
-    members = _members_by_shingle(texts, partners, compared.where("NOT alike"), weights, threshold)
-    merged, count = links[0], 64
+    members, count = _members_by_shingle(texts, partners, compared, weights, threshold), 64
     while True:
-        members = _still_apart(members, merged)
+        members = _still_apart(members)
         if members.isEmpty():
             return reduce(DataFrame.unionByName, links)
         # A text leads in all its bands at once, and is through with them afterwards.
@@ -250,27 +265,38 @@ def _links(found: DataFrame, texts: DataFrame, weights: np.ndarray, threshold: f
                  .select("content", "leader", "component", "leader_component").distinct())
         compared = staged(alike(pairs).where("alike"), "links")
         links.append(compared.select("content", "leader"))
-        merged = compared.select("component", "leader_component")
-        members = members.where("leads IS NULL").drop("leads")
+        groups = _components(compared, "component", "leader_component").withColumnRenamed("id", "component")
+        members = (members.where("leads IS NULL").drop("leads").join(groups, "component", "left")
+                   .withColumn("component", F.coalesce("joined", "component")).drop("joined"))
         count *= 64
 
 
-def _members_by_shingle(texts: DataFrame, partners: DataFrame, unlike: DataFrame, weights: np.ndarray,
+def _components(links: DataFrame, one: str, other: str) -> DataFrame:
+    """``id`` and ``joined``, the smallest id connected to it."""
+    return connected_components(links, one, other).withColumnRenamed("component", "joined")
+
+
+def _members_by_shingle(texts: DataFrame, partners: DataFrame, compared: DataFrame, weights: np.ndarray,
                         threshold: float) -> DataFrame:
-    """Texts by the rare shingles they share with one that was unlike its band's first, each its own component."""
-    members = staged(texts.select("content", F.inline(rarest_shingles(F.col("text"), weights, threshold)))
-                     .join(partners, "content")
-                     .join(unlike.select("content", F.lit(True).alias("unlike")).distinct(), "content", "left"), "rare-shingles")
-    return members.select("band", "content", "rest", "weight", "partners", F.coalesce("unlike", F.lit(False)).alias("unlike"),
-                          F.col("content").alias("component"))
-
-
-def _still_apart(members: DataFrame, merged: DataFrame) -> DataFrame:
-    """Members with their components after a merge, and ``n`` in the band, of bands where an unlike text may have more links."""
-    groups = connected_components(merged, *merged.columns).select(F.col("id").alias("component"), F.col("component").alias("joined"))
-    members = members.join(groups, "component", "left").withColumn("component", F.coalesce("joined", "component")).drop("joined")
+    """Texts by their rare shingles, with the component that the links so far put them in.
+
+    ``unlike`` marks those that were unlike the first text of a band.
+    """
+    unlike = compared.where("NOT alike").select("content", F.lit(True).alias("unlike")).distinct()
+    groups = _components(compared.where("alike"), "content", "leader").withColumnRenamed("id", "content")
+    # Joined before the shingles are listed, which take more room than the text.
+    known = staged(partners.join(unlike, "content", "left").join(groups, "content", "left")
+                   .select("content", "partners", F.coalesce("unlike", F.lit(False)).alias("unlike"),
+                           F.coalesce("joined", "content").alias("component")), "compared-members")
+    return staged(texts.join(known, "content").select("content", "partners", "unlike", "component",
+                                                      F.inline(rarest_shingles(F.col("text"), weights, threshold))), "rare-shingles")
+
+
+def _still_apart(members: DataFrame) -> DataFrame:
+    """Members, and ``n`` in the band, of bands where an unlike text may have more links."""
+    component = F.xxhash64("component")
     bands = members.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.max("unlike").alias("any"),
-                                        F.min("component").alias("least"), F.max("component").alias("most"))
+                                        F.min(component).alias("least"), F.max(component).alias("most"))
     return staged(members.join(bands.where("any AND least != most").select("band", "n"), "band"), "apart")
 
 
@@ -285,9 +311,14 @@ def group_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", t
     source = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
     weights = shingle_weights(source.select("text"))
     # Texts are kept beside their fingerprints, so that none is read and hashed again to be compared.
-    rows = staged(source.select("key", "text", fingerprint(F.col("text"), weights).alias("f")).select("key", "text", "f.*"), "fingerprints")
-    found = staged(rows.groupBy("content").agg(F.min("key").alias("key"), F.first("bands").alias("bands")), "contents")
-    groups = connected_components(_links(found, rows, weights, threshold), "content", "leader")
+    rows = staged(source.select("key", "text", fingerprint(F.col("text"), weights).alias("f"))
+                  .select("key", "text", "f.*", F.monotonically_increasing_id().alias("number")), "fingerprints")
+    found = staged(rows.groupBy("content").agg(F.min("key").alias("key"), F.min("number").alias("number"), F.first("bands").alias("bands")),
+                   "contents")
+    # Keys may repeat or be null, so texts are found by the number of their row.
+    links = _links(found.select("content", F.col("number").alias("key"), "bands"),
+                   rows.select(F.col("number").alias("key"), "text", "content"), weights, threshold)
+    groups = connected_components(links, "content", "leader")
     named = found.select("content", "key").join(groups.withColumnRenamed("id", "content"), "content", "left").select(
         "content", "key", F.coalesce("component", "content").alias("component"))
     first = named.groupBy("component").agg(F.min(F.struct(F.col("key").isNull(), "key", "content")).alias("first"),

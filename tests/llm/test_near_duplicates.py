@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from petrel.llm.near_duplicates import _links, content_of, group_duplicates, keep_first_of_groups, similarity, weighted_samples
+from petrel.llm.near_duplicates import _links, _numbered, content_of, group_duplicates, keep_first_of_groups, similarity, weighted_samples
 from petrel.operators.graph_algorithms import connected_components
 from tests.llm.conftest import WORDS, sentence
 
@@ -143,3 +143,13 @@ def test_arrays_are_read_with_an_offset():
     texts = pa.array(["x", None, "one two", "", "two"])
     (words, rows), = word_hashes(texts.slice(1))
     assert rows.tolist() == [0, 0, 2, 2, 3] and words[1] == words[2] != words[0]
+
+
+def test_wanted_rows_are_found_without_moving_their_texts(spark):
+    numbers = [0, 1, 7, 8, 32767, 32768, 32769, 65536, 1 << 33, (1 << 33) + 5, 3 << 33]
+    rows = spark.createDataFrame([(n, f"text {n}") for n in numbers], "key bigint, text string")
+    found = _numbered(rows, rows.where(F.col("key").isin(numbers[::2])).select("key"))
+    assert sorted(row.key for row in found.collect()) == numbers[::2]
+    assert found.columns == rows.columns
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
