@@ -277,7 +277,8 @@ def references_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _edge_state(edges: DataFrame) -> DataFrame:
-    return edges.select("src_id", "rel_type", "dst_id",
+    """Type and properties of every edge, which a short digest names instead of the long ids of its ends."""
+    return edges.select(F.unhex(F.md5(F.concat_ws(" ", "src_id", "rel_type", "dst_id"))).alias("edge"), "rel_type",
                         F.to_json(F.array_sort(F.map_entries("props"))).alias("p"))
 
 
@@ -287,7 +288,7 @@ def batch_changes(before: Graph | None, after: Graph, batch: int) -> DataFrame:
         new_nodes, old_edges = after.nodes, None
     else:
         new_nodes = after.nodes.join(before.nodes.select("node_id"), "node_id", "left_anti")
-        old_edges = _edge_state(before.edges).withColumnRenamed("p", "old_p")
+        old_edges = _edge_state(before.edges).select("edge", F.col("p").alias("old_p"))
     nodes = (new_nodes.groupBy("label").agg(F.count(F.lit(1)).alias("n_new"))
              .select(F.lit(batch).alias("batch"), F.lit("node").alias("kind"), "label", "n_new",
                      F.lit(0).cast("bigint").alias("n_changed")))
@@ -295,7 +296,7 @@ def batch_changes(before: Graph | None, after: Graph, batch: int) -> DataFrame:
     if old_edges is None:
         diff = cur.withColumn("old_p", F.lit(None).cast("string"))
     else:
-        diff = cur.join(old_edges, ["src_id", "rel_type", "dst_id"], "left")
+        diff = cur.join(old_edges, "edge", "left")
     edges = (diff.groupBy("rel_type")
              .agg(F.count(F.when(F.col("old_p").isNull(), 1)).alias("n_new"),
                   F.count(F.when(F.col("old_p").isNotNull() & (F.col("old_p") != F.col("p")), 1))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from petrel.operators.property_graph import EDGE_SCHEMA, merge_edges
 from petrel.plans import billing_reports as br
 from petrel.plans import event_quality as eq
 from petrel.plans import protein_graph as pg
@@ -53,3 +54,14 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
     df = tr.calls_per_hour(spark, sf0001)
     scan = [line for line in _plan(df).splitlines() if "FileScan parquet" in line][0]
     assert "calls" in scan and "sms" not in scan and "file_name" not in scan
+
+
+def test_stored_edges_are_moved_once(spark, tmp_dir):
+    stored = spark.createDataFrame([], EDGE_SCHEMA)
+    stored.write.parquet(f"{tmp_dir}/stored")
+    stored.selectExpr("*", "struct(1 AS pos) AS seq").write.parquet(f"{tmp_dir}/new")
+    lines = _plan(merge_edges(spark.read.parquet(f"{tmp_dir}/stored"), spark.read.parquet(f"{tmp_dir}/new"))).splitlines()
+    shuffles = {name: sum("Exchange hashpartitioning" in line and line.index("Exchange") < at for line in lines[:row])
+                for name in ("stored", "new") for row, at in
+                [next((i, line.index("FileScan")) for i, line in enumerate(lines) if "FileScan" in line and f"/{name}]" in line)]}
+    assert shuffles == {"stored": 1, "new": 2}

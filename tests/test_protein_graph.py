@@ -8,7 +8,7 @@ from itertools import count
 import pytest
 from pyspark.sql import functions as F
 
-from petrel.operators.property_graph import GraphStore
+from petrel.operators.property_graph import EDGE_SCHEMA, GraphStore, merge_edges
 from petrel.operators.xml_records import record_values
 from petrel.plans import protein_graph as pg
 from tests import protein_reference as ref
@@ -334,3 +334,15 @@ def test_edges_of_one_bucket_are_written_by_several_tasks(spark, tmp_dir):
         spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     written = store.read_edges(store.written(f"{tmp_dir}/v1")["edges"])
     assert written.count() == 20_000 and len(written.inputFiles()) > 1
+
+
+def test_new_edge_properties_replace_stored_ones(spark):
+    def edges(target, *props):
+        return [("0a", "P", {"id": "1"}, target, "G", {"name": target}, known, "FROM_GENE") for known in props]
+
+    stored = spark.createDataFrame(edges("01", {"a": "old", "b": "old", "c": "old"}) + edges("02", {}) + edges("03", {"a": "old"}), EDGE_SCHEMA)
+    new = spark.createDataFrame(edges("01", {"a": "new", "b": None}, {"a": "newer"}) + edges("02", {"a": "new"}) + edges("04", {}), EDGE_SCHEMA)
+    new = new.withColumn("seq", F.struct(F.when(F.col("props")["a"] == "newer", 2).otherwise(1).alias("pos")))
+    got = {row.dst_id: (row.src_id, row.dst_props, row.props) for row in merge_edges(stored, new).collect()}
+    assert got == {target: ("0a", {"name": target}, props) for target, props in {
+        "01": {"a": "newer", "c": "old"}, "02": {"a": "new"}, "03": {"a": "old"}, "04": {}}.items()}
