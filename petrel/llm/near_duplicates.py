@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from petrel.llm.text_arrays import WORD_BYTES, blocks, byte_classes, chained, mixed, runs, span_hashes
 from petrel.operators.graph_algorithms import connected_components
-from petrel.workspace import staged
+from petrel.workspace import Rounds, staged
 
 SHINGLE_WORDS = 5
 BANDS = 20
@@ -220,23 +220,25 @@ def _numbered(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     marks = staged(wanted.select(bucket.alias("bucket"), place.alias("place")).repartition("bucket")
                    .groupBy("bucket").agg(F.bitmap_construct_agg("place").alias("marks")), "wanted-rows")
     byte = F.conv(F.hex(F.substring("marks", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("bigint")
-    return rows.join(marks, bucket == F.col("bucket")).where(F.getbit(byte, (place % 8).cast("int")) == 1).drop("bucket", "marks")
+    return rows.join(F.broadcast(marks), bucket == F.col("bucket")).where(F.getbit(byte, (place % 8).cast("int")) == 1).drop("bucket", "marks")
 
 
-def _links(found: DataFrame, texts: DataFrame, weights: np.ndarray, threshold: float) -> DataFrame:
+def _links(found: DataFrame, texts: DataFrame, weights: np.ndarray, threshold: float, source: Rounds | None = None) -> DataFrame:
     """Pairs of contents at least as similar as the threshold, enough to connect each group.
 
     ``key`` numbers the rows of ``texts``; in ``found`` it names one row with that content.
+    The tables of ``source``, which hold ``texts``, are removed once those to compare are kept.
     """
-    members = found.select("content", F.explode("bands").alias("band"))
+    members = found.select("key", F.explode("bands").alias("band"))  # most meet no other, so the shorter key names them
     met = members.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    met = staged(members.join(met, "band"), "shared-bands")
+    met = staged(members.join(met, "band").join(found.select("key", "content"), "key").drop("key"), "shared-bands")
     partners = met.groupBy("content").agg(F.sum("n").alias("partners"))
     wanted = found.select("content", "key").join(partners, "content", "left_semi")
-    texts = staged(_numbered(texts, wanted).select("content", "text"), "compared-texts")
+    texts = staged(_numbered(texts, wanted).select("content", "key", "text"), "compared-texts")
+    if source:
+        source.drop_all_but(0)
 
-    def alike(pairs: DataFrame) -> DataFrame:
-        pairs = staged(pairs, "pairs")
+    def alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         # Only the texts of leaders have to meet others.
         others = (texts.select(F.col("content").alias("leader"), F.col("text").alias("other"))
                   .join(pairs.select("leader").distinct(), "leader", "left_semi"))
@@ -246,7 +248,7 @@ def _links(found: DataFrame, texts: DataFrame, weights: np.ndarray, threshold: f
     met = met.select("band", "content").join(partners, "content")
     leaders = _first(met, "band", 1).select("band", F.col("content").alias("leader"))
     pairs = met.join(leaders, "band").where("content != leader").select("content", "leader").distinct()
-    compared = staged(alike(pairs), "compared")
+    compared = staged(alike(staged(pairs, "pairs"), texts.drop("key")), "compared")
     links = [compared.where("alike").select("content", "leader")]
     members, count = _members_by_shingle(texts, partners, compared, weights, threshold), 64
     while True:
@@ -263,7 +265,11 @@ def _links(found: DataFrame, texts: DataFrame, weights: np.ndarray, threshold: f
         enough = F.least("rest", "leader_rest") >= (F.col("weight") + F.col("leader_weight")) * (threshold / (1 + threshold) - 1e-9)
         pairs = (members.join(leading, "band").where(enough).where("component != leader_component AND (leads IS NULL OR content > leader)")
                  .select("content", "leader", "component", "leader_component").distinct())
-        compared = staged(alike(pairs).where("alike"), "links")
+        pairs = staged(pairs, "pairs")
+        # Most texts are through by now, and those stay where they are.
+        ends = pairs.select(F.explode(F.array("content", "leader")).alias("content")).distinct()
+        needed = _numbered(texts, texts.select("content", "key").join(ends, "content", "left_semi").select("key")).drop("key")
+        compared = staged(alike(pairs, needed).where("alike"), "links")
         links.append(compared.select("content", "leader"))
         groups = _components(compared, "component", "leader_component").withColumnRenamed("id", "component")
         members = (members.where("leads IS NULL").drop("leads").join(groups, "component", "left")
@@ -311,13 +317,15 @@ def group_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", t
     source = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
     weights = shingle_weights(source.select("text"))
     # Texts are kept beside their fingerprints, so that none is read and hashed again to be compared.
-    rows = staged(source.select("key", "text", fingerprint(F.col("text"), weights).alias("f"))
-                  .select("key", "text", "f.*", F.monotonically_increasing_id().alias("number")), "fingerprints")
+    kept = Rounds("fingerprints")
+    rows = kept.staged(source.select("key", "text", fingerprint(F.col("text"), weights).alias("f"))
+                       .select("key", "text", "f.*", F.monotonically_increasing_id().alias("number")))
+    documents = staged(rows.select("key", "content"), "documents")
     found = staged(rows.groupBy("content").agg(F.min("key").alias("key"), F.min("number").alias("number"), F.first("bands").alias("bands")),
                    "contents")
     # Keys may repeat or be null, so texts are found by the number of their row.
     links = _links(found.select("content", F.col("number").alias("key"), "bands"),
-                   rows.select(F.col("number").alias("key"), "text", "content"), weights, threshold)
+                   rows.select(F.col("number").alias("key"), "text", "content"), weights, threshold, kept)
     groups = connected_components(links, "content", "leader")
     named = found.select("content", "key").join(groups.withColumnRenamed("id", "content"), "content", "left").select(
         "content", "key", F.coalesce("component", "content").alias("component"))
@@ -325,7 +333,7 @@ def group_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", t
                                            F.count(F.lit(1)).alias("group_texts"))
     named = named.join(first, "component").select("content", F.col("first.key").alias("first_key"),
                                                   F.col("first.content").alias("first_content"), "group_texts")
-    return rows.select("key", "content").join(named, "content").select(
+    return documents.join(named, "content").select(
         F.col("key").alias(key), "content", "first_key", "first_content", "group_texts")
 
 

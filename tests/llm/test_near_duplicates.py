@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections import defaultdict
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from petrel.llm.near_duplicates import _links, _numbered, content_of, group_duplicates, keep_first_of_groups, similarity, weighted_samples
 from petrel.operators.graph_algorithms import connected_components
+from petrel.workspace import path_exists, shared_dir
 from tests.llm.conftest import WORDS, sentence
 
 FLAT = np.ones(1 << 15)
@@ -153,3 +155,12 @@ def test_wanted_rows_are_found_without_moving_their_texts(spark):
     assert found.columns == rows.columns
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_texts_are_not_kept_twice(spark, monkeypatch):
+    made = []
+    monkeypatch.setattr("petrel.workspace.scratch_path", lambda spark, name: made.append(f"{shared_dir(spark)}/{uuid4()}-{name}") or made[-1])
+    docs = spark.createDataFrame([(k, sentence(k // 2, 100 + k % 2)) for k in range(20)], "doc_id bigint, text string")
+    assert group_duplicates(docs).count() == 20
+    kept = [path for path in made if path_exists(spark, path) and "text" in spark.read.parquet(path).columns]
+    assert [path.rpartition("compared-texts")[1] for path in kept] == ["compared-texts"]
