Build the edges of each protein entry once

Symptom: protein_graph_reload_restart spends most of its CPU time on building edges, and that part grows with the documents.
Evidence: Spark pushed a test for an empty edge list below the explode, so every entry's edges were built twice, and the node of a reference or organism was hashed again for each of its authors, scopes and taxa.
Fix: The explode takes its outer form, which needs no such test, and the nodes of references and organisms are worked out before their edges.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1796 -> 1461 s, shuffle 6.03 -> 5.87 GB, spill 0.00 -> 0.00 GB, read 2.30 -> 2.30 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 7415 -> 5383 s, shuffle 37.74 -> 36.60 GB, spill 0.00 -> 0.00 GB, read 14.31 -> 14.30 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1437 -> 1491 s, shuffle 6.03 -> 5.87 GB, spill 0.00 -> 0.00 GB, read 2.30 -> 2.30 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -201,6 +201,7 @@ def scope_table(entries: DataFrame, last_only: bool = False) -> DataFrame:
 
 EDGE_FIELDS = ("src_id", "src_label", "src_props", "rel_type", "dst_id", "dst_label", "dst_props",
                "props")
+NODE_PARTS = ("id", "label", "props", "present")
 
 
 def _node(label: str, props: dict[str, Column]) -> tuple[Column, Column, Column, Column]:
@@ -228,6 +229,15 @@ def _edge(src, rel_type: str, dst, pos: Column, props: dict[str, Column] | None
                     pos.cast("bigint").alias("pos"), F.coalesce(ok, F.lit(False)).alias("ok"))
 
 
+def _held(node: tuple[Column, Column, Column, Column]) -> Column:
+    """A node as one value, which :func:`_parts` takes apart again."""
+    return F.struct(*[part.alias(name) for part, name in zip(node, NODE_PARTS)])
+
+
+def _parts(node: Column) -> tuple[Column, ...]:
+    return tuple(node[name] for name in NODE_PARTS)
+
+
 def _organism_node(o: Column):
     scientific = with_attribute(o["name"], "type", "scientific", first=True)
     return _node("Organism", {"name": scientific["_VALUE"],
@@ -256,31 +266,33 @@ def entry_edges(e: Column, protein, legacy: bool = False) -> Column:
     name = full_name(e)
     names = F.array(_edge(protein, "HAS_FULL_NAME", _node("FullName", {"name": name}), F.lit(0),
                           extra_ok=(name != "")))
-    organisms = F.transform(e["organism"], lambda o, i: _edge(
-        protein, "IN_ORGANISM", _organism_node(o), i))
-    taxa = F.flatten(F.array_compact(F.transform(e["organism"], lambda o, i: F.transform(
-        F.flatten(F.array_compact(F.transform(o["lineage"], lambda l: l["taxon"]))),
-        lambda t, j: _edge(_organism_node(o), "FROM_TAXON", _node("Taxon", {"name": t}), j)))))
-    references = F.transform(e["reference"], lambda r, i: _edge(
-        protein, "HAS_REFERENCE", _reference_node(r), i))
-
-    def persons(r):
-        p = r["citation"]["authorList"]["person"]
-        return F.slice(p, -1, 1) if legacy else p
-
-    def scopes(r):
-        return F.slice(r["scope"], -1, 1) if legacy else r["scope"]
-
-    # flatten gives NULL if any inner array is NULL (a reference without
-    # persons), so inner NULLs are dropped first.
-    authors = F.flatten(F.array_compact(F.transform(e["reference"], lambda r, i: F.transform(
-        persons(r), lambda p, j: _edge(_reference_node(r), "HAS_AUTHOR",
-                                       _node("Author", {"name": p["_name"]}), _inner_position(i, j))))))
-    scoped = F.flatten(F.array_compact(F.transform(e["reference"], lambda r, i: F.transform(
-        scopes(r), lambda s, j: _edge(_reference_node(r), "HAS_SCOPE",
-                                      _node("Scope", {"name": s}), _inner_position(i, j))))))
-    parts = [genes, features, names, organisms, taxa, references, authors, scoped]
-    return F.concat(*[F.coalesce(p, F.array().cast(edge_array_type())) for p in parts])
+
+    def organism_edges(o, i):
+        taxa = F.flatten(F.array_compact(F.transform(o["lineage"], lambda l: l["taxon"])))
+        return F.concat(F.array(_edge(protein, "IN_ORGANISM", _parts(o["node"]), i)),
+                        _or_no_edges(F.transform(taxa, lambda t, j: _edge(
+                            _parts(o["node"]), "FROM_TAXON", _node("Taxon", {"name": t}), j))))
+
+    def reference_edges(r, i):
+        persons, scopes = (F.slice(x, -1, 1) if legacy else x for x in (r["persons"], r["scopes"]))
+        return F.concat(F.array(_edge(protein, "HAS_REFERENCE", _parts(r["node"]), i)),
+                        _or_no_edges(F.transform(persons, lambda p, j: _edge(
+                            _parts(r["node"]), "HAS_AUTHOR", _node("Author", {"name": p["_name"]}), _inner_position(i, j)))),
+                        _or_no_edges(F.transform(scopes, lambda s, j: _edge(
+                            _parts(r["node"]), "HAS_SCOPE", _node("Scope", {"name": s}), _inner_position(i, j)))))
+
+    # An organism or reference is an end of many edges, so its node is worked out once, before them.
+    organisms = F.transform(e["organism"], lambda o: F.struct(
+        _held(_organism_node(o)).alias("node"), o["lineage"].alias("lineage")))
+    references = F.transform(e["reference"], lambda r: F.struct(
+        _held(_reference_node(r)).alias("node"), r["citation"]["authorList"]["person"].alias("persons"), r["scope"].alias("scopes")))
+    parts = [genes, features, names, F.flatten(F.transform(organisms, organism_edges)),
+             F.flatten(F.transform(references, reference_edges))]
+    return F.concat(*[_or_no_edges(p) for p in parts])
+
+
+def _or_no_edges(edges: Column) -> Column:
+    return F.coalesce(edges, F.array().cast(edge_array_type()))
 
 
 def _inner_position(outer: Column, inner: Column) -> Column:
@@ -309,7 +321,8 @@ def protein_nodes(entries: DataFrame) -> DataFrame:
 def graph_elements(entries: DataFrame, legacy: bool = False) -> tuple[DataFrame, DataFrame]:
     """Node and edge occurrences of the protein graph from exploded entries.
 
-    One projection builds each entry's edges and one explode emits them.
+    One projection builds each entry's edges and one explode emits them; its outer
+    form keeps Spark from building them once more just to see whether there are any.
     Nodes are the proteins plus the targets of the emitted edges: every
     other node is reached by an edge.  A node whose identity has a NULL
     property is skipped with its edges and everything reached only through
@@ -327,7 +340,7 @@ def graph_elements(entries: DataFrame, legacy: bool = False) -> tuple[DataFrame,
                                              F.lit(True)), legacy).alias("edges")))
     proteins = rows.select(F.col("p_id").alias("node_id"), F.col("p_label").alias("label"),
                            F.col("p_props").alias("props"))
-    edges = (rows.select("doc_id", "batch", "entry_pos", F.explode("edges").alias("x"))
+    edges = (rows.select("doc_id", "batch", "entry_pos", F.explode_outer("edges").alias("x"))
              .where(F.col("x.ok"))
              .select(*[F.col(f"x.{c}").alias(c) for c in EDGE_FIELDS],
                      F.struct(F.col("batch").cast("int").alias("batch"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from petrel.operators import protein_records as pr
 from petrel.operators.property_graph import EDGE_SCHEMA, merge_edges
 from petrel.plans import billing_reports as br
 from petrel.plans import event_quality as eq
@@ -65,3 +66,9 @@ def test_stored_edges_are_moved_once(spark, tmp_dir):
                 for name in ("stored", "new") for row, at in
                 [next((i, line.index("FileScan")) for i, line in enumerate(lines) if "FileScan" in line and f"/{name}]" in line)]}
     assert shuffles == {"stored": 1, "new": 2}
+
+
+def test_edges_and_their_ends_are_built_once(spark, sf0001):
+    plan = _optimized(pr.graph_elements(pg.load_entries(spark, sf0001))[1])
+    assert plan.count("HAS_AUTHOR") == 1
+    assert plan.count("sha2(") == 9  # one for each label, also where a node is an end of several types of edges

@@ -8,6 +8,7 @@ from itertools import count
 import pytest
 from pyspark.sql import functions as F
 
+from petrel.operators import protein_records as pr
 from petrel.operators.property_graph import EDGE_SCHEMA, GraphStore, merge_edges
 from petrel.operators.xml_records import record_values
 from petrel.plans import protein_graph as pg
@@ -346,3 +347,25 @@ def test_new_edge_properties_replace_stored_ones(spark):
     got = {row.dst_id: (row.src_id, row.dst_props, row.props) for row in merge_edges(stored, new).collect()}
     assert got == {target: ("0a", {"name": target}, props) for target, props in {
         "01": {"a": "newer", "c": "old"}, "02": {"a": "new"}, "03": {"a": "old"}, "04": {}}.items()}
+
+
+def test_edges_of_incomplete_entries(spark):
+    # Made up for this test: elements that are missing, empty or lack an identity.
+    person = '{"_name": "A"}, null, {"_name": null}, {"_name": "B"}'
+    bodies = ['', ', "reference": [], "organism": [], "gene": [null], "feature": [null]',
+              ', "reference": [null, {"scope": ["S"]}, {"citation": {"title": "T", "_date": "2001-05"}, "scope": ["S", null]}]',
+              f', "reference": [{{"citation": {{"title": "T", "_date": "2001", "authorList": {{"person": [{person}]}}}}}}]',
+              f', "reference": [{{"citation": {{"_date": "2001", "authorList": {{"person": [{person}]}}}}}}]',
+              ', "organism": [null, {"name": [{"_VALUE": "O", "_type": "scientific"}], "lineage": [{"taxon": ["X"]}]}]',
+              ', "organism": [{"name": [{"_VALUE": "O", "_type": "scientific"}], "dbReference": [{"_id": "9"}], "lineage": [null, {"taxon": ["X", "Y"]}]}]']
+    rows = [(i, 1, 0, f'{{"accession": ["P{i}"], "name": "N"{body}}}') for i, body in enumerate(bodies)]
+    rows.append((len(rows), 1, 0, '{"accession": [], "name": "N", "reference": [{"citation": {"title": "T", "_date": "2001"}}]}'))
+    entries = spark.createDataFrame(rows, "doc_id LONG, batch INT, entry_pos INT, e STRING").withColumn(
+        "e", F.from_json("e", pr.entry_struct(spark)))
+    nodes, edges = pr.graph_elements(entries)
+    got = Counter((r.seq.doc_id, r.rel_type, r.src_props.get("name"), r.dst_props["name"], r.seq.element_pos) for r in edges.collect())
+    assert got == Counter([
+        (2, "HAS_REFERENCE", "N", "T", 2), (2, "HAS_SCOPE", "T", "S", 2 << 32),
+        (3, "HAS_REFERENCE", "N", "T", 0), (3, "HAS_AUTHOR", "T", "A", 0), (3, "HAS_AUTHOR", "T", "B", 3),
+        (6, "IN_ORGANISM", "N", "O", 0), (6, "FROM_TAXON", "O", "X", 0), (6, "FROM_TAXON", "O", "Y", 1)])
+    assert nodes.where("label = 'Protein'").count() == len(bodies)
