Move shorter rows when an author's proteins are counted

Symptom: author_protein_counts shuffles far more than it reads.
Evidence: The largest shuffle of the report holds a row for each author and protein, with ids of 64 characters; the first one of the graph load also carried the place of every edge that has no property to order.
Fix: The report uses ids as bytes, half as long, and a merge keeps an edge's place only with its properties.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 942 -> 814 s, shuffle 4.17 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.71 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 3841 -> 2973 s, shuffle 25.91 -> 22.77 GB, spill 0.00 -> 0.00 GB, read 4.52 -> 4.52 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 558 -> 537 MB; with hot keys, at 1 GB of input CPU 1006 -> 787 s, shuffle 4.17 -> 3.67 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.71 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -107,6 +107,7 @@ def merge_edges(stored: DataFrame | None, occurrences: DataFrame) -> DataFrame:
     ends = ["src_label", "src_props", "dst_label", "dst_props"]
     supplied = (_packed(occurrences.select(*EDGE_KEY, *ends, "props", "seq"))
                 .select(*EDGE_KEY, *ends, "seq", F.explode_outer("props").alias("k", "v"))
+                .withColumn("seq", F.when(F.col("k").isNotNull(), F.col("seq")))  # only properties have an order to keep
                 .groupBy(*EDGE_KEY, "k").agg(F.max_by("v", "seq").alias("v"), *[F.any_value(c).alias(c) for c in ends])
                 .select(*EDGE_KEY, *ends, F.when(F.col("k").isNotNull(), F.struct("k", "v")).alias("entry")))
     gathered = {"entries": F.collect_list("entry")} | {c: F.any_value(c) for c in ends}

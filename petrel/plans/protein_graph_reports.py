@@ -105,11 +105,12 @@ def coauthor_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def author_protein_counts_of(graph: Graph) -> DataFrame:
-    wrote = _edges(graph, "HAS_AUTHOR").select(F.col("src_id").alias("ref"), F.col("dst_id").alias("author"))
-    cites = _edges(graph, "HAS_REFERENCE").select(F.col("src_id").alias("protein"), F.col("dst_id").alias("ref"))
+    # As bytes, ids take half the room; there is a row for every protein that an author's references lead to.
+    wrote = _edges(graph, "HAS_AUTHOR").select(F.unhex("src_id").alias("ref"), F.unhex("dst_id").alias("author"))
+    cites = _edges(graph, "HAS_REFERENCE").select(F.unhex("src_id").alias("protein"), F.unhex("dst_id").alias("ref"))
     n_refs = wrote.groupBy("author").agg(F.countDistinct("ref").alias("n_references"))
     n_prot = wrote.join(cites, "ref").groupBy("author").agg(F.countDistinct("protein").alias("n_proteins"))
-    authors = _nodes(graph, "Author")
+    authors = _nodes(graph, "Author").withColumn("node_id", F.unhex("node_id"))
     return (authors.join(n_refs, authors["node_id"] == n_refs["author"], "left").drop("author")
             .join(n_prot, authors["node_id"] == n_prot["author"], "left")
             .select(F.col("props")["name"].alias("author"),

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from petrel.operators import graph_algorithms
 from petrel.operators.graph_algorithms import min_label_components, pagerank, shortest_paths
-from petrel.operators.property_graph import Graph
+from petrel.operators.property_graph import EDGE_COLUMNS, EDGE_SCHEMA, Graph, node_id
 from petrel.plans import contact_graph as cg
 from petrel.plans import protein_graph as pg
 from petrel.plans import protein_graph_reports as gr
@@ -306,3 +307,24 @@ def test_components_in_rounds_and_at_once(spark, monkeypatch, few):
     expected = {f"p{k:03}": "p000" for k in range(61)} | {f"t{k}": "s" for k in range(20)} | {"s": "s", "a": "a", "b": "a"}
     assert len(found) == len(expected) and dict(found) == expected
     assert graph_algorithms.connected_components(spark.createDataFrame([], "src string, dst string")).count() == 0
+
+
+def _small_graph(spark, edges):
+    """A graph of nodes such as ``Author a``, with edges given as (source, type, target, properties)."""
+    names = sorted({end for source, _, target, _ in edges for end in (source, target)})
+    nodes = spark.createDataFrame([(*name.split(), {"name": name}) for name in names], "label STRING, short STRING, props MAP<STRING, STRING>")
+    nodes = nodes.select(node_id(F.col("label"), F.col("props")).alias("node_id"), "label", "props")
+    known = {r.props["name"]: tuple(r) for r in nodes.collect()}
+    rows = [(*known[source], *known[target], props, rel) for source, rel, target, props in edges]
+    return Graph(nodes, spark.createDataFrame(rows, EDGE_SCHEMA).select(*EDGE_COLUMNS))
+
+
+def test_author_counts_move_short_ids(spark):
+    # Both proteins cite a reference of author a, one of them two; nobody cites author c, and an edge comes twice.
+    graph = _small_graph(spark, [("Reference r", "HAS_AUTHOR", "Author a", {}), ("Reference s", "HAS_AUTHOR", "Author a", {}),
+                                 ("Reference s", "HAS_AUTHOR", "Author b", {}), ("Reference t", "HAS_AUTHOR", "Author c", {}),
+                                 ("Reference t", "HAS_AUTHOR", "Author c", {}), ("Protein p", "HAS_REFERENCE", "Reference r", {}),
+                                 ("Protein p", "HAS_REFERENCE", "Reference s", {}), ("Protein q", "HAS_REFERENCE", "Reference r", {})])
+    counts = gr.author_protein_counts_of(graph)
+    assert {tuple(r) for r in counts.collect()} == {("Author a", 2, 2), ("Author b", 1, 1), ("Author c", 1, 0)}
+    assert "unhex(src_id" in counts._jdf.queryExecution().optimizedPlan().toString()
