Shuffle each graph version once when batches are compared

Symptom: graph_batch_changes reads and shuffles every stored version twice, for its comparison with the version before and the one after.
Evidence: Plain equality made Spark filter NULLs on one side only and read other columns there, so the two shuffles of a version differed and none was reused.
Fix: Both sides are compared on the same columns with null-safe equality, so Spark reuses the shuffle of a version's edges and of its nodes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1623 -> 1275 s, shuffle 6.39 -> 6.08 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 2.95 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 271 -> 271 MB; at 6 GB of input CPU 6988 -> 5030 s, shuffle 39.87 -> 37.61 GB, spill 0.00 -> 0.00 GB, read 21.82 -> 18.54 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1570 -> 1309 s, shuffle 6.39 -> 6.08 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 2.95 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 271 -> 271 MB.

@@ -9,7 +9,7 @@ large share of the proteins is never gathered in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petrel.operators.graph_algorithms import min_label_components, shortest_paths
@@ -283,21 +283,30 @@ def _edge_state(edges: DataFrame) -> DataFrame:
                         F.to_json(F.array_sort(F.map_entries("props"))).alias("p"))
 
 
+def _same(one: DataFrame, other: DataFrame, first: str, second: str) -> Column:
+    """Equality of two columns under which Spark reads and moves both tables in the same way.
+
+    So a version is shuffled once for its comparisons with the version before it and the one after.
+    With plain equality only one side is filtered for NULLs, and each comparison has shuffles of its own.
+    """
+    return one[first].eqNullSafe(other[first]) & one[second].eqNullSafe(other[second])
+
+
 def batch_changes(before: Graph | None, after: Graph, batch: int) -> DataFrame:
     """Nodes new per label, and edges new or changed per type, between two versions."""
     if before is None:
-        new_nodes, old_edges = after.nodes, None
+        new_nodes, old = after.nodes, None
     else:
-        new_nodes = after.nodes.join(before.nodes.select("node_id"), "node_id", "left_anti")
-        old_edges = _edge_state(before.edges).select("edge", F.col("p").alias("old_p"))
+        new_nodes = after.nodes.join(before.nodes, _same(after.nodes, before.nodes, "node_id", "label"), "left_anti")
+        old = _edge_state(before.edges)
     nodes = (new_nodes.groupBy("label").agg(F.count(F.lit(1)).alias("n_new"))
              .select(F.lit(batch).alias("batch"), F.lit("node").alias("kind"), "label", "n_new",
                      F.lit(0).cast("bigint").alias("n_changed")))
     cur = _edge_state(after.edges)
-    if old_edges is None:
+    if old is None:
         diff = cur.withColumn("old_p", F.lit(None).cast("string"))
     else:
-        diff = cur.join(old_edges, "edge", "left")
+        diff = cur.join(old, _same(cur, old, "edge", "rel_type"), "left").select(cur["rel_type"], cur["p"], old["p"].alias("old_p"))
     edges = (diff.groupBy("rel_type")
              .agg(F.count(F.when(F.col("old_p").isNull(), 1)).alias("n_new"),
                   F.count(F.when(F.col("old_p").isNotNull() & (F.col("old_p") != F.col("p")), 1))

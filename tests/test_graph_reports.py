@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from petrel.operators import graph_algorithms
 from petrel.operators.graph_algorithms import min_label_components, pagerank, shortest_paths
-from petrel.operators.property_graph import EDGE_COLUMNS, EDGE_SCHEMA, Graph, node_id
+from petrel.operators.property_graph import EDGE_COLUMNS, EDGE_SCHEMA, Graph, GraphStore, node_id
 from petrel.plans import contact_graph as cg
 from petrel.plans import protein_graph as pg
 from petrel.plans import protein_graph_reports as gr
@@ -328,3 +328,24 @@ def test_author_counts_move_short_ids(spark):
     counts = gr.author_protein_counts_of(graph)
     assert {tuple(r) for r in counts.collect()} == {("Author a", 2, 2), ("Author b", 1, 1), ("Author c", 1, 0)}
     assert "unhex(src_id" in counts._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_versions_are_moved_once_for_both_comparisons(spark, tmp_path):
+    feature = ("Protein p", "HAS_FEATURE", "Feature f")
+    store, graphs = GraphStore(spark, str(tmp_path)), []
+    for edges in ([(*feature, {"position": "1"})], [(*feature, {"position": "2"})],
+                  [(*feature, {"position": "2"}), ("Protein q", "HAS_FEATURE", "Feature f", {})]):
+        store.commit(_small_graph(spark, edges))
+        graphs.append(store.read())
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        changes = gr.batch_changes(graphs[0], graphs[1], 2).unionByName(gr.batch_changes(graphs[1], graphs[2], 3))
+        assert {tuple(r) for r in changes.collect()} == {
+            (2, "edge", "HAS_FEATURE", 0, 1), (3, "node", "Protein", 1, 0), (3, "edge", "HAS_FEATURE", 1, 0)}
+        assert changes._jdf.queryExecution().executedPlan().toString().count("ReusedExchange") == 2  # nodes and edges of the second version
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
